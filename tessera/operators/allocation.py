@@ -367,3 +367,39 @@ def list_winners(candidates: DataFrame, prizes: DataFrame) -> DataFrame:
     winners = candidates.where(F.col("prize_id").isNotNull()).join(catalogue, "prize_id")
     numbered = number_rows(winners, [F.col("level"), F.col("prize"), F.col("name"), F.col("id")], "position")
     return numbered.select("position", "name", "id", "type", "prize")
+
+
+def fairness_strata(candidates: DataFrame) -> Column:
+    """Groups a fair draw must not favour: generated demo rows, the kiosk
+    default name, ids with upper case, and everyone else."""
+    return (
+        F.when(F.col("id").rlike(r"^abc\d+$"), F.lit("demo"))
+        .when(F.col("name") == "guest", F.lit("guest_name"))
+        .when(F.col("id") != F.lower("id"), F.lit("upper_case_id"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def draw_fairness(candidates: DataFrame, seeds: int, winners: int) -> tuple[DataFrame, DataFrame]:
+    """Simulate ``seeds`` draws of ``winners`` people and count wins per stratum.
+
+    Every eligible person gets one draw key per seed (the draw's own md5 key),
+    and each seed keeps its top ``winners`` with a ranked window; Spark applies
+    the limit inside each partition before the shuffle, so a seed's group is at
+    most ``winners`` rows per partition.  Returns (per-stratum counts
+    ``stratum, eligible, observed``, per-seed winner counts ``seed, winners``).
+    """
+    eligible = eligible_candidates(candidates).withColumn("stratum", fairness_strata(candidates))
+    keyed = eligible.select("id", "stratum", F.explode(F.sequence(F.lit(1), F.lit(seeds))).alias("seed")).withColumn(
+        "_k", F.md5(F.concat(F.col("seed").cast("string"), F.lit(":draw:"), F.col("id")))
+    )
+    ranked = keyed.withColumn("_r", F.row_number().over(Window.partitionBy("seed").orderBy("_k", "id"))).where(
+        F.col("_r") <= winners
+    )
+    observed = ranked.groupBy("stratum").agg(F.count(F.lit(1)).alias("observed"))
+    sizes = eligible.groupBy("stratum").agg(F.count(F.lit(1)).alias("eligible"))
+    per_stratum = sizes.join(observed, "stratum", "left").select(
+        "stratum", "eligible", F.coalesce("observed", F.lit(0)).alias("observed")
+    )
+    per_seed = ranked.groupBy("seed").agg(F.count(F.lit(1)).alias("winners"))
+    return per_stratum, per_seed

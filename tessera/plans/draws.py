@@ -270,3 +270,37 @@ SELECT row_number() OVER (ORDER BY p.level, p.name, c.name, c.id) AS position,
        c.name, c.id, p.type, p.name AS prize
 FROM candidate c JOIN prize p ON c.prize_id = p.id
 """
+
+
+def draw_fairness_audit(spark: SparkSession, folder: str, seeds: int = 64, winners: int = 10) -> DataFrame:
+    """Chi-square test that draws are uniform over eligible people across many seeds.
+
+    One row per stratum: eligible, expected and observed wins, and the test's
+    statistic, degrees of freedom and p-value (Wilson-Hilferty approximation),
+    plus ``draws_exact``: every simulated draw had exactly min(winners, pool)
+    winners.  Only the per-stratum counts reach the driver.
+    """
+    import math
+
+    per_stratum, per_seed = allocation.draw_fairness(_candidates(spark, folder), seeds, winners)
+    rows = per_stratum.collect()
+    pool = sum(r["eligible"] for r in rows)
+    expected_each = min(winners, pool)
+    exact = per_seed.where(F.col("winners") != expected_each).limit(1).count() == 0 and (
+        pool == 0 or per_seed.count() == seeds
+    )
+    total = seeds * expected_each
+    out = []
+    stat = 0.0
+    for r in rows:
+        expected = total * r["eligible"] / pool if pool else 0.0
+        stat += (r["observed"] - expected) ** 2 / expected if expected else 0.0
+        out.append([r["stratum"], r["eligible"], expected, r["observed"]])
+    dof = max(len(rows) - 1, 1)
+    z = ((stat / dof) ** (1 / 3) - (1 - 2 / (9 * dof))) / math.sqrt(2 / (9 * dof))
+    p_value = 0.5 * math.erfc(z / math.sqrt(2))
+    return spark.createDataFrame(
+        [(*o, stat, dof, p_value, exact) for o in out],
+        "stratum string, eligible bigint, expected_wins double, observed_wins bigint, "
+        "chi_square double, dof int, p_value double, draws_exact boolean",
+    )

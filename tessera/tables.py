@@ -61,11 +61,15 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return path
 
-    def publish(self, table: str, path: str) -> DataFrame:
-        """Make a staged version current and return it."""
+    def point(self, table: str, path: str) -> None:
+        """Record ``path`` as the current version of ``table``."""
         self.spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(
             self._pointer(table)
         )
+
+    def publish(self, table: str, path: str) -> DataFrame:
+        """Make a staged version current and return it."""
+        self.point(table, path)
         return self.spark.read.parquet(path)
 
     def write(self, df: DataFrame, table: str) -> DataFrame:
