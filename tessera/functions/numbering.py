@@ -47,3 +47,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int, what: str = "table") -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work.
+
+    A large input already has many splits and is returned as is; a small one
+    (a single file read as one task) is redistributed round-robin so that
+    parsing uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -215,9 +215,14 @@ def random_pick(rows: DataFrame, n: int, seed: int) -> DataFrame:
     return ranked_prefix(rows, draw_order(seed), n).withColumn("rank", F.col("rank").cast("int"))
 
 
-def assign_prizes(candidates: DataFrame, awards: DataFrame) -> DataFrame:
-    """Set ``prize_id`` for the ids in ``awards(id, prize_id)``; others unchanged."""
+def assign_prizes(candidates: DataFrame, awards: DataFrame, few: bool = False) -> DataFrame:
+    """Set ``prize_id`` for the ids in ``awards(id, prize_id)``; others unchanged.
+
+    ``few`` says the awards are known to be at most ``TOP_K_LIMIT`` rows, so
+    they are broadcast and the candidate table is not shuffled.
+    """
     won = awards.select("id", F.col("prize_id").alias("_won"))
+    won = F.broadcast(won) if few else won
     return candidates.join(won, "id", "left").select(
         "id", "name", F.coalesce(F.col("prize_id"), F.col("_won")).alias("prize_id")
     )
@@ -231,6 +236,7 @@ class DrawOutcome:
     report: DataFrame
     awards: DataFrame
     accepted: bool
+    prize_id: int | None = None
 
 
 def _empty_report(spark) -> DataFrame:
@@ -257,7 +263,8 @@ def draw(candidates: DataFrame, prizes: DataFrame, prize_name: str | None, draw_
     winners = random_pick(eligible_candidates(candidates), int(draw_count), seed)
     awards = winners.select("id", F.lit(checked["prize_id"]).cast("bigint").alias("prize_id"))
     report = winners.select("id", "name", F.lit(None).cast("string").alias("ERROR"))
-    return DrawOutcome(assign_prizes(candidates, awards), report, awards, True)
+    few = int(draw_count) <= TOP_K_LIMIT
+    return DrawOutcome(assign_prizes(candidates, awards, few), report, awards, True, checked["prize_id"])
 
 
 def plan_requests(facts: list, pool: int) -> tuple[list[tuple], list[tuple]]:
@@ -336,7 +343,7 @@ def draw_many(candidates: DataFrame, prizes: DataFrame, requests: DataFrame, see
     )
     report = winners.select("request_id", "id", "name", F.lit(None).cast("string").alias("ERROR")).unionByName(message_rows)
     awards = winners.select("id", "prize_id")
-    return DrawOutcome(assign_prizes(candidates, awards), report, awards, True)
+    return DrawOutcome(assign_prizes(candidates, awards, total <= TOP_K_LIMIT), report, awards, True)
 
 
 def snapshot_winners(candidates: DataFrame, prize_id: int) -> DataFrame:

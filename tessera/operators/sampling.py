@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.numbering import bounded_broadcast
+from tessera.functions.numbering import bounded_broadcast, spread
 
 # Banks are small dimensions: their ids are inlined, their rows broadcast.
 MAX_BANK = 100_000
@@ -34,11 +34,11 @@ def _paper_key(seed: int, attempt_id: Column, question_id: Column) -> Column:
 def sample_papers(attempts: DataFrame, ids: list[str], seed: int, n: int = 20) -> DataFrame:
     """``attempt_id, position, question_id``: min(n, bank) distinct questions per attempt."""
     bank = F.array(*[F.lit(q) for q in ids]) if ids else F.array().cast("array<string>")
-    ranked = F.array_sort(
+    ranked = F.sort_array(
         F.transform(bank, lambda q: F.struct(_paper_key(seed, F.col("attempt_id"), q).alias("h"), q.alias("q")))
     )
     chosen = F.slice(ranked, 1, n)
-    return attempts.select("attempt_id", F.posexplode(chosen).alias("_pos", "_pick")).select(
+    return spread(attempts).select("attempt_id", F.posexplode(chosen).alias("_pos", "_pick")).select(
         "attempt_id", (F.col("_pos") + 1).cast("int").alias("position"), F.col("_pick.q").alias("question_id")
     )
 
@@ -71,7 +71,7 @@ def shuffled_options(seed: int, attempt_id: Column, question_id: Column, answers
             F.coalesce(a["isCorrect"], F.lit(False)).alias("is_correct"),
         ),
     )
-    return F.array_sort(keyed)
+    return F.sort_array(keyed)
 
 
 def shuffle_options(paper_questions: DataFrame, bank: DataFrame, seed: int) -> DataFrame:

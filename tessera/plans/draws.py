@@ -185,12 +185,10 @@ def run_draw(spark: SparkSession, folder: str, prize_name: str, draw_count: int,
     outcome = allocation.draw(candidates, _prizes(spark, folder), prize_name, draw_count, seed)
     report = store.write(outcome.report, "draw_report")
     if outcome.accepted:
-        awards = report.where(F.col("ERROR").isNull()).select("id")
-        prize_id = allocation.lookup_prize(_prizes(spark, folder), prize_name).first()["id"]
-        store.write(
-            allocation.assign_prizes(candidates, awards.withColumn("prize_id", F.lit(prize_id).cast("bigint"))),
-            "candidate",
+        awards = report.where(F.col("ERROR").isNull()).select(
+            "id", F.lit(outcome.prize_id).cast("bigint").alias("prize_id")
         )
+        store.write(allocation.assign_prizes(candidates, awards, draw_count <= allocation.TOP_K_LIMIT), "candidate")
     return report, store
 
 

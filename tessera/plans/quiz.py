@@ -295,9 +295,12 @@ GRADE_MULTI_SQL = f"SELECT attempt_id, position, question_id, is_correct FROM ({
 
 
 def _grade(spark: SparkSession, folder: str):
-    return assessment.grade_attempts(
-        _attempts(spark, folder), _papers(spark, folder), _responses(spark, folder), _bank(spark, folder)
-    )
+    """Scores, checks and graded questions, sharing one persisted paper/response join."""
+    answers = assessment.paper_answers(_papers(spark, folder), _responses(spark, folder)).persist()
+    attempts = _attempts(spark, folder)
+    checks = assessment.attempt_checks(attempts, answers)
+    graded = assessment.grade_answers(answers, _bank(spark, folder))
+    return assessment.score_attempts(graded, checks, attempts), checks, graded
 
 
 def grade_attempts(spark: SparkSession, folder: str) -> DataFrame:
