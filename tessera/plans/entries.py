@@ -118,9 +118,9 @@ def ignore_new_entries(candidates: DataFrame, parsed: DataFrame) -> tuple[DataFr
     """
     rules = line_rules(parsed)
     quarantine = parsed.select("file", "line_no", F.explode(rules).alias("rule"))
-    fresh = loadable(parsed).join(candidates.select("id"), "id", "left_anti")
-    firsts = first_per_key(fresh, ["id"], ["file", "line_no"], ["name"])
-    added = firsts.select("id", "name", F.lit(None).cast("bigint").alias("prize_id"))
+    firsts = first_per_key(loadable(parsed), ["id"], ["file", "line_no"], ["name"])
+    fresh = firsts.join(candidates.select("id"), "id", "left_anti")
+    added = fresh.select("id", "name", F.lit(None).cast("bigint").alias("prize_id"))
     return candidates.unionByName(added), quarantine
 
 

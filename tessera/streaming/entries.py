@@ -35,10 +35,8 @@ def stream_entry_registration(spark: SparkSession, folder: str, root: str | None
             parsed.select("file", "line_no", F.explode(line_rules(parsed)).alias("rule")), f"{root}/quarantine", batch_id
         )
         present = read_batches(spark, table, CANDIDATE_SCHEMA).where(F.col("batch") != batch_id).select("id")
-        fresh = loadable(parsed).join(present, "id", "left_anti")
-        added = first_per_key(fresh, ["id"], ["file", "line_no"], ["name"]).select(
-            "id", "name", F.lit(None).cast("bigint").alias("prize_id")
-        )
+        firsts = first_per_key(loadable(parsed), ["id"], ["file", "line_no"], ["name"])
+        added = firsts.join(present, "id", "left_anti").select("id", "name", F.lit(None).cast("bigint").alias("prize_id"))
         write_batch(added, table, batch_id)
         parsed.unpersist()
 
