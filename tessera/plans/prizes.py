@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbering import number_rows
 from tessera.operators.constraints import ColumnRule, TableSpec
+from tessera.plans.world import statements_sql, typed_sql
 from tessera.session import run_dir
 from tessera.sources.sql_dump import parse_statements, raw_values, strip_leading_comments, typed_values
 from tessera.tables import TableStore, read_table
@@ -101,6 +102,19 @@ def parse_prize_scripts(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+PRIZE_STATEMENTS_SQL = statements_sql(
+    "SELECT path, regexp_replace(body, $re$^(?:[ \t]*(?:--[^\n]*)?\r?\n)*$re$, '') AS line FROM prize_script",
+    "path",
+    {"prize": PRIZE},
+)
+
+PARSE_PRIZE_SCRIPTS_SQL = f"""
+SELECT path, level, type, name, count, art_name FROM ({typed_sql(PRIZE, PRIZE_STATEMENTS_SQL, "path")})
+WHERE given IS NOT NULL
+  AND len(list_filter(given, lambda g: g NOT IN ('level', 'type', 'name', 'count', 'art_name'))) = 0
+"""
+
+
 def ingest_scripts(prizes: DataFrame, rows: DataFrame, failures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Append parsed scripts in path order, each accepted or refused alone.
 
@@ -132,6 +146,21 @@ def ingest_scripts(prizes: DataFrame, rows: DataFrame, failures: DataFrame) -> t
     return prizes.select(*PRIZE_COLUMNS).unionByName(added), refusals
 
 
+INGEST_PRIZE_SCRIPTS_SQL = f"""
+WITH parsed AS ({PARSE_PRIZE_SCRIPTS_SQL}),
+ok AS (SELECT * FROM parsed
+       WHERE level IS NOT NULL AND type IS NOT NULL AND name IS NOT NULL AND count IS NOT NULL AND art_name IS NOT NULL
+         AND level >= 0 AND length(type) <= 60 AND length(name) <= 200
+         AND name NOT IN (SELECT name FROM prize WHERE name IS NOT NULL)),
+accepted AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY path) AS rn FROM ok) WHERE rn = 1)
+SELECT id, level, type, name, count, art_name FROM prize
+UNION ALL
+SELECT CAST((SELECT coalesce(max(id), 0) FROM prize) + row_number() OVER (ORDER BY path) AS BIGINT),
+       level, type, name, count, art_name
+FROM accepted
+"""
+
+
 def ingest_prize_scripts(spark: SparkSession, folder: str) -> DataFrame:
     """Load prize scripts into a new prize table version; refused scripts are reported."""
     rows, failures = parse_scripts(read_table(spark, folder, "prize_script", ["path", "body"]))

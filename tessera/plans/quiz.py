@@ -83,6 +83,15 @@ def parse_question_files(spark: SparkSession, folder: str) -> DataFrame:
     return questions
 
 
+PARSE_QUESTION_FILES_SQL = """
+SELECT path, CAST(o AS INTEGER) AS ordinal, q.id AS question_id, q.title, q.description, q.level, q.type, q.answers
+FROM (SELECT path, unnest(d.questionsData) AS q, generate_subscripts(d.questionsData, 1) AS o
+      FROM (SELECT path, from_json(body, '{"questionsData": [{"id": "VARCHAR", "title": "VARCHAR", "description": "VARCHAR",
+                   "level": "VARCHAR", "type": "VARCHAR", "answers": [{"content": "VARCHAR", "isCorrect": "BOOLEAN"}]}]}') AS d
+            FROM bank_file WHERE json_valid(body)))
+"""
+
+
 def upsert_question_bank(spark: SparkSession, folder: str) -> DataFrame:
     """Merge bank revisions: the latest revision of an id replaces it, new ids are added."""
     store = TableStore(spark, run_dir(spark, "upsert_question_bank"))
@@ -91,6 +100,15 @@ def upsert_question_bank(spark: SparkSession, folder: str) -> DataFrame:
     return store.write(upsert_questions(_bank(spark, folder), questions), "question")
 
 
+UPSERT_QUESTION_BANK_SQL = f"""
+WITH latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY path DESC, ordinal DESC) AS rn
+                               FROM ({PARSE_QUESTION_FILES_SQL}) WHERE question_id IS NOT NULL) WHERE rn = 1)
+SELECT question_id, title, description, level, type, answers FROM question
+WHERE question_id NOT IN (SELECT question_id FROM latest)
+UNION ALL
+SELECT question_id, title, description, level, type, answers FROM latest
+"""
+
 # ---------------------------------------------------------------- papers
 
 def _sampled(spark: SparkSession, folder: str, seed: int = SEED, n: int = PAPER_SIZE) -> DataFrame:
