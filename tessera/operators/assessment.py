@@ -12,9 +12,11 @@ A question is single-choice exactly when one option is correct; the declared
 ``type`` never decides grading.  Answers match the key by exact text.  Each
 right answer is worth 5 points, with no partial credit.
 
-Papers and responses are both hash-partitioned by ``attempt_id`` once; the
-de-duplication, the paper/response join and the per-attempt aggregation all
-reuse that partitioning, and the bank is broadcast.
+Repeated rows are removed by aggregations that combine on the map side before
+any shuffle, so even a group of copies holding a large share of the rows is
+collapsed where it is read.  Papers and responses both end up partitioned by
+``(attempt_id, question_id)`` and are joined without a further shuffle; the
+bank is broadcast.
 """
 
 from __future__ import annotations
@@ -92,13 +94,13 @@ def is_right(selected: Column, correct: Column, single: Column) -> Column:
 
 
 def served_questions(papers: DataFrame) -> DataFrame:
-    """Each attempt's distinct paper rows, partitioned by attempt."""
-    return papers.select("attempt_id", "position", "question_id").repartition("attempt_id").dropDuplicates()
+    """Each attempt's distinct paper rows."""
+    return papers.select("attempt_id", "position", "question_id").dropDuplicates()
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Responses with exact repeats removed, partitioned by attempt."""
-    return responses.select("attempt_id", "question_id", "selected", "answered_at").repartition("attempt_id").dropDuplicates()
+    """Responses with exact repeats removed (combined map-side)."""
+    return responses.select("attempt_id", "question_id", "selected", "answered_at").dropDuplicates()
 
 
 def paper_answers(papers: DataFrame, responses: DataFrame) -> DataFrame:
@@ -107,12 +109,20 @@ def paper_answers(papers: DataFrame, responses: DataFrame) -> DataFrame:
     Columns: attempt_id, position, question_id, n (distinct responses to that
     question), selected (the response when n = 1), answered (exactly one
     response, with a non-empty selection).  Responses to questions off the
-    paper are dropped by the join.
+    paper are dropped by the join.  Both sides are aggregated by
+    ``(attempt_id, question_id)``, so the join reuses their partitioning.
     """
     per_question = distinct_responses(responses).groupBy("attempt_id", "question_id").agg(
         F.count(F.lit(1)).alias("n"), F.first("selected").alias("selected")
     )
-    joined = served_questions(papers).join(per_question, ["attempt_id", "question_id"], "left")
+    served = (
+        papers.select("attempt_id", "question_id", "position")
+        .groupBy("attempt_id", "question_id")
+        .agg(F.collect_set("position").alias("_positions"))
+    )
+    joined = served.join(per_question, ["attempt_id", "question_id"], "left").select(
+        "attempt_id", F.explode("_positions").alias("position"), "question_id", "n", "selected"
+    )
     n = F.coalesce(F.col("n"), F.lit(0))
     return joined.select(
         "attempt_id",
@@ -255,12 +265,12 @@ def best_scores(scores: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def response_anomalies(papers: DataFrame, responses: DataFrame, bank: DataFrame) -> DataFrame:
     """``attempt_id, question_id, issue`` for responses the quiz form could not produce."""
-    rows = responses.select("attempt_id", "question_id", "selected", "answered_at").repartition("attempt_id")
+    rows = responses.select("attempt_id", "question_id", "selected", "answered_at")
     copies = rows.groupBy("attempt_id", "question_id", "selected", "answered_at").agg(F.count(F.lit(1)).alias("_c"))
     per_question = copies.groupBy("attempt_id", "question_id").agg(
         F.max("_c").alias("_max_copies"), F.count(F.lit(1)).alias("_variants")
     )
-    on_paper = served_questions(papers).select("attempt_id", "question_id").distinct().withColumn("_on", F.lit(True))
+    on_paper = papers.select("attempt_id", "question_id").distinct().withColumn("_on", F.lit(True))
     options = bounded_broadcast(
         bank.select("question_id", F.transform("answers", lambda a: a["content"]).alias("_opts")), MAX_BANK
     )

@@ -22,10 +22,12 @@ def test_no_python_in_plans(spark, data_root, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_grading_shuffles_papers_and_responses_once(spark, data_root):
+def test_grading_combines_copies_before_shuffling(spark, data_root):
     plan = _plan(quiz.grade_responses(spark, f"{data_root}/sf0.001"))
-    assert "SinglePartition" not in plan
-    assert plan.count("Exchange hashpartitioning(attempt_id") == 2
+    assert "SinglePartition" not in plan and "REPARTITION_BY_COL" not in plan
+    for part in plan.split("Exchange hashpartitioning")[1:]:
+        below = part.split("\n", 1)[1].split("\n", 2)[:2]
+        assert any("partial" in line or "HashAggregate" in line or "SortAggregate" in line for line in below)
 
 
 def test_scans_read_only_needed_columns(spark, data_root):
