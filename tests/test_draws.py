@@ -127,3 +127,17 @@ def test_fairness_audit_counts(spark):
     per_stratum, per_seed = allocation.draw_fairness(candidates, seeds=20, winners=5)
     assert sum(r["observed"] for r in per_stratum.collect()) == 100
     assert {r["winners"] for r in per_seed.collect()} == {5}
+
+
+def test_generated_candidates_append_once(spark):
+    from tessera.operators.appends import append_strict
+    from tessera.sources.generate import generate_candidates
+
+    assert generate_candidates(spark, 0).count() == 0
+    demo = generate_candidates(spark, 3)
+    assert sorted(map(tuple, demo.collect())) == [("abc1", "abc1", None), ("abc2", "abc2", None), ("abc3", "abc3", None)]
+    empty = spark.createDataFrame([], "id string, name string, prize_id long")
+    once, ok = append_strict(empty, demo, ["id"])
+    assert ok and once.count() == 3
+    twice, ok = append_strict(spark.createDataFrame(once.collect(), once.schema), demo, ["id"])
+    assert not ok and twice.count() == 3
