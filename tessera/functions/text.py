@@ -48,7 +48,11 @@ def decode_tab_field(field: Column) -> Column:
         pieces,
         lambda p: F.regexp_replace(F.regexp_replace(p, r"\\t", "\t"), r"\\n", "\n"),
     )
-    return F.when(field == r"\N", F.lit(None).cast("string")).otherwise(F.array_join(decoded, "\\"))
+    return (
+        F.when(field == r"\N", F.lit(None).cast("string"))
+        .when(~field.contains("\\"), field)
+        .otherwise(F.array_join(decoded, "\\"))
+    )
 
 
 def char_length(col: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.numbering import spread
 from tessera.operators.appends import first_per_key
 from tessera.session import run_dir
 from tessera.sources.delimited import parse_tab_lines
@@ -20,7 +21,7 @@ DISTINCT_RSD = 0.005
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_tab_lines(read_table(spark, folder, "entry_line", ["file", "line_no", "line"]))
+    return parse_tab_lines(spread(read_table(spark, folder, "entry_line", ["file", "line_no", "line"])))
 
 
 def _candidates(spark: SparkSession, folder: str) -> DataFrame:
