@@ -410,3 +410,37 @@ def draw_fairness(candidates: DataFrame, seeds: int, winners: int) -> tuple[Data
     )
     per_seed = ranked.groupBy("seed").agg(F.count(F.lit(1)).alias("winners"))
     return per_stratum, per_seed
+
+
+def draw_odds(candidates: DataFrame, prizes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each accepted request's pool, winners and every eligible person's chance.
+
+    Rows ``request_id, prize_id, pool, winners, odds, left_after`` for the
+    requests :func:`draw_many` accepts, in the same fold: ``pool`` is the
+    number of people without a prize just before the request, ``odds`` =
+    winners / pool (null for an empty pool) and ``left_after`` the prize's
+    stock left afterwards.
+    """
+    spark = candidates.sparkSession
+    if requests.limit(MAX_REQUESTS + 1).count() > MAX_REQUESTS:
+        raise ValueError(f"more than {MAX_REQUESTS} draw requests in one batch")
+    facts = _request_facts(requests, prizes, candidates).orderBy("request_id").collect()
+    pool = eligible_candidates(candidates).count()
+    slices, messages = plan_requests(facts, pool)
+    granted = {s[0]: s for s in slices}
+    totals = {f["request_id"]: f for f in facts}
+    held: dict[int, int] = {}
+    placed = 0
+    rows = []
+    accepted = [f for f in facts if f["request_id"] in granted or (f["request_id"], None, None, None) in messages]
+    for f in accepted:
+        rid = f["request_id"]
+        pid = f["prize_id"]
+        won = granted[rid][3] - granted[rid][2] + 1 if rid in granted else 0
+        before = pool - placed
+        held[pid] = held.get(pid, f["awarded"]) + won
+        rows.append((rid, pid, before, won, won / before if before else None, totals[rid]["total"] - held[pid]))
+        placed += won
+    return spark.createDataFrame(
+        rows, "request_id bigint, prize_id bigint, pool bigint, winners bigint, odds double, left_after bigint"
+    )

@@ -302,3 +302,9 @@ def draw_fairness_audit(spark: SparkSession, folder: str, seeds: int = 64, winne
         "stratum string, eligible bigint, expected_wins double, observed_wins bigint, "
         "chi_square double, dof int, p_value double, draws_exact boolean",
     )
+
+
+def draw_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """For each accepted draw request: people in the pool, winners and each person's chance."""
+    requests = read_table(spark, folder, "draw_request", ["request_id", "prize_name", "draw_count"])
+    return allocation.draw_odds(_candidates(spark, folder), _prizes(spark, folder), requests)

@@ -426,3 +426,37 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT attempt_id, question_id, 'unknown_option' FROM rows_
             WHERE len(list_filter(selected, lambda s: NOT coalesce(list_contains(o, s), false))) > 0)
 """
+
+
+# The quiz event's close: submissions after it are late.
+EVENT_CLOSE = "2026-10-26 00:00:00"
+
+
+def late_submissions(spark: SparkSession, folder: str, close: str = EVENT_CLOSE) -> DataFrame:
+    """Attempts submitted after the event closed, with how late and how they were graded.
+
+    Rows ``attempt_id, participant, submitted_at, hours_late, graded, score``:
+    ``graded`` says whether the attempt is gradable and ``score`` is its score
+    (null when not gradable), so organisers can decide whether late scores count.
+    """
+    scores, _, _ = _grade(spark, folder)
+    attempts = read_table(spark, folder, "attempt", ["attempt_id", "participant", "submitted_at"])
+    closing = F.to_timestamp_ntz(F.lit(close))
+    late = attempts.where(F.col("submitted_at") > closing)
+    return late.join(scores.select("attempt_id", "score"), "attempt_id", "left").select(
+        "attempt_id",
+        "participant",
+        "submitted_at",
+        (F.timestamp_diff("MICROSECOND", closing, F.col("submitted_at")) / F.lit(3_600_000_000)).alias("hours_late"),
+        F.col("score").isNotNull().alias("graded"),
+        "score",
+    )
+
+
+LATE_SUBMISSIONS_SQL = f"""
+SELECT a.attempt_id, a.participant, a.submitted_at,
+       (epoch_us(a.submitted_at) - epoch_us(TIMESTAMP '{EVENT_CLOSE}')) / 3600000000.0 AS hours_late,
+       s.score IS NOT NULL AS graded, s.score
+FROM attempt a LEFT JOIN ({SCORES_SQL}) s USING (attempt_id)
+WHERE a.submitted_at > TIMESTAMP '{EVENT_CLOSE}'
+"""

@@ -100,3 +100,17 @@ def test_fairness_audit_shape(spark, data_root):
     assert sum(r["observed_wins"] for r in rows) == 16 * 5
     assert all(r["draws_exact"] and 0.0 <= r["p_value"] <= 1.0 for r in rows)
     assert abs(sum(r["expected_wins"] for r in rows) - 80) < 1e-6
+
+
+def test_draw_odds_agree_with_batch_report(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    report = draws.draw_requests_batch(spark, folder).collect()
+    odds = {r["request_id"]: r for r in draws.draw_odds(spark, folder).collect()}
+    accepted = {r["request_id"] for r in report if r["ERROR"] is None}
+    assert set(odds) == accepted
+    pool = read_table(spark, folder, "candidate").where("prize_id IS NULL").count()
+    for rid in sorted(odds):
+        won = sum(1 for r in report if r["request_id"] == rid and r["id"] is not None)
+        assert (odds[rid]["pool"], odds[rid]["winners"]) == (pool, won)
+        assert odds[rid]["left_after"] >= 0
+        pool -= won
