@@ -7,7 +7,7 @@ collides with the table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -55,7 +55,3 @@ def append_strict(target: DataFrame, rows: DataFrame, keys: list[str]) -> tuple[
         if c not in rows.columns:
             extra = extra.withColumn(c, F.lit(None).cast(target.schema[c].dataType))
     return target.unionByName(extra.select(*target.columns)), True
-
-
-def flag(col: Column, name: str) -> Column:
-    return F.when(col, F.lit(name))

@@ -110,9 +110,6 @@ def typed_values(raw: DataFrame, spec: TableSpec, ident: list[str]) -> DataFrame
     )
 
 
-_STATEMENT_WITH_LIST = r"(?is)^\s*INSERT\s+INTO\s+`?(\w+)`?\s*\(([^)]*)\)\s*VALUES\s*\((.*)\)\s*;?\s*$"
-
-
 def strip_leading_comments(text: Column) -> Column:
     """Drop whole comment lines (``-- ...``) and blank lines before a statement."""
     return F.regexp_replace(text, r"^(?:[ \t]*(?:--[^\n]*)?\r?\n)*", "")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.numbering import bounded_broadcast
 from tessera.operators.appends import first_per_key
 from tessera.plans.entries import line_rules, loadable
 from tessera.sources.delimited import parse_tab_lines
@@ -13,6 +14,7 @@ from tessera.tables import read_table
 
 CANDIDATE_SCHEMA = "id string, name string, prize_id bigint"
 BASE_BATCH = -1
+BATCH_BROADCAST_IDS = 1_000_000
 
 
 def stream_entry_registration(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -35,9 +37,13 @@ def stream_entry_registration(spark: SparkSession, folder: str, root: str | None
             parsed.select("file", "line_no", F.explode(line_rules(parsed)).alias("rule")), f"{root}/quarantine", batch_id
         )
         present = read_batches(spark, table, CANDIDATE_SCHEMA).where(F.col("batch") != batch_id).select("id")
-        firsts = first_per_key(loadable(parsed), ["id"], ["file", "line_no"], ["name"])
-        added = firsts.join(present, "id", "left_anti").select("id", "name", F.lit(None).cast("bigint").alias("prize_id"))
+        firsts = first_per_key(loadable(parsed), ["id"], ["file", "line_no"], ["name"]).persist()
+        # A micro-batch holds few ids: find which already exist by broadcasting
+        # them against the table, instead of shuffling the whole table.
+        known = present.join(bounded_broadcast(firsts.select("id"), BATCH_BROADCAST_IDS), "id", "left_semi")
+        added = firsts.join(known, "id", "left_anti").select("id", "name", F.lit(None).cast("bigint").alias("prize_id"))
         write_batch(added, table, batch_id)
+        firsts.unpersist()
         parsed.unpersist()
 
     run_until_caught_up(stream_table(spark, folder, "entry_line", ["file", "line_no", "line"]), handle, root)
