@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 from tessera.session import run_dir
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Stream the rows of ``<folder>/<name>.parquet`` (a file or a folder of files)."""
+def stream_table(
+    spark: SparkSession, folder: str, name: str, columns: list[str] | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the rows of ``<folder>/<name>.parquet`` (a file or a folder of files).
+
+    ``files_per_batch`` caps how many new files one micro-batch takes.
+    """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     batch = spark.read.parquet(path)
     files = batch.inputFiles()
     reader = spark.readStream.schema(batch.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     else:
@@ -43,10 +50,13 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], f"{schema}, batch bigint")
 
 
-def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], root: str) -> None:
+def run_until_caught_up(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], root: str, output_mode: str = "append"
+) -> None:
     """Process everything available now, one micro-batch at a time, then stop."""
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handle)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()

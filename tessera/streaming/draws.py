@@ -13,7 +13,9 @@ from tessera.tables import TableStore, read_table
 REPORT_SCHEMA = allocation.REPORT_SCHEMA
 
 
-def stream_draw_requests(spark: SparkSession, folder: str, root: str | None = None, seed: int = SEED) -> DataFrame:
+def stream_draw_requests(
+    spark: SparkSession, folder: str, root: str | None = None, files_per_batch: int | None = None, seed: int = SEED
+) -> DataFrame:
     """Apply ``draw_request`` rows as a stream; returns every report row so far.
 
     Within a micro-batch requests apply in ascending ``request_id``, each seeing
@@ -55,5 +57,6 @@ def stream_draw_requests(spark: SparkSession, folder: str, root: str | None = No
         store.point("candidate", version)
         store.point("progress", f"{root}/progress/v{batch_id}")
 
-    run_until_caught_up(stream_table(spark, folder, "draw_request", ["request_id", "prize_name", "draw_count"]), handle, root)
+    requests = stream_table(spark, folder, "draw_request", ["request_id", "prize_name", "draw_count"], files_per_batch)
+    run_until_caught_up(requests, handle, root)
     return read_batches(spark, report_path, REPORT_SCHEMA).select("request_id", "id", "name", "ERROR")

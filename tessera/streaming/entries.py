@@ -17,7 +17,9 @@ BASE_BATCH = -1
 BATCH_BROADCAST_IDS = 1_000_000
 
 
-def stream_entry_registration(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_entry_registration(
+    spark: SparkSession, folder: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Add new candidates from ``entry_line`` as it streams in; ids already present are skipped.
 
     The candidate table lives under ``root`` as one partition per micro-batch
@@ -46,5 +48,6 @@ def stream_entry_registration(spark: SparkSession, folder: str, root: str | None
         firsts.unpersist()
         parsed.unpersist()
 
-    run_until_caught_up(stream_table(spark, folder, "entry_line", ["file", "line_no", "line"]), handle, root)
+    lines = stream_table(spark, folder, "entry_line", ["file", "line_no", "line"], files_per_batch)
+    run_until_caught_up(lines, handle, root)
     return spark.read.parquet(table).select("id", "name", "prize_id")

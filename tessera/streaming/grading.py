@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.operators import assessment
 from tessera.sources.question_bank import BANK_COLUMNS
@@ -11,10 +16,40 @@ from tessera.streaming.common import read_batches, run_until_caught_up, stream_r
 from tessera.tables import read_table
 
 RESPONSE_COLUMNS = ["attempt_id", "question_id", "selected", "answered_at"]
-RESPONSE_SCHEMA = "attempt_id bigint, question_id string, selected array<string>, answered_at timestamp"
+HISTORY_SCHEMA = "attempt_id bigint, question_id string, selected array<string>, answered_at string"
+STATE_SCHEMA = "responses string"
 CHANGE_SCHEMA = "attempt_id bigint, participant string, score bigint, missed array<int>, gradable boolean"
 
 
+def merge_responses(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one attempt's new responses into its stored distinct responses.
+
+    The state is the attempt's list of distinct response rows, so repeats and
+    replays are stored once; the whole list is emitted for regrading.  The
+    list is bounded by the paper size times the distinct answers per question.
+    """
+    (attempt_id,) = key
+    rows = json.loads(state.get[0]) if state.exists else []
+    seen = {json.dumps(r) for r in rows}
+    for batch in batches:
+        for question_id, selected, answered_at in zip(batch["question_id"], batch["selected"], batch["answered_at"]):
+            picked = None if selected is None else [None if s is None else str(s) for s in selected]
+            row = [question_id, picked, answered_at]
+            text = json.dumps(row)
+            if text not in seen:
+                seen.add(text)
+                rows.append(row)
+    state.update((json.dumps(rows),))
+    yield pd.DataFrame(
+        {
+            "attempt_id": [attempt_id] * len(rows),
+            "question_id": [r[0] for r in rows],
+            "selected": [r[1] for r in rows],
+            "answered_at": [r[2] for r in rows],
+        }
+    )
+
+
 def current_scores(changes: DataFrame) -> DataFrame:
     """The latest change per attempt, keeping gradable attempts only."""
     latest = changes.groupBy("attempt_id").agg(F.max("batch").alias("batch"))
@@ -23,28 +58,36 @@ def current_scores(changes: DataFrame) -> DataFrame:
     )
 
 
-def stream_grade_submissions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_grade_submissions(
+    spark: SparkSession, folder: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Grade attempts as their responses stream in; returns the current scores.
 
-    Each micro-batch appends its responses to a log, regrades only the attempts
-    it touches from their full response history, and writes one change row per
-    touched attempt (its new score, or that it is no longer gradable).  The
-    current scores table is the latest change per attempt.  Exact repeats and
-    replays count once because grading de-duplicates responses.
+    The stream is grouped by attempt into Spark's state store, which keeps each
+    attempt's distinct responses across micro-batches and restarts.  Each batch
+    regrades only the attempts it touched, from their full response history,
+    with the batch grading operators, and writes one change row per touched
+    attempt (its new score, or that it is no longer gradable).  The current
+    scores are the latest change per attempt.  Exact repeats and replays count
+    once because the state stores distinct rows.
     """
     root = stream_root(spark, "stream_grade_submissions", root)
-    log_path = f"{root}/responses"
     changes_path = f"{root}/score_changes"
     attempts = read_table(spark, folder, "attempt", ["attempt_id", "participant", "started_at"])
     papers = read_table(spark, folder, "paper", ["attempt_id", "position", "question_id"])
     bank = read_table(spark, folder, "question", BANK_COLUMNS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*RESPONSE_COLUMNS), log_path, batch_id)
-        log = read_batches(spark, log_path, RESPONSE_SCHEMA).where(F.col("batch") <= batch_id)
-        touched = log.where(F.col("batch") == batch_id).select("attempt_id").distinct()
-        history = log.join(touched, "attempt_id", "left_semi").select(*RESPONSE_COLUMNS)
-        scores, checks, _ = assessment.grade_attempts(
+    responses = stream_table(spark, folder, "response", RESPONSE_COLUMNS, files_per_batch).withColumn(
+        "answered_at", F.col("answered_at").cast("string")
+    )
+    histories = responses.groupBy("attempt_id").applyInPandasWithState(
+        merge_responses, HISTORY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+    def handle(history: DataFrame, batch_id: int) -> None:
+        history = history.withColumn("answered_at", F.col("answered_at").cast("timestamp_ntz")).persist()
+        touched = history.select("attempt_id").distinct()
+        scores, _, _ = assessment.grade_attempts(
             attempts.join(touched, "attempt_id", "left_semi"),
             papers.join(touched, "attempt_id", "left_semi"),
             history,
@@ -54,6 +97,7 @@ def stream_grade_submissions(spark: SparkSession, folder: str, root: str | None
             "attempt_id", "participant", "score", "missed", F.col("score").isNotNull().alias("gradable")
         )
         write_batch(change, changes_path, batch_id)
+        history.unpersist()
 
-    run_until_caught_up(stream_table(spark, folder, "response", RESPONSE_COLUMNS), handle, root)
+    run_until_caught_up(histories, handle, root, "update")
     return current_scores(read_batches(spark, changes_path, CHANGE_SCHEMA))
