@@ -360,6 +360,19 @@ def new_winners(candidates: DataFrame, snapshot: DataFrame, prize_ids: DataFrame
     return holders.join(snapshot.select("id"), "id", "left_anti").select("name", "id")
 
 
+def join_winners(candidates: DataFrame, prizes: DataFrame) -> DataFrame:
+    """Holders joined to their prize: ``prize_id, id, name, level, type, prize``.
+
+    An inner equi-join: people without a prize and holders of unknown prize
+    ids drop out.  The catalogue (without its art) is broadcast when small.
+    """
+    catalogue = bounded_broadcast(
+        prizes.select(F.col("id").alias("prize_id"), "level", "type", F.col("name").alias("prize")),
+        PRIZE_BROADCAST_ROWS,
+    )
+    return candidates.where(F.col("prize_id").isNotNull()).join(catalogue, "prize_id")
+
+
 def list_winners(candidates: DataFrame, prizes: DataFrame) -> DataFrame:
     """All winners: ``position, name, id, type, prize``.
 
@@ -367,11 +380,7 @@ def list_winners(candidates: DataFrame, prizes: DataFrame) -> DataFrame:
     candidates with no prize or an unknown prize id are left out.  The
     numbering is done across the cluster, not in one task.
     """
-    catalogue = bounded_broadcast(
-        prizes.select(F.col("id").alias("prize_id"), "level", "type", F.col("name").alias("prize")),
-        PRIZE_BROADCAST_ROWS,
-    )
-    winners = candidates.where(F.col("prize_id").isNotNull()).join(catalogue, "prize_id")
+    winners = join_winners(candidates, prizes)
     numbered = number_rows(winners, [F.col("level"), F.col("prize"), F.col("name"), F.col("id")], "position")
     return numbered.select("position", "name", "id", "type", "prize")
 

@@ -85,12 +85,25 @@ def grading_key(bank: DataFrame) -> DataFrame:
     return bounded_broadcast(key, MAX_BANK)
 
 
+def single_right(selected: Column, correct: Column) -> Column:
+    """Single choice: exactly one text chosen, and it is in the key."""
+    return (F.size(selected) == 1) & F.array_contains(correct, F.get(selected, 0))
+
+
+def multi_right(selected: Column, correct: Column) -> Column:
+    """Multiple choice: every key text chosen and the lists have the same length
+    (order free, no partial credit, a text chosen twice counts twice)."""
+    return F.forall(correct, lambda k: F.array_contains(selected, k)) & (F.size(selected) == F.size(correct))
+
+
 def is_right(selected: Column, correct: Column, single: Column) -> Column:
-    """Single choice: one text chosen and it is in the key.  Otherwise every key
-    text is chosen and the lists have the same length.  Unknown question: wrong."""
-    single_ok = (F.size(selected) == 1) & F.array_contains(correct, F.get(selected, 0))
-    multi_ok = F.forall(correct, lambda k: F.array_contains(selected, k)) & (F.size(selected) == F.size(correct))
-    return F.coalesce(F.when(correct.isNull(), F.lit(False)).when(single, single_ok).otherwise(multi_ok), F.lit(False))
+    """The rule the key's size picks; a question absent from the bank is wrong."""
+    return F.coalesce(
+        F.when(correct.isNull(), F.lit(False))
+        .when(single, single_right(selected, correct))
+        .otherwise(multi_right(selected, correct)),
+        F.lit(False),
+    )
 
 
 def served_questions(papers: DataFrame) -> DataFrame:

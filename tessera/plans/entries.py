@@ -175,8 +175,9 @@ def file_verdicts(candidates: DataFrame, parsed: DataFrame) -> tuple[list[str],
         raise ValueError(f"more than {MAX_FILES} load files in one batch")
     facts = {r["file"]: r["rule"] for r in summary.collect()}
     clean = [f for f, rule in facts.items() if rule is None]
+    clean_files = keyed.sparkSession.createDataFrame([(f,) for f in clean], "file string")
     shared = (
-        keyed.where(F.col("file").isin(clean) if len(clean) < 1000 else F.lit(True))
+        keyed.join(F.broadcast(clean_files), "file", "left_semi")
         .groupBy("id")
         .agg(F.array_sort(F.collect_set("file")).alias("files"))
         .where(F.size("files") > 1)

@@ -8,6 +8,8 @@ escapes are decoded per field: ``\\N`` alone is null, ``\\t``, ``\\n`` and
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +29,14 @@ def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return lines.select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def parse_tab_lines(lines: DataFrame, columns: tuple[str, ...] = ("name", "id")) -> DataFrame:
+def parse_tab_lines(lines: DataFrame, columns: tuple[str, ...] = ("name", "id"), sep: str = "\t") -> DataFrame:
     """Split ``file, line_no, line`` rows into typed fields.
 
     Rows equal in ``(file, line_no)`` are copies of one line and count once.
     A line with exactly ``len(columns)`` fields is ``ok``; any other count is
     ``malformed`` and its fields are null.
     """
-    fields = F.split(F.col("line"), "\t", -1)
+    fields = F.split(F.col("line"), re.escape(sep), -1)
     ok = F.size(fields) == len(columns)
     return lines.dropDuplicates(["file", "line_no"]).select(
         "file",
@@ -42,3 +44,13 @@ def parse_tab_lines(lines: DataFrame, columns: tuple[str, ...] = ("name", "id"))
         *[F.when(ok, decode_tab_field(F.get(fields, i))).alias(c) for i, c in enumerate(columns)],
         F.when(ok, F.lit("ok")).otherwise(F.lit("malformed")).alias("status"),
     )
+
+
+def load_delimited(
+    spark: SparkSession, paths: list[str] | str, columns: tuple[str, ...] = ("name", "id"), sep: str = "\t"
+) -> DataFrame:
+    """Read delimited load files through a column list (file order, e.g. name then id).
+
+    Returns ``file, line_no, <columns>..., status``; see :func:`parse_tab_lines`.
+    """
+    return parse_tab_lines(read_lines(spark, paths), columns, sep)

@@ -52,6 +52,12 @@ def read_bank_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     )
 
 
+def read_question_bank(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """One row per question of readable JSON bank files: ``path, ordinal`` and the fields."""
+    questions, _ = parse_bank_documents(read_bank_files(spark, paths))
+    return questions
+
+
 def latest_versions(questions: DataFrame) -> DataFrame:
     """The revision of each question from the last path (byte order), then last ordinal."""
     latest = questions.where(F.col("question_id").isNotNull()).groupBy("question_id").agg(

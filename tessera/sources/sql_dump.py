@@ -11,10 +11,11 @@ JVM for each line in parallel; nothing is parsed on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import SQL_TOKEN, sql_value, sql_values_pattern
+from tessera.sources.delimited import read_lines
 from tessera.operators.constraints import ColumnRule, TableSpec
 
 _TABLE = r"(?is)^\s*INSERT\s+INTO\s+`?(\w+)`?"
@@ -113,3 +114,28 @@ def typed_values(raw: DataFrame, spec: TableSpec, ident: list[str]) -> DataFrame
 def strip_leading_comments(text: Column) -> Column:
     """Drop whole comment lines (``-- ...``) and blank lines before a statement."""
     return F.regexp_replace(text, r"^(?:[ \t]*(?:--[^\n]*)?\r?\n)*", "")
+
+
+def read_insert_dump(spark: SparkSession, paths: list[str] | str, spec: TableSpec) -> DataFrame:
+    """Typed rows of one table from dump files with one ``INSERT`` per line.
+
+    DDL, comments and other tables' statements are skipped; returns ``file,
+    line_no`` and the table's columns, with declared defaults for omitted ones.
+    Lines that are not one row of the right width are left out (see
+    :func:`parse_statements` to report them).
+    """
+    statements = parse_statements(read_lines(spark, paths), "line", {spec.name: spec}, ["file", "line_no"])
+    return typed_values(raw_values(statements, spec, ["file", "line_no"]), spec, ["file", "line_no"])
+
+
+def read_insert_scripts(spark: SparkSession, paths: list[str] | str, spec: TableSpec) -> DataFrame:
+    """Typed rows from script files, each one ``INSERT`` with a column list and
+    literals that may span lines; comment lines before it are skipped.
+
+    Returns ``path`` and the table's columns (an unlisted column is its default).
+    """
+    scripts = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), strip_leading_comments(F.col("value")).alias("statement")
+    )
+    statements = parse_statements(scripts, "statement", {spec.name: spec}, ["path"])
+    return typed_values(raw_values(statements, spec, ["path"]), spec, ["path"])
