@@ -183,8 +183,11 @@ def file_verdicts(candidates: DataFrame, parsed: DataFrame) -> tuple[list[str],
         .where(F.size("files") > 1)
         .select("files")
         .distinct()
+        .limit(MAX_FILES + 1)
         .collect()
     )
+    if len(shared) > MAX_FILES:
+        raise ValueError(f"more than {MAX_FILES} distinct groups of load files share ids")
     overlaps: dict[str, set[str]] = {}
     for row in shared:
         group = [f for f in row["files"] if facts.get(f) is None]

@@ -41,10 +41,16 @@ def stream_draw_requests(
             else read_table(spark, folder, "candidate", ["id", "name", "prize_id"])
         )
         earlier = read_batches(spark, report_path, REPORT_SCHEMA).where(F.col("batch") < batch_id)
-        seen = {r[0] for r in earlier.select("request_id").distinct().collect()}
+        applied = earlier.select("request_id").distinct().limit(allocation.MAX_REQUESTS + 1).collect()
+        if len(applied) > allocation.MAX_REQUESTS:
+            raise ValueError(f"more than {allocation.MAX_REQUESTS} draw requests applied by this stream")
+        seen = {r[0] for r in applied}
         highest = max(seen) if seen else None
         requests = batch.select("request_id", "prize_name", "draw_count").dropDuplicates(["request_id"])
-        rows = [r for r in requests.collect() if r["request_id"] not in seen]
+        arrived = requests.limit(allocation.MAX_REQUESTS + 1).collect()
+        if len(arrived) > allocation.MAX_REQUESTS:
+            raise ValueError(f"more than {allocation.MAX_REQUESTS} draw requests in one micro-batch")
+        rows = [r for r in arrived if r["request_id"] not in seen]
         late = [r for r in rows if highest is not None and r["request_id"] < highest]
         fresh = [r for r in rows if r not in late]
         fresh_df = spark.createDataFrame(fresh, "request_id bigint, prize_name string, draw_count bigint")
