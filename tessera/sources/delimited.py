@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import decode_tab_field
@@ -19,14 +19,29 @@ from tessera.functions.text import decode_tab_field
 def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read text files as ``file, line_no, line`` with exact 1-based line numbers.
 
-    Each file is read whole by one task (line numbers need the file's start),
-    so this suits many moderate files; a trailing newline does not add a line.
+    Files are read split by split in parallel, so a file of any size is spread
+    over the cluster.  Only ``\n`` ends a line (a ``\r`` stays in the text).
+    Lines keep their order inside a split; after a checkpoint pins the splits,
+    each split's line count (one row per split) gives the number of lines
+    before it in its file.
     """
-    raw = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
-    lines = raw.select(
-        "file", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)).alias("pos", "line")
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .text(paths)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("line"),
+        )
+        .checkpoint(eager=True)
+    )
+    splits = raw.groupBy("file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return raw.join(F.broadcast(offsets), ["file", "_block"]).select(
+        "file", (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"), "line"
     )
-    return lines.select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def parse_tab_lines(lines: DataFrame, columns: tuple[str, ...] = ("name", "id"), sep: str = "\t") -> DataFrame:

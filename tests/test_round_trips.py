@@ -103,3 +103,20 @@ def test_question_bank_round_trip(spark, tmp_path):
         (2, "2", "Empty", None, None),
     ]
     assert [(a["content"], a["isCorrect"]) for a in rows[0]["answers"]] == [("是", True), ("no", None)]
+
+
+def test_line_numbers_across_splits(spark, tmp_path):
+    # Made-up load files: blank lines, carriage returns, no final newline.
+    lines_a = [f"name {i}\\tid{i}" if i % 7 else "" for i in range(1, 400)] + ["last\r"]
+    (tmp_path / "a.tsv").write_text("\n".join(lines_a))
+    (tmp_path / "b.tsv").write_text("x\ty\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        from tessera.sources.delimited import read_lines
+
+        rows = {(r["file"].rsplit("/", 1)[1], r["line_no"]): r["line"] for r in read_lines(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert {k: v for k, v in rows.items() if k[0] == "a.tsv"} == {("a.tsv", i + 1): v for i, v in enumerate(lines_a)}
+    assert {k: v for k, v in rows.items() if k[0] == "b.tsv"} == {("b.tsv", 1): "x\ty"}
