@@ -60,8 +60,7 @@ def stream_draw_requests(
         )
         version = store.stage(allocation.assign_prizes(candidates, outcome.awards), "candidate", batch_id + 1)
         write_batch(outcome.report.unionByName(late_rows), report_path, batch_id)
-        store.point("candidate", version)
-        store.point("progress", f"{root}/progress/v{batch_id}")
+        store.point({"candidate": version, "progress": f"{root}/progress/v{batch_id}"})
 
     requests = stream_table(spark, folder, "draw_request", ["request_id", "prize_name", "draw_count"], files_per_batch)
     run_until_caught_up(requests, handle, root)

@@ -31,12 +31,12 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointer(self, table: str) -> str:
-        return f"{self.root}/{table}/_current"
+    def _pointers(self) -> str:
+        return f"{self.root}/_current"
 
     def current_path(self, table: str) -> str | None:
         try:
-            rows = self.spark.read.text(self._pointer(table)).collect()
+            rows = self.spark.read.text(f"{self._pointers()}/table={table}").collect()
         except AnalysisException:
             return None
         return rows[0][0] if rows else None
@@ -61,16 +61,25 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return path
 
-    def point(self, table: str, path: str) -> None:
-        """Record ``path`` as the current version of ``table``."""
-        self.spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(
-            self._pointer(table)
+    def point(self, paths: dict[str, str]) -> None:
+        """Record each ``{table: path}`` as current, all in one write."""
+        (
+            self.spark.createDataFrame(sorted(paths.items()), "table string, path string")
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("table")
+            .text(self._pointers())
         )
 
     def publish(self, table: str, path: str) -> DataFrame:
         """Make a staged version current and return it."""
-        self.point(table, path)
-        return self.spark.read.parquet(path)
+        return self.publish_all({table: path})[table]
+
+    def publish_all(self, paths: dict[str, str]) -> dict[str, DataFrame]:
+        """Make several staged versions current together and return them."""
+        self.point(paths)
+        return {table: self.spark.read.parquet(path) for table, path in paths.items()}
 
     def write(self, df: DataFrame, table: str) -> DataFrame:
         """Write and publish a new version; returns the table read back."""
