@@ -183,13 +183,14 @@ def run_draw(spark: SparkSession, folder: str, prize_name: str, draw_count: int,
     store = store or TableStore(spark, run_dir(spark, "draw"))
     candidates = store.read("candidate") if store.exists("candidate") else _candidates(spark, folder)
     outcome = allocation.draw(candidates, _prizes(spark, folder), prize_name, draw_count, seed)
-    report = store.write(outcome.report, "draw_report")
+    staged = {"draw_report": store.stage(outcome.report, "draw_report")}
     if outcome.accepted:
-        awards = report.where(F.col("ERROR").isNull()).select(
+        awards = spark.read.parquet(staged["draw_report"]).where(F.col("ERROR").isNull()).select(
             "id", F.lit(outcome.prize_id).cast("bigint").alias("prize_id")
         )
-        store.write(allocation.assign_prizes(candidates, awards, draw_count <= allocation.TOP_K_LIMIT), "candidate")
-    return report, store
+        new_version = allocation.assign_prizes(candidates, awards, draw_count <= allocation.TOP_K_LIMIT)
+        staged["candidate"] = store.stage(new_version, "candidate")
+    return store.publish_all(staged)["draw_report"], store
 
 
 def draw_round(spark: SparkSession, folder: str, prize_name: str = "Noise-Cancelling Earbuds",
@@ -205,31 +206,33 @@ DRAW_ROUND_SQL = _draw_sql("Noise-Cancelling Earbuds", 2)
 def draw_requests_batch(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Apply all draw requests in request order; report winners and errors per request.
 
-    Writes the final candidate version, and checks afterwards that no prize
-    touched by an accepted request ends above its stock.
+    Stages the report and the final candidate version, checks that no prize
+    touched by an accepted request ends above its stock, and only then
+    publishes both.
     """
     store = TableStore(spark, run_dir(spark, "draw_requests"))
     candidates = _candidates(spark, folder)
     prizes = _prizes(spark, folder)
     requests = read_table(spark, folder, "draw_request", ["request_id", "prize_name", "draw_count"])
     outcome = allocation.draw_many(candidates, prizes, requests, seed)
-    report = store.write(outcome.report, "draw_report")
+    report_path = store.stage(outcome.report, "draw_report")
+    report = spark.read.parquet(report_path)
     awards = report.where(F.col("id").isNotNull()).join(
         requests.select("request_id", "prize_name"), "request_id"
     ).join(prizes.select(F.col("id").alias("prize_id"), F.col("name").alias("prize_name")), "prize_name").select(
         "id", "prize_id"
     )
-    after = store.write(allocation.assign_prizes(candidates, awards), "candidate")
+    candidate_path = store.stage(allocation.assign_prizes(candidates, awards), "candidate")
     touched = awards.select("prize_id").distinct()
     breaches = (
-        allocation.remaining_stock(prizes, after)
+        allocation.remaining_stock(prizes, spark.read.parquet(candidate_path))
         .join(touched, F.col("id") == touched["prize_id"], "left_semi")
         .where(F.col("remaining") < 0)
         .count()
     )
     if breaches:
-        raise AssertionError(f"{breaches} prizes awarded beyond stock")
-    return report
+        raise AssertionError(f"{breaches} prizes would be awarded beyond stock; nothing published")
+    return store.publish_all({"draw_report": report_path, "candidate": candidate_path})["draw_report"]
 
 
 def snapshot_winners(spark: SparkSession, folder: str, prize_id: int = 7) -> DataFrame:

@@ -129,8 +129,7 @@ def load_entries_ignore(spark: SparkSession, folder: str) -> DataFrame:
     """Add every new id from the load lines; existing rows and the earliest line win."""
     store = TableStore(spark, run_dir(spark, "load_entries_ignore"))
     table, quarantine = ignore_new_entries(_candidates(spark, folder), _parsed(spark, folder))
-    store.write(quarantine, "entry_quarantine")
-    return store.write(table, "candidate")
+    return store.write_all({"entry_quarantine": quarantine, "candidate": table})["candidate"]
 
 
 LOAD_ENTRIES_IGNORE_SQL = f"""
@@ -218,12 +217,12 @@ def load_entries_strict(spark: SparkSession, folder: str) -> DataFrame:
     candidates = _candidates(spark, folder)
     parsed = _parsed(spark, folder)
     accepted, refused = file_verdicts(candidates, parsed)
-    store.write(spark.createDataFrame(sorted(refused.items()), "file string, rule string"), "refused_files")
+    refusals = spark.createDataFrame(sorted(refused.items()), "file string, rule string")
     chosen = spark.createDataFrame([(f,) for f in accepted], "file string")
     added = parsed.join(F.broadcast(chosen), "file", "left_semi").select(
         "id", "name", F.lit(None).cast("bigint").alias("prize_id")
     )
-    return store.write(candidates.unionByName(added), "candidate")
+    return store.write_all({"refused_files": refusals, "candidate": candidates.unionByName(added)})["candidate"]
 
 
 def approx_distinct_entrants(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,5 +166,4 @@ def ingest_prize_scripts(spark: SparkSession, folder: str) -> DataFrame:
     rows, failures = parse_scripts(read_table(spark, folder, "prize_script", ["path", "body"]))
     table, refusals = ingest_scripts(read_table(spark, folder, "prize", PRIZE_COLUMNS), rows, failures)
     store = TableStore(spark, run_dir(spark, "ingest_prize_scripts"))
-    store.write(refusals, "refused_scripts")
-    return store.write(table, "prize")
+    return store.write_all({"refused_scripts": refusals, "prize": table})["prize"]

@@ -96,8 +96,8 @@ def upsert_question_bank(spark: SparkSession, folder: str) -> DataFrame:
     """Merge bank revisions: the latest revision of an id replaces it, new ids are added."""
     store = TableStore(spark, run_dir(spark, "upsert_question_bank"))
     questions, unreadable = parse_bank_documents(read_table(spark, folder, "bank_file", ["path", "body"]))
-    store.write(unreadable, "unreadable_documents")
-    return store.write(upsert_questions(_bank(spark, folder), questions), "question")
+    merged = upsert_questions(_bank(spark, folder), questions)
+    return store.write_all({"unreadable_documents": unreadable, "question": merged})["question"]
 
 
 UPSERT_QUESTION_BANK_SQL = f"""
@@ -325,8 +325,8 @@ def grade_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and score every attempt; writes the scores and the rejected attempts."""
     scores, checks, _ = _grade(spark, folder)
     store = TableStore(spark, run_dir(spark, "grade_attempts"))
-    store.write(checks.where(~F.col("valid")).select("attempt_id", "reason"), "rejected_attempts")
-    return store.write(scores, "scores")
+    rejected = checks.where(~F.col("valid")).select("attempt_id", "reason")
+    return store.write_all({"rejected_attempts": rejected, "scores": scores})["scores"]
 
 
 GRADE_ATTEMPTS_SQL = SCORES_SQL

@@ -81,6 +81,10 @@ class TableStore:
         self.point(paths)
         return {table: self.spark.read.parquet(path) for table, path in paths.items()}
 
+    def write_all(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several tables and publish them together once all are written."""
+        return self.publish_all({table: self.stage(df, table) for table, df in frames.items()})
+
     def write(self, df: DataFrame, table: str) -> DataFrame:
         """Write and publish a new version; returns the table read back."""
         return self.publish(table, self.stage(df, table))
