@@ -88,3 +88,11 @@ class TableStore:
     def write(self, df: DataFrame, table: str) -> DataFrame:
         """Write and publish a new version; returns the table read back."""
         return self.publish(table, self.stage(df, table))
+
+
+def replace_table(store: TableStore, df: DataFrame, name: str) -> DataFrame:
+    """Replace a table's contents: a new version becomes current, the old one stays readable.
+
+    Running it twice with the same rows gives the same table.
+    """
+    return store.write(df, name)
