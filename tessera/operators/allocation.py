@@ -59,9 +59,15 @@ def prizes_of_type(prizes: DataFrame, tier: str, columns: tuple[str, ...] = ("id
     return prizes.where(F.col("type") == F.lit(tier)).select(*columns)
 
 
-def lookup_prize(prizes: DataFrame, name: str) -> DataFrame:
-    """Id and total stock of every prize named exactly ``name``."""
-    return prizes.where(F.col("name") == F.lit(name)).select("id", "count")
+def _text_key(col: Column, collation: str | None) -> Column:
+    """Text compared byte for byte, or under a Spark collation such as
+    ``UTF8_LCASE`` or ``UNICODE_CI_AI_RTRIM``."""
+    return col if collation is None else F.collate(col, collation)
+
+
+def lookup_prize(prizes: DataFrame, name: str, collation: str | None = None) -> DataFrame:
+    """Id and total stock of every prize named ``name`` (exactly, unless a collation is given)."""
+    return prizes.where(_text_key(F.col("name"), collation) == _text_key(F.lit(name), collation)).select("id", "count")
 
 
 def holders_per_prize(candidates: DataFrame) -> DataFrame:
@@ -73,10 +79,11 @@ def holders_per_prize(candidates: DataFrame) -> DataFrame:
     )
 
 
-def prize_match_count(prizes: DataFrame, requests: DataFrame) -> DataFrame:
+def prize_match_count(prizes: DataFrame, requests: DataFrame, collation: str | None = None) -> DataFrame:
     """``request_id, matches``: prizes whose name equals the requested name."""
-    per_name = prizes.groupBy(F.col("name").alias("_name")).agg(F.count(F.lit(1)).alias("_matches"))
-    return requests.join(per_name, requests["prize_name"] == per_name["_name"], "left").select(
+    per_name = prizes.groupBy(_text_key(F.col("name"), collation).alias("_name")).agg(F.count(F.lit(1)).alias("_matches"))
+    wanted = _text_key(requests["prize_name"], collation)
+    return requests.join(per_name, wanted == per_name["_name"], "left").select(
         "request_id", F.coalesce("_matches", F.lit(0)).cast("bigint").alias("matches")
     )
 
@@ -373,15 +380,16 @@ def join_winners(candidates: DataFrame, prizes: DataFrame) -> DataFrame:
     return candidates.where(F.col("prize_id").isNotNull()).join(catalogue, "prize_id")
 
 
-def list_winners(candidates: DataFrame, prizes: DataFrame) -> DataFrame:
+def list_winners(candidates: DataFrame, prizes: DataFrame, collation: str | None = None) -> DataFrame:
     """All winners: ``position, name, id, type, prize``.
 
-    Ordered by prize level, prize name, person name, then id (byte order);
-    candidates with no prize or an unknown prize id are left out.  The
-    numbering is done across the cluster, not in one task.
+    Ordered by prize level, prize name, person name, then id (byte order, or
+    names under ``collation``); candidates with no prize or an unknown prize
+    id are left out.  The numbering is done across the cluster, not in one task.
     """
     winners = join_winners(candidates, prizes)
-    numbered = number_rows(winners, [F.col("level"), F.col("prize"), F.col("name"), F.col("id")], "position")
+    order = [F.col("level"), _text_key(F.col("prize"), collation), _text_key(F.col("name"), collation), F.col("id")]
+    numbered = number_rows(winners, order, "position")
     return numbered.select("position", "name", "id", "type", "prize")
 
 

@@ -51,9 +51,18 @@ class TableSpec:
         return [c.name for c in self.columns]
 
 
-def duplicate_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Key values held by more than one row: ``keys..., n``; null keys are skipped."""
-    return rows.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+def duplicate_keys(rows: DataFrame, keys: list[str], collation: str | None = None) -> DataFrame:
+    """Key values held by more than one row: ``keys..., n``; null keys are skipped.
+
+    Text keys compare byte for byte, or under ``collation`` (for example
+    ``UTF8_LCASE``) when the table's key ignores case.
+    """
+    def key(name: str) -> Column:
+        text = rows.schema[name].dataType.typeName() == "string"
+        return F.collate(F.col(name), collation).alias(name) if collation and text else F.col(name)
+
+    group = [key(k) for k in keys]
+    return rows.dropna(subset=keys).groupBy(*group).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
 def _breach_rows(rows: DataFrame, ident: list[str], checks: list[tuple[str, Column]], label: str) -> DataFrame:

@@ -141,3 +141,18 @@ def test_generated_candidates_append_once(spark):
     assert ok and once.count() == 3
     twice, ok = append_strict(spark.createDataFrame(once.collect(), once.schema), demo, ["id"])
     assert not ok and twice.count() == 3
+
+
+def test_optional_collation_for_names_and_keys(spark):
+    from tessera.operators.constraints import duplicate_keys
+
+    prizes = spark.createDataFrame(
+        [(1, 1, "T", "Hoodie", 1), (2, 1, "T", "hoodie ", 1), (3, 1, "T", "Höodie", 1)], PRIZE_SCHEMA
+    )
+    assert allocation.lookup_prize(prizes, "hoodie").count() == 0
+    assert allocation.lookup_prize(prizes, "HOODIE", "UTF8_LCASE").count() == 1
+    assert allocation.lookup_prize(prizes, "hoodie", "UNICODE_CI_AI_RTRIM").count() == 3
+    requests = spark.createDataFrame([(1, "HOODIE")], "request_id long, prize_name string")
+    assert allocation.prize_match_count(prizes, requests, "UTF8_LCASE").first()["matches"] == 1
+    assert duplicate_keys(prizes, ["name"]).count() == 0
+    assert duplicate_keys(prizes, ["name"], "UNICODE_CI_AI_RTRIM").first()["n"] == 3
