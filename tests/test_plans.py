@@ -34,3 +34,13 @@ def test_scans_read_only_needed_columns(spark, data_root):
     df = draws.remaining_stock(spark, f"{data_root}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "art_name" not in text
+
+
+def test_filters_reach_the_parquet_scan(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    lookup = _plan(draws.lookup_prize(spark, folder))
+    assert "PushedFilters: [IsNotNull(name), EqualTo(name,Bug Hunter Trophy)]" in lookup
+    eligible = _plan(draws.eligible_candidates(spark, folder))
+    assert "PushedFilters: [IsNull(prize_id)]" in eligible
+    report = _plan(draws.winner_report(spark, folder))
+    assert "art_name" not in report
