@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
+# Inputs proven to hold at most this many rows are numbered by one window task.
+SMALL_NUMBERING = 100_000
+
+
 def number_rows(df: DataFrame, order: list[Column | str], name: str = "position", start: int = 1) -> DataFrame:
     """Add ``name`` = start, start+1, ... in the total order ``order``.
 
-    A global ``row_number()`` window moves every row into one task.  Instead the
-    rows are range-sorted across the cluster and checkpointed to the shared
-    folder (so the order cannot change between the two passes below); each
-    partition is counted, and a broadcast of the running counts (one row per
-    partition) turns the position inside a partition into a global number.
-    ``order`` must be a total order (end it with a unique key) for the result
-    to be reproducible.
+    A global ``row_number()`` window moves every row into one task, so it is
+    used only once a bounded count proves the input small.  Otherwise the rows
+    are range-sorted across the cluster and checkpointed to the shared folder
+    (so the order cannot change between the two passes below); each partition
+    is counted, and a broadcast of the running counts (one row per partition)
+    turns the position inside a partition into a global number.  ``order``
+    must be a total order (end it with a unique key) for the result to be
+    reproducible.
     """
+    if df.limit(SMALL_NUMBERING + 1).count() <= SMALL_NUMBERING:
+        numbered = F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)
+        return df.withColumn(name, numbered.cast("bigint"))
     ordered = df.orderBy(*order).withColumn("_rowid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_rowid"), _PARTITION_SHIFT).alias("_part")
     counts = ordered.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))

@@ -104,6 +104,16 @@ def test_pick_ignores_partitioning_and_numbering_is_global(spark):
     assert sorted(r["n"] for r in numbered.collect()) == list(range(1, 501))
 
 
+def test_cluster_numbering_beyond_the_small_bound(spark, monkeypatch):
+    from tessera.functions import numbering
+
+    monkeypatch.setattr(numbering, "SMALL_NUMBERING", 10)
+    rows = spark.range(0, 500).select(F.concat(F.lit("id"), F.col("id").cast("string")).alias("id"))
+    numbered = numbering.number_rows(rows.repartition(6), [F.col("id")], "n", start=3)
+    want = {r["id"]: i + 3 for i, r in enumerate(sorted(rows.collect(), key=lambda r: r["id"]))}
+    assert {r["id"]: r["n"] for r in numbered.collect()} == want
+
+
 def test_large_draw_uses_cluster_numbering(spark, monkeypatch):
     monkeypatch.setattr(allocation, "TOP_K_LIMIT", 3)
     candidates, prizes = _tables(spark, people=30)
