@@ -274,6 +274,15 @@ def draw(candidates: DataFrame, prizes: DataFrame, prize_name: str | None, draw_
     return DrawOutcome(assign_prizes(candidates, awards, few), report, awards, True, checked["prize_id"])
 
 
+def _bounded_facts(requests: DataFrame, prizes: DataFrame, candidates: DataFrame) -> list:
+    """The facts of every request in ``request_id`` order, after checking the
+    request list is within ``MAX_REQUESTS`` (it is folded on the driver)."""
+    facts = _request_facts(requests, prizes, candidates).orderBy("request_id").limit(MAX_REQUESTS + 1).collect()
+    if len(facts) > MAX_REQUESTS:
+        raise ValueError(f"more than {MAX_REQUESTS} draw requests in one batch")
+    return facts
+
+
 def plan_requests(facts: list, pool: int) -> tuple[list[tuple], list[tuple]]:
     """Fold the ordered requests over stock and pool.
 
@@ -324,9 +333,7 @@ def draw_many(candidates: DataFrame, prizes: DataFrame, requests: DataFrame, see
     request takes the next slice of the single ranking of eligible people.
     """
     spark = candidates.sparkSession
-    if requests.limit(MAX_REQUESTS + 1).count() > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} draw requests in one batch")
-    facts = _request_facts(requests, prizes, candidates).orderBy("request_id").collect()
+    facts = _bounded_facts(requests, prizes, candidates)
     eligible = eligible_candidates(candidates)
     slices, messages = plan_requests(facts, eligible.count())
     total = slices[-1][3] if slices else 0
@@ -439,9 +446,7 @@ def draw_odds(candidates: DataFrame, prizes: DataFrame, requests: DataFrame) ->
     stock left afterwards.
     """
     spark = candidates.sparkSession
-    if requests.limit(MAX_REQUESTS + 1).count() > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} draw requests in one batch")
-    facts = _request_facts(requests, prizes, candidates).orderBy("request_id").collect()
+    facts = _bounded_facts(requests, prizes, candidates)
     pool = eligible_candidates(candidates).count()
     slices, messages = plan_requests(facts, pool)
     granted = {s[0]: s for s in slices}
