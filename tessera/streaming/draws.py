@@ -21,8 +21,9 @@ def stream_draw_requests(
     Within a micro-batch requests apply in ascending ``request_id``, each seeing
     earlier awards (as in the batch job).  A request whose id is below one
     already applied is rejected as out of order; a request id seen before is
-    skipped.  Each batch stages a new candidate version named after the batch,
-    writes its report partition, and only then moves the progress pointer, so a
+    skipped.  A batch that awards anything stages a new candidate version named
+    after the batch; every batch writes its report partition and only then
+    moves the progress pointer (with the candidate pointer, in one write), so a
     replayed batch recomputes from the last published version.
     """
     root = stream_root(spark, "stream_draw_requests", root)
@@ -58,9 +59,12 @@ def stream_draw_requests(
         late_rows = spark.createDataFrame(
             [(r["request_id"], None, None, f"Out of order request: {r['request_id']}") for r in late], REPORT_SCHEMA
         )
-        version = store.stage(allocation.assign_prizes(candidates, outcome.awards), "candidate", batch_id + 1)
+        pointers = {"progress": f"{root}/progress/v{batch_id}"}
+        if outcome.candidates is not candidates:
+            # Only a batch that awards something writes a new candidate version.
+            pointers["candidate"] = store.stage(outcome.candidates, "candidate", batch_id + 1)
         write_batch(outcome.report.unionByName(late_rows), report_path, batch_id)
-        store.point({"candidate": version, "progress": f"{root}/progress/v{batch_id}"})
+        store.point(pointers)
 
     requests = stream_table(spark, folder, "draw_request", ["request_id", "prize_name", "draw_count"], files_per_batch)
     run_until_caught_up(requests, handle, root)
