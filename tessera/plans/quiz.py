@@ -439,10 +439,17 @@ def late_submissions(spark: SparkSession, folder: str, close: str = EVENT_CLOSE)
     ``graded`` says whether the attempt is gradable and ``score`` is its score
     (null when not gradable), so organisers can decide whether late scores count.
     """
-    scores, _, _ = _grade(spark, folder)
-    attempts = read_table(spark, folder, "attempt", ["attempt_id", "participant", "submitted_at"])
+    attempts = read_table(spark, folder, "attempt", ["attempt_id", "participant", "started_at", "submitted_at"])
     closing = F.to_timestamp_ntz(F.lit(close))
     late = attempts.where(F.col("submitted_at") > closing)
+    # Grade only the late attempts: papers and responses are cut to them first.
+    ids = late.select("attempt_id")
+    scores, _, _ = assessment.grade_attempts(
+        late.select("attempt_id", "participant", "started_at"),
+        _papers(spark, folder).join(ids, "attempt_id", "left_semi"),
+        _responses(spark, folder).join(ids, "attempt_id", "left_semi"),
+        _bank(spark, folder),
+    )
     return late.join(scores.select("attempt_id", "score"), "attempt_id", "left").select(
         "attempt_id",
         "participant",
