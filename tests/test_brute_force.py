@@ -114,3 +114,29 @@ def test_draw_odds_agree_with_batch_report(spark, data_root):
         assert (odds[rid]["pool"], odds[rid]["winners"]) == (pool, won)
         assert odds[rid]["left_after"] >= 0
         pool -= won
+
+
+def test_fairness_audit_counts_match_plain_python(spark, data_root):
+    import hashlib
+    import re
+    from collections import Counter
+
+    folder = f"{data_root}/odd"
+    people = [(r["id"], r["name"]) for r in read_table(spark, folder, "candidate").collect() if r["prize_id"] is None]
+
+    def stratum(pid, name):
+        if re.fullmatch(r"abc\d+", pid):
+            return "demo"
+        if name == "guest":
+            return "guest_name"
+        return "upper_case_id" if pid != pid.lower() else "other"
+
+    wins = Counter()
+    for seed in range(1, 9):
+        ranked = sorted(people, key=lambda p: (hashlib.md5(f"{seed}:draw:{p[0]}".encode()).hexdigest(), p[0].encode()))
+        wins.update(stratum(pid, name) for pid, name in ranked[:7])
+    sizes = Counter(stratum(pid, name) for pid, name in people)
+    rows = draws.draw_fairness_audit(spark, folder, seeds=8, winners=7).collect()
+    assert {r["stratum"]: (r["eligible"], r["observed_wins"]) for r in rows} == {
+        s: (n, wins.get(s, 0)) for s, n in sizes.items()
+    }
