@@ -132,13 +132,15 @@ def award_integrity(prizes: DataFrame, candidates: DataFrame) -> DataFrame:
     return over.unionByName(negative).unionByName(dangling)
 
 
-def _request_facts(requests: DataFrame, prizes: DataFrame, candidates: DataFrame) -> DataFrame:
+def _request_facts(
+    requests: DataFrame, prizes: DataFrame, candidates: DataFrame, collation: str | None = None
+) -> DataFrame:
     """Each request with the facts its checks need, taken from the current tables.
 
     Columns: request_id, prize_name, draw_count, matches, prize_id, total,
     awarded (prize_id/total/awarded are only meaningful when matches = 1).
     """
-    per_name = prizes.groupBy(F.col("name").alias("_name")).agg(
+    per_name = prizes.groupBy(_text_key(F.col("name"), collation).alias("_name")).agg(
         F.count(F.lit(1)).alias("matches"),
         F.min("id").alias("prize_id"),
         F.min("count").alias("total"),
@@ -148,7 +150,7 @@ def _request_facts(requests: DataFrame, prizes: DataFrame, candidates: DataFrame
         "_name", "matches", "prize_id", "total", F.coalesce("awarded", F.lit(0)).alias("awarded")
     )
     return requests.select("request_id", "prize_name", "draw_count").join(
-        stats, F.col("prize_name") == stats["_name"], "left"
+        stats, _text_key(F.col("prize_name"), collation) == stats["_name"], "left"
     ).select(
         "request_id",
         "prize_name",
@@ -183,9 +185,14 @@ def draw_error(draw_count: Column, prize_name: Column, matches: Column, total: C
     )
 
 
-def validate_draws(requests: DataFrame, prizes: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``request_id, ERROR``: each request judged alone against the current tables."""
-    facts = _request_facts(requests, prizes, candidates)
+def validate_draws(
+    requests: DataFrame, prizes: DataFrame, candidates: DataFrame, collation: str | None = None
+) -> DataFrame:
+    """``request_id, ERROR``: each request judged alone against the current tables.
+
+    Prize names match byte for byte, or under ``collation`` when given.
+    """
+    facts = _request_facts(requests, prizes, candidates, collation)
     return facts.select(
         "request_id",
         draw_error(F.col("draw_count"), F.col("prize_name"), F.col("matches"), F.col("total"), F.col("awarded")).alias(
@@ -250,7 +257,14 @@ def _empty_report(spark) -> DataFrame:
     return spark.createDataFrame([], REPORT_SCHEMA)
 
 
-def draw(candidates: DataFrame, prizes: DataFrame, prize_name: str | None, draw_count: int | None, seed: int) -> DrawOutcome:
+def draw(
+    candidates: DataFrame,
+    prizes: DataFrame,
+    prize_name: str | None,
+    draw_count: int | None,
+    seed: int,
+    collation: str | None = None,
+) -> DrawOutcome:
     """One draw: validate, pick among people without a prize, record the awards.
 
     The report has one row per winner (``id, name, ERROR`` null), or a single
@@ -259,7 +273,7 @@ def draw(candidates: DataFrame, prizes: DataFrame, prize_name: str | None, draw_
     """
     spark = candidates.sparkSession
     request = spark.createDataFrame([(0, prize_name, draw_count)], "request_id bigint, prize_name string, draw_count bigint")
-    facts = _request_facts(request, prizes, candidates).withColumn(
+    facts = _request_facts(request, prizes, candidates, collation).withColumn(
         "ERROR",
         draw_error(F.col("draw_count"), F.col("prize_name"), F.col("matches"), F.col("total"), F.col("awarded")),
     )
@@ -274,10 +288,13 @@ def draw(candidates: DataFrame, prizes: DataFrame, prize_name: str | None, draw_
     return DrawOutcome(assign_prizes(candidates, awards, few), report, awards, True, checked["prize_id"])
 
 
-def _bounded_facts(requests: DataFrame, prizes: DataFrame, candidates: DataFrame) -> list:
+def _bounded_facts(
+    requests: DataFrame, prizes: DataFrame, candidates: DataFrame, collation: str | None = None
+) -> list:
     """The facts of every request in ``request_id`` order, after checking the
     request list is within ``MAX_REQUESTS`` (it is folded on the driver)."""
-    facts = _request_facts(requests, prizes, candidates).orderBy("request_id").limit(MAX_REQUESTS + 1).collect()
+    ordered = _request_facts(requests, prizes, candidates, collation).orderBy("request_id")
+    facts = ordered.limit(MAX_REQUESTS + 1).collect()
     if len(facts) > MAX_REQUESTS:
         raise ValueError(f"more than {MAX_REQUESTS} draw requests in one batch")
     return facts
@@ -324,7 +341,9 @@ def plan_requests(facts: list, pool: int) -> tuple[list[tuple], list[tuple]]:
     return slices, messages
 
 
-def draw_many(candidates: DataFrame, prizes: DataFrame, requests: DataFrame, seed: int) -> DrawOutcome:
+def draw_many(
+    candidates: DataFrame, prizes: DataFrame, requests: DataFrame, seed: int, collation: str | None = None
+) -> DrawOutcome:
     """Apply draw requests in ``request_id`` order, each seeing earlier awards.
 
     Equivalent to calling :func:`draw` once per request, but the candidate
@@ -333,7 +352,7 @@ def draw_many(candidates: DataFrame, prizes: DataFrame, requests: DataFrame, see
     request takes the next slice of the single ranking of eligible people.
     """
     spark = candidates.sparkSession
-    facts = _bounded_facts(requests, prizes, candidates)
+    facts = _bounded_facts(requests, prizes, candidates, collation)
     eligible = eligible_candidates(candidates)
     slices, messages = plan_requests(facts, eligible.count())
     total = slices[-1][3] if slices else 0

@@ -166,3 +166,15 @@ def test_optional_collation_for_names_and_keys(spark):
     assert allocation.prize_match_count(prizes, requests, "UTF8_LCASE").first()["matches"] == 1
     assert duplicate_keys(prizes, ["name"]).count() == 0
     assert duplicate_keys(prizes, ["name"], "UNICODE_CI_AI_RTRIM").first()["n"] == 3
+
+
+def test_draws_resolve_names_under_a_collation(spark):
+    candidates, prizes = _tables(spark)
+    plain = allocation.draw(candidates, prizes, "gold", 1, seed=2)
+    assert not plain.accepted
+    folded = allocation.draw(candidates, prizes, "gold", 1, seed=2, collation="UTF8_LCASE")
+    assert folded.accepted and folded.prize_id == 1 and folded.report.count() == 1
+    requests = spark.createDataFrame([(1, "SILVER", 1)], "request_id long, prize_name string, draw_count long")
+    assert allocation.validate_draws(requests, prizes, candidates, "UTF8_LCASE").first()["ERROR"] is None
+    batch = allocation.draw_many(candidates, prizes, requests, seed=2, collation="UTF8_LCASE")
+    assert [r["prize_id"] for r in batch.awards.collect()] == [2]
