@@ -16,7 +16,7 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
     """Add ``name`` = start, start+1, ... in the total order ``order``.
 
     A global ``row_number()`` window moves every row into one task, so it is
-    used only once a bounded count proves the input small.  Otherwise the rows
+    used only once a count proves the input small.  Otherwise the rows
     are range-sorted across the cluster and checkpointed to the shared folder
     (so the order cannot change between the two passes below); each partition
     is counted, and a broadcast of the running counts (one row per partition)
@@ -24,7 +24,7 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
     must be a total order (end it with a unique key) for the result to be
     reproducible.
     """
-    if df.limit(SMALL_NUMBERING + 1).count() <= SMALL_NUMBERING:
+    if df.count() <= SMALL_NUMBERING:
         numbered = F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)
         return df.withColumn(name, numbered.cast("bigint"))
     ordered = df.orderBy(*order).withColumn("_rowid", F.monotonically_increasing_id()).checkpoint(eager=True)
@@ -48,11 +48,11 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
 def bounded_broadcast(df: DataFrame, max_rows: int, what: str = "table") -> DataFrame:
     """Mark ``df`` for broadcast after proving it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger input is returned
+    The check sends one number per partition.  A larger input is returned
     unmarked, so the planner falls back to a shuffle join instead of sending an
     unbounded table to every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
