@@ -115,14 +115,14 @@ def edited(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
-_FIELDS = "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+_FIELDS = "n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def _compare(text: str, own: bytes, following: str, following_print: bytes) -> tuple:
     changed = edited(text, following)
     changed_print = own if changed == text else fingerprint(changed)
-    digest = hashlib.sha256(changed.encode()).hexdigest()
-    return len(text), digest, own.hex(), changed_print.hex(), likeness(own, changed_print), likeness(own, following_print)
+    digest = hashlib.sha256(changed.encode()).digest()
+    return len(text), digest, own, changed_print, likeness(own, changed_print), likeness(own, following_print)
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +130,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     The partition's first and last texts are passed on, as their neighbours are elsewhere.
     """
-    schema = pa.schema([("doc_id", pa.int64()), *((n, pa.int64()) for n in ("part", "n_chars")), *((n, pa.string()) for n in ("edited_sha256", "fingerprint", "edited_fingerprint")), ("near_edited", pa.float64()), ("near_next", pa.float64()), ("first_text", pa.string()), ("last_text", pa.string())])
+    schema = pa.schema([("doc_id", pa.int64()), *((n, pa.int64()) for n in ("part", "n_chars")), *((n, pa.binary()) for n in ("edited_sha256", "fingerprint", "edited_fingerprint")), ("near_edited", pa.float64()), ("near_next", pa.float64()), ("first_text", pa.string()), ("last_text", pa.string())])
     before, part = None, 0
     for batch in batches:
         rows = []
@@ -151,7 +151,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _across(texts: pa.Array, following: pa.Array) -> pa.Array:
     rows = [_compare(a, fingerprint(a), b, fingerprint(b)) for a, b in zip(texts.to_pylist(), following.to_pylist(), strict=True)]
     names = [f.split()[0] for f in _FIELDS.split(", ")]
-    return pa.array([dict(zip(names, row, strict=True)) for row in rows], pa.struct([(n, pa.string() if "print" in n or "sha" in n else pa.float64() if "near" in n else pa.int64()) for n in names]))
+    return pa.array([dict(zip(names, row, strict=True)) for row in rows], pa.struct([(n, pa.binary() if "print" in n or "sha" in n else pa.float64() if "near" in n else pa.int64()) for n in names]))
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -177,11 +177,18 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     lasts = found.where("last_text IS NOT NULL").select("part", "doc_id", "last_text")
     parts = sorted(r[0] for r in firsts.select("part").collect())  # one number per partition
     if not parts:
-        return found.drop("part", "first_text", "last_text")
+        return _readable(found)
     follows = docs.sparkSession.createDataFrame(list(zip(parts, parts[1:] + parts[:1], strict=True)), "part bigint, next bigint")
     ends = lasts.join(follows, "part").join(firsts.withColumnRenamed("part", "next"), "next")
     ends = ends.select("doc_id", F.arrow_udf(_across, f"struct<{_FIELDS.replace(' ', ':').replace(',:', ', ')}>")("last_text", "first_text").alias("found"))
-    return found.where("n_chars IS NOT NULL").drop("part", "first_text", "last_text").union(ends.select("doc_id", "found.*"))
+    names = ["doc_id", *(f.split()[0] for f in _FIELDS.split(", "))]
+    return _readable(found.where("n_chars IS NOT NULL").select(names).union(ends.select("doc_id", "found.*")))
+
+
+def _readable(found: DataFrame) -> DataFrame:
+    """The result columns, with digests and fingerprints in hexadecimal."""
+    text = [F.lower(F.hex(c)).alias(c) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")]
+    return found.select("doc_id", "n_chars", *text, "near_edited", "near_next")
 
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from tessera.llm.common import documents, staged
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 5_000
 _SETTLED = 1e-9
 
 
