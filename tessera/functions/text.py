@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # inside) or a bare word such as a number or NULL.  The quantifiers are
 # possessive so a literal of several hundred kilobytes is matched without
 # backtracking or deep recursion.
-SQL_TOKEN = r"'(?:[^'\\]++|\\.|'')*+'|[^,\s()']++"
+SQL_TOKEN = r"'(?:[^'\\]++|\\[\s\S]|'')*+'|[^,\s()']++"
 
 
 def sql_token_pattern() -> str:

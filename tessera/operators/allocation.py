@@ -15,22 +15,25 @@ consecutive draws with one seed walk down one ranking.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import random_key
 from tessera.functions.numbering import bounded_broadcast, number_rows
+from tessera.session import run_dir
 
 # A pick of up to this many rows uses a top-k (per-partition partial sort);
 # larger picks number the whole ranking across the cluster instead.
 TOP_K_LIMIT = 100_000
-# Draw calls are a control list: they are folded over on the driver.
-MAX_REQUESTS = 1_000_000
+# Draw calls are folded over in order; what they decide is written in chunks of this many rows.
+CHUNK_ROWS = 100_000
 # Prize catalogues are broadcast when at most this many rows.
 PRIZE_BROADCAST_ROWS = 1_000_000
 
+SLICE_SCHEMA = "request_id bigint, prize_id bigint, first bigint, last bigint"
 REPORT_SCHEMA = "request_id bigint, id string, name string, ERROR string"
 
 
@@ -288,57 +291,73 @@ def draw(
     return DrawOutcome(assign_prizes(candidates, awards, few), report, awards, True, checked["prize_id"])
 
 
-def _bounded_facts(
+def _ordered_facts(
     requests: DataFrame, prizes: DataFrame, candidates: DataFrame, collation: str | None = None
-) -> list:
-    """The facts of every request in ``request_id`` order, after checking the
-    request list is within ``MAX_REQUESTS`` (it is folded on the driver)."""
-    ordered = _request_facts(requests, prizes, candidates, collation).orderBy("request_id")
-    facts = ordered.limit(MAX_REQUESTS + 1).collect()
-    if len(facts) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} draw requests in one batch")
-    return facts
+) -> Iterator:
+    """The facts of every request in ``request_id`` order, one partition at a time."""
+    return _request_facts(requests, prizes, candidates, collation).orderBy("request_id").toLocalIterator()
 
 
-def plan_requests(facts: list, pool: int) -> tuple[list[tuple], list[tuple]]:
+def _collected(spark: SparkSession, rows: Iterator[tuple], schemas: dict[str, str]) -> dict[str, DataFrame]:
+    """One table per kind of ``(kind, row)``; long lists go to the shared folder in chunks."""
+    held: dict[str, list[tuple]] = {kind: [] for kind in schemas}
+    written: dict[str, str] = {}
+
+    def write(kind: str) -> None:
+        path = written.setdefault(kind, run_dir(spark, f"draw-{kind}"))
+        spark.createDataFrame(held[kind], schemas[kind]).write.mode("append").parquet(path)
+        held[kind] = []
+
+    for kind, row in rows:
+        if kind not in held:
+            continue
+        held[kind].append(row)
+        if len(held[kind]) == CHUNK_ROWS:
+            write(kind)
+    for kind in written:
+        if held[kind]:
+            write(kind)
+    return {k: spark.read.parquet(written[k]) if k in written else spark.createDataFrame(held[k], schemas[k]) for k in schemas}
+
+
+def plan_requests(facts: Iterable, pool: int) -> Iterator[tuple[str, tuple]]:
     """Fold the ordered requests over stock and pool.
 
     ``facts`` rows carry request_id, prize_name, draw_count, matches, prize_id,
     total and awarded (holders before the first request).  A rejected request
     uses no stock; an accepted one gets the next ``min(draw_count, pool left)``
-    places of the one ranking.  Returns (slices, messages): slices are
+    places of the one ranking.  Yields ``(kind, row)``: slices are
     ``(request_id, prize_id, first, last)`` places (1-based, inclusive), and
     messages are report rows for rejected requests and for accepted ones that
-    found nobody left.
+    found nobody left.  Each accepted request also gives an ``accepted`` row
+    ``(request_id, prize_id, pool before it, winners, stock left after it)``.
     """
     awarded: dict[int, int] = {}
     left = pool
     placed = 0
-    slices: list[tuple] = []
-    messages: list[tuple] = []
     for f in facts:
         count = f["draw_count"]
         if count is None or count <= 0:
-            messages.append((f["request_id"], None, None, f"Invalid Argument. draw_count is invalid: {'NULL' if count is None else count}"))
+            yield "messages", (f["request_id"], None, None, f"Invalid Argument. draw_count is invalid: {'NULL' if count is None else count}")
             continue
         if f["matches"] != 1:
             name = "NULL" if f["prize_name"] is None else f["prize_name"]
-            messages.append((f["request_id"], None, None, f"No such prize or more than 1: {name}. Prize number is {f['matches']}"))
+            yield "messages", (f["request_id"], None, None, f"No such prize or more than 1: {name}. Prize number is {f['matches']}")
             continue
         pid = f["prize_id"]
         held = awarded.setdefault(pid, f["awarded"])
         if count > f["total"] - held:
-            messages.append((f["request_id"], None, None, f"Prize is not enough. There are {f['total'] - held} left, but you want {count}"))
+            yield "messages", (f["request_id"], None, None, f"Prize is not enough. There are {f['total'] - held} left, but you want {count}")
             continue
         grant = min(count, left)
+        yield "accepted", (f["request_id"], pid, left, grant, f["total"] - held - grant)
         if grant == 0:
-            messages.append((f["request_id"], None, None, None))
+            yield "messages", (f["request_id"], None, None, None)
             continue
-        slices.append((f["request_id"], pid, placed + 1, placed + grant))
+        yield "slices", (f["request_id"], pid, placed + 1, placed + grant)
         placed += grant
         left -= grant
         awarded[pid] = held + grant
-    return slices, messages
 
 
 def draw_many(
@@ -352,25 +371,25 @@ def draw_many(
     request takes the next slice of the single ranking of eligible people.
     """
     spark = candidates.sparkSession
-    facts = _bounded_facts(requests, prizes, candidates, collation)
     eligible = eligible_candidates(candidates)
-    slices, messages = plan_requests(facts, eligible.count())
-    total = slices[-1][3] if slices else 0
-    message_rows = spark.createDataFrame(messages, REPORT_SCHEMA)
+    planned = plan_requests(_ordered_facts(requests, prizes, candidates, collation), eligible.count())
+    tables = _collected(spark, planned, {"slices": SLICE_SCHEMA, "messages": REPORT_SCHEMA})
+    slices, message_rows = tables["slices"], tables["messages"]
+    total = slices.agg(F.max("last")).first()[0] or 0
     if total == 0:
         empty_awards = spark.createDataFrame([], "id string, prize_id bigint")
-        return DrawOutcome(candidates, message_rows, empty_awards, bool(slices))
+        return DrawOutcome(candidates, message_rows, empty_awards, False)
     ranked = ranked_prefix(eligible, draw_order(seed), total)
     # Places are matched to slices by an equi-join on a coarse bucket of the
     # place, so the lookup stays a hash join however many winners there are.
     width = max(1, -(-total // 4096))
-    parts = spark.createDataFrame(slices, "request_id bigint, prize_id bigint, first bigint, last bigint").withColumn(
+    parts = slices.withColumn(
         "_bucket",
         F.explode(F.sequence(F.floor((F.col("first") - 1) / width), F.floor((F.col("last") - 1) / width))),
     )
     winners = (
         ranked.withColumn("_bucket", F.floor((F.col("rank") - 1) / width))
-        .join(F.broadcast(parts), "_bucket")
+        .join(bounded_broadcast(parts, PRIZE_BROADCAST_ROWS), "_bucket")
         .where(F.col("rank").between(F.col("first"), F.col("last")))
         .select("request_id", "id", "name", "prize_id")
     )
@@ -464,24 +483,11 @@ def draw_odds(candidates: DataFrame, prizes: DataFrame, requests: DataFrame) ->
     winners / pool (null for an empty pool) and ``left_after`` the prize's
     stock left afterwards.
     """
-    spark = candidates.sparkSession
-    facts = _bounded_facts(requests, prizes, candidates)
-    pool = eligible_candidates(candidates).count()
-    slices, messages = plan_requests(facts, pool)
-    granted = {s[0]: s for s in slices}
-    totals = {f["request_id"]: f for f in facts}
-    held: dict[int, int] = {}
-    placed = 0
-    rows = []
-    accepted = [f for f in facts if f["request_id"] in granted or (f["request_id"], None, None, None) in messages]
-    for f in accepted:
-        rid = f["request_id"]
-        pid = f["prize_id"]
-        won = granted[rid][3] - granted[rid][2] + 1 if rid in granted else 0
-        before = pool - placed
-        held[pid] = held.get(pid, f["awarded"]) + won
-        rows.append((rid, pid, before, won, won / before if before else None, totals[rid]["total"] - held[pid]))
-        placed += won
-    return spark.createDataFrame(
-        rows, "request_id bigint, prize_id bigint, pool bigint, winners bigint, odds double, left_after bigint"
-    )
+    planned = plan_requests(_ordered_facts(requests, prizes, candidates), eligible_candidates(candidates).count())
+    accepted = _collected(
+        candidates.sparkSession,
+        planned,
+        {"accepted": "request_id bigint, prize_id bigint, pool bigint, winners bigint, left_after bigint"},
+    )["accepted"]
+    odds = F.when(F.col("pool") > 0, F.col("winners") / F.col("pool"))
+    return accepted.select("request_id", "prize_id", "pool", "winners", odds.alias("odds"), "left_after")

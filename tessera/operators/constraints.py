@@ -99,12 +99,15 @@ def domain_rule(rule: ColumnRule, raw: Column) -> Column:
     if rule.kind in _INT_BOUNDS or rule.kind == "unsigned":
         number = F.trim(raw).try_cast("decimal(38,0)")
         integral = raw.rlike(r"^\s*[+-]?\d+\s*$")
+        # more digits than any integer column holds, and perhaps than the decimal above
+        long = F.length(F.regexp_extract(raw, r"^\s*[+-]?0*(\d*)\s*$", 1)) > 19
         if rule.kind == "unsigned":
-            return F.when(integral & (number < 0), F.lit("unsigned")).when(
-                integral & (number > F.lit(2**63 - 1).cast("decimal(38,0)")), F.lit("range")
+            below = (number < 0) | (long & raw.rlike(r"^\s*-"))
+            return F.when(integral & below, F.lit("unsigned")).when(
+                integral & (long | (number > F.lit(2**63 - 1).cast("decimal(38,0)"))), F.lit("range")
             )
         low, high = _INT_BOUNDS[rule.kind]
-        return F.when(integral & ((number < F.lit(low)) | (number > F.lit(high))), F.lit("range"))
+        return F.when(integral & (long | (number < F.lit(low)) | (number > F.lit(high))), F.lit("range"))
     if rule.kind == "decimal":
         parts = F.regexp_extract(raw, r"^\s*[+-]?0*(\d*)(?:\.(\d*))?\s*$", 1)
         frac = F.regexp_extract(raw, r"^\s*[+-]?\d*(?:\.(\d*))?\s*$", 1)

@@ -14,31 +14,27 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbering import bounded_broadcast, spread
 
-# Banks are small dimensions: their ids are inlined, their rows broadcast.
+# Banks of at most this many rows are broadcast; larger ones are joined by a shuffle.
 MAX_BANK = 100_000
 
 
-def bank_ids(bank: DataFrame) -> list[str]:
-    """The bank's question ids, after checking the bank is within ``MAX_BANK``."""
-    ids = bank.select("question_id").where(F.col("question_id").isNotNull()).distinct()
-    rows = ids.limit(MAX_BANK + 1).collect()
-    if len(rows) > MAX_BANK:
-        raise ValueError(f"question bank has more than {MAX_BANK} questions")
-    return sorted(r[0] for r in rows)
+def bank_ids(bank: DataFrame) -> DataFrame:
+    """One row with the sorted distinct question ids of the bank."""
+    return bank.agg(F.sort_array(F.collect_set("question_id")).alias("_bank"))
 
 
 def _paper_key(seed: int, attempt_id: Column, question_id: Column) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:paper:"), attempt_id.cast("string"), F.lit(":"), question_id))
 
 
-def sample_papers(attempts: DataFrame, ids: list[str], seed: int, n: int = 20) -> DataFrame:
+def sample_papers(attempts: DataFrame, bank: DataFrame, seed: int, n: int = 20) -> DataFrame:
     """``attempt_id, position, question_id``: min(n, bank) distinct questions per attempt."""
-    bank = F.array(*[F.lit(q) for q in ids]) if ids else F.array().cast("array<string>")
     ranked = F.sort_array(
-        F.transform(bank, lambda q: F.struct(_paper_key(seed, F.col("attempt_id"), q).alias("h"), q.alias("q")))
+        F.transform("_bank", lambda q: F.struct(_paper_key(seed, F.col("attempt_id"), q).alias("h"), q.alias("q")))
     )
     chosen = F.slice(ranked, 1, n)
-    return spread(attempts).select("attempt_id", F.posexplode(chosen).alias("_pos", "_pick")).select(
+    served = spread(attempts).join(F.broadcast(bank_ids(bank)))  # a single row holds the whole bank
+    return served.select("attempt_id", F.posexplode(chosen).alias("_pos", "_pick")).select(
         "attempt_id", (F.col("_pos") + 1).cast("int").alias("position"), F.col("_pick.q").alias("question_id")
     )
 

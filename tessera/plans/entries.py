@@ -9,14 +9,12 @@ from tessera.functions.numbering import spread
 from tessera.operators.appends import first_per_key
 from tessera.session import run_dir
 from tessera.sources.delimited import parse_tab_lines
-from tessera.tables import TableStore, read_table
+from tessera.tables import TableStore, read_table, staged
 
 # Candidate ids and names are varchar(60).
 MAX_TEXT = 60
 # Per-line rules in the order they are reported.
 LINE_RULES = ("field_count", "id_null", "name_null", "id_length", "name_length")
-# Load files are a control list: the strict loader folds over them on the driver.
-MAX_FILES = 100_000
 DISTINCT_RSD = 0.005
 
 
@@ -143,14 +141,14 @@ UNION ALL SELECT id, name, CAST(NULL AS BIGINT) FROM f
 """
 
 
-def file_verdicts(candidates: DataFrame, parsed: DataFrame) -> tuple[list[str], dict[str, str]]:
+def file_verdicts(candidates: DataFrame, parsed: DataFrame) -> DataFrame:
     """Decide, file by file in byte order, which load files are accepted whole.
 
     A file is refused at its first failing rule: a line rule, an id repeated
     within the file, or an id already in the table or in an earlier accepted
-    file.  The per-file facts and the groups of files that share an id are
-    computed on the cluster; only those small summaries reach the driver.
-    Returns (accepted files, {refused file: rule}).
+    file.  Files that share ids are settled in rounds: a file that comes first
+    for all its ids is accepted, and the others that want those ids are refused.
+    Returns ``file`` and ``rule``, which is null for an accepted file.
     """
     rank = F.array_position(F.array(*[F.lit(r) for r in LINE_RULES]), F.get(line_rules(parsed), 0))
     line_fail = parsed.groupBy("file").agg(F.min(rank).alias("_r"))
@@ -170,41 +168,22 @@ def file_verdicts(candidates: DataFrame, parsed: DataFrame) -> tuple[list[str],
             .alias("rule"),
         )
     )
-    if summary.limit(MAX_FILES + 1).count() > MAX_FILES:
-        raise ValueError(f"more than {MAX_FILES} load files in one batch")
-    facts = {r["file"]: r["rule"] for r in summary.collect()}
-    clean = [f for f, rule in facts.items() if rule is None]
-    clean_files = keyed.sparkSession.createDataFrame([(f,) for f in clean], "file string")
-    shared = (
-        keyed.join(F.broadcast(clean_files), "file", "left_semi")
-        .groupBy("id")
-        .agg(F.array_sort(F.collect_set("file")).alias("files"))
-        .where(F.size("files") > 1)
-        .select("files")
-        .distinct()
-        .limit(MAX_FILES + 1)
-        .collect()
-    )
-    if len(shared) > MAX_FILES:
-        raise ValueError(f"more than {MAX_FILES} distinct groups of load files share ids")
-    overlaps: dict[str, set[str]] = {}
-    for row in shared:
-        group = [f for f in row["files"] if facts.get(f) is None]
-        for f in group:
-            overlaps.setdefault(f, set()).update(g for g in group if g < f)
-    accepted: list[str] = []
-    refused: dict[str, str] = {}
-    taken: set[str] = set()
-    for f in sorted(facts):
-        rule = facts[f]
-        if rule is None and overlaps.get(f, set()) & taken:
-            rule = "id_exists"
-        if rule is None:
-            accepted.append(f)
-            taken.add(f)
-        else:
-            refused[f] = rule
-    return accepted, refused
+    summary = staged(summary, "load-files")
+    wanted = keyed.join(summary.where("rule IS NULL").select("file"), "file", "left_semi").select("id", "file")
+    shared = wanted.groupBy("id").agg((F.min("file") != F.max("file")).alias("_shared")).where("_shared").select("id")
+    claims = staged(wanted.join(shared, "id", "left_semi"), "load-claims")
+    refused = claims.select("file").limit(0)
+    while not claims.isEmpty():
+        firsts = claims.groupBy("id").agg(F.min("file").alias("_first"))
+        accepted = claims.join(firsts, "id").groupBy("file").agg(F.min(F.col("file") == F.col("_first")).alias("_all")).where("_all")
+        accepted = staged(accepted.select("file"), "load-accepted")
+        taken = claims.join(accepted, "file", "left_semi").select("id")
+        losers = claims.join(taken, "id", "left_semi").select("file").distinct().join(accepted, "file", "left_anti")
+        losers = staged(losers, "load-refused")
+        refused = refused.union(losers)
+        claims = staged(claims.join(accepted.union(losers), "file", "left_anti"), "load-claims")
+    late = refused.select("file", F.lit("id_exists").alias("_late"))
+    return summary.join(late, "file", "left").select("file", F.coalesce("rule", "_late").alias("rule"))
 
 
 def load_entries_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,10 +195,9 @@ def load_entries_strict(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, run_dir(spark, "load_entries_strict"))
     candidates = _candidates(spark, folder)
     parsed = _parsed(spark, folder)
-    accepted, refused = file_verdicts(candidates, parsed)
-    refusals = spark.createDataFrame(sorted(refused.items()), "file string, rule string")
-    chosen = spark.createDataFrame([(f,) for f in accepted], "file string")
-    added = parsed.join(F.broadcast(chosen), "file", "left_semi").select(
+    verdicts = staged(file_verdicts(candidates, parsed), "load-verdicts")
+    refusals = verdicts.where("rule IS NOT NULL")
+    added = parsed.join(verdicts.where("rule IS NULL"), "file", "left_semi").select(
         "id", "name", F.lit(None).cast("bigint").alias("prize_id")
     )
     return store.write_all({"refused_files": refusals, "candidate": candidates.unionByName(added)})["candidate"]

@@ -114,7 +114,7 @@ SELECT question_id, title, description, level, type, answers FROM latest
 def _sampled(spark: SparkSession, folder: str, seed: int = SEED, n: int = PAPER_SIZE) -> DataFrame:
     bank = _bank(spark, folder)
     return sampling.sample_papers(
-        read_table(spark, folder, "attempt", ["attempt_id"]), sampling.bank_ids(bank), seed, n
+        read_table(spark, folder, "attempt", ["attempt_id"]), bank, seed, n
     )
 
 
@@ -313,8 +313,8 @@ GRADE_MULTI_SQL = f"SELECT attempt_id, position, question_id, is_correct FROM ({
 
 
 def _grade(spark: SparkSession, folder: str):
-    """Scores, checks and graded questions, sharing one persisted paper/response join."""
-    answers = assessment.paper_answers(_papers(spark, folder), _responses(spark, folder)).persist()
+    """Scores, checks and graded questions over one paper/response join."""
+    answers = assessment.paper_answers(_papers(spark, folder), _responses(spark, folder))
     attempts = _attempts(spark, folder)
     checks = assessment.attempt_checks(attempts, answers)
     graded = assessment.grade_answers(answers, _bank(spark, folder))

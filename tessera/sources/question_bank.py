@@ -23,6 +23,8 @@ QUESTION = T.StructType(
     ]
 )
 DOCUMENT = T.StructType([T.StructField("questionsData", T.ArrayType(QUESTION))])
+_MARK = "end of bank document"
+_FRAME = T.StructType([T.StructField("document", DOCUMENT), T.StructField(_MARK, T.BooleanType())])
 BANK_COLUMNS = ["question_id", "title", "description", "level", "type", "answers"]
 
 
@@ -33,9 +35,14 @@ def parse_bank_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     place in the list) and the question fields; unreadable lists the paths whose
     body is not valid JSON, which give no questions.
     """
-    checked = docs.select("path", "body", F.expr("try_parse_json(body)").isNotNull().alias("_valid"))
+    # The parser stops after one value.  The mark behind the body is only read
+    # when the body is exactly one value, so a cut-off body or text after it shows.
+    framed = F.concat(F.lit('{"document":'), "body", F.lit(f',"{_MARK}":true}}'))
+    checked = docs.select("path", F.from_json(framed, _FRAME).alias("_frame")).withColumn(
+        "_valid", F.coalesce(F.col(f"_frame.`{_MARK}`"), F.lit(False))
+    )
     unreadable = checked.where(~F.col("_valid")).select("path")
-    parsed = checked.where("_valid").select("path", F.from_json("body", DOCUMENT).alias("_doc"))
+    parsed = checked.where("_valid").select("path", F.col("_frame.document").alias("_doc"))
     questions = parsed.select("path", F.posexplode("_doc.questionsData").alias("_pos", "_q")).select(
         "path",
         (F.col("_pos") + 1).cast("int").alias("ordinal"),

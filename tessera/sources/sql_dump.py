@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import SQL_TOKEN, sql_value, sql_values_pattern
 from tessera.sources.delimited import read_lines
-from tessera.operators.constraints import ColumnRule, TableSpec
+from tessera.operators.constraints import ColumnRule, TableSpec, domain_rule
 
 _TABLE = r"(?is)^\s*INSERT\s+INTO\s+`?(\w+)`?"
 _STATEMENT = r"(?is)^\s*INSERT\s+INTO\s+`?\w+`?\s*(?:\(([^)]*)\))?\s*VALUES\s*\((.*)\)\s*;?\s*$"
-_HAS_LIST = r"(?is)^\s*INSERT\s+INTO\s+`?\w+`?\s*\("
+_LIST = r"(?is)^\s*INSERT\s+INTO\s+`?\w+`?\s*\(([^)]*)\)"
 
 _SPARK_TYPES = {"int": "int", "smallint": "smallint", "bigint": "bigint", "unsigned": "bigint"}
 
@@ -49,11 +49,10 @@ def parse_statements(lines: DataFrame, text_col: str, specs: dict[str, TableSpec
     known = inserts.where(F.col("table_name").isin(*specs))
     t = F.col("_text")
     shaped = t.rlike(_STATEMENT)
-    has_list = t.rlike(_HAS_LIST)
     values = F.regexp_extract(t, _STATEMENT, 2)
     given = F.when(
-        shaped & has_list,
-        F.transform(F.split(F.regexp_extract(t, _STATEMENT, 1), ","), lambda c: F.lower(F.regexp_replace(F.trim(c), "`", ""))),
+        t.rlike(_LIST),  # readable even where the statement is cut off
+        F.transform(F.split(F.regexp_extract(t, _LIST, 1), ","), lambda c: F.lower(F.regexp_replace(F.trim(c), "`", ""))),
     )
     tokens = F.when(shaped & values.rlike(sql_values_pattern()), F.regexp_extract_all(values, F.lit(SQL_TOKEN), 0))
     declared = None
@@ -96,6 +95,14 @@ def raw_values(statements: DataFrame, spec: TableSpec, ident: list[str]) -> Data
     return rows.select(*ident, *cols, names.alias("_given"))
 
 
+def typed_value(rule: ColumnRule, raw: Column) -> Column:
+    """Raw text as the column's type; null when it does not fit, also by its fraction digits."""
+    if rule.kind == "text":
+        return raw
+    value = raw.try_cast(spark_type(rule))
+    return F.when(domain_rule(rule, raw).isNull(), value) if rule.kind == "decimal" else value
+
+
 def typed_values(raw: DataFrame, spec: TableSpec, ident: list[str]) -> DataFrame:
     """Cast raw text to the declared types; a value that does not fit becomes null.
 
@@ -105,7 +112,7 @@ def typed_values(raw: DataFrame, spec: TableSpec, ident: list[str]) -> DataFrame
     return raw.select(
         *ident,
         *[
-            (F.col(c.name) if c.kind == "text" else F.col(c.name).try_cast(spark_type(c))).alias(c.name)
+            typed_value(c, F.col(c.name)).alias(c.name)
             for c in spec.columns
         ],
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import allocation
 from tessera.plans.draws import PRIZE_FACTS, SEED
 from tessera.streaming.common import read_batches, run_until_caught_up, stream_root, stream_table, write_batch
-from tessera.tables import TableStore, read_table
+from tessera.tables import TableStore, read_table, staged
 
 REPORT_SCHEMA = allocation.REPORT_SCHEMA
 
@@ -22,7 +22,7 @@ def stream_draw_requests(
     earlier awards (as in the batch job).  A request whose id is below one
     already applied is rejected as out of order; a request id seen before is
     skipped.  A batch that awards anything stages a new candidate version named
-    after the batch; every batch writes its report partition and only then
+    after the batch, others keep the files of the version before; every batch writes its report partition and only then
     moves the progress pointer (with the candidate pointer, in one write), so a
     replayed batch recomputes from the last published version.
     """
@@ -42,27 +42,18 @@ def stream_draw_requests(
             else read_table(spark, folder, "candidate", ["id", "name", "prize_id"])
         )
         earlier = read_batches(spark, report_path, REPORT_SCHEMA).where(F.col("batch") < batch_id)
-        applied = earlier.select("request_id").distinct().limit(allocation.MAX_REQUESTS + 1).collect()
-        if len(applied) > allocation.MAX_REQUESTS:
-            raise ValueError(f"more than {allocation.MAX_REQUESTS} draw requests applied by this stream")
-        seen = {r[0] for r in applied}
-        highest = max(seen) if seen else None
+        highest = earlier.agg(F.max("request_id")).first()[0]
         requests = batch.select("request_id", "prize_name", "draw_count").dropDuplicates(["request_id"])
-        arrived = requests.limit(allocation.MAX_REQUESTS + 1).collect()
-        if len(arrived) > allocation.MAX_REQUESTS:
-            raise ValueError(f"more than {allocation.MAX_REQUESTS} draw requests in one micro-batch")
-        rows = [r for r in arrived if r["request_id"] not in seen]
-        late = [r for r in rows if highest is not None and r["request_id"] < highest]
-        fresh = [r for r in rows if r not in late]
-        fresh_df = spark.createDataFrame(fresh, "request_id bigint, prize_name string, draw_count bigint")
-        outcome = allocation.draw_many(candidates, prizes, fresh_df, seed)
-        late_rows = spark.createDataFrame(
-            [(r["request_id"], None, None, f"Out of order request: {r['request_id']}") for r in late], REPORT_SCHEMA
-        )
+        arrived = staged(requests.join(earlier.select("request_id"), "request_id", "left_anti"), "draw-requests")
+        is_late = F.lit(False) if highest is None else F.col("request_id") < highest
+        outcome = allocation.draw_many(candidates, prizes, arrived.where(~is_late), seed)
+        nothing = F.lit(None).cast("string")
+        message = F.concat(F.lit("Out of order request: "), F.col("request_id").cast("string"))
+        late_rows = arrived.where(is_late).select("request_id", nothing.alias("id"), nothing.alias("name"), message.alias("ERROR"))
         pointers = {"progress": f"{root}/progress/v{batch_id}"}
-        if outcome.candidates is not candidates:
-            # Only a batch that awards something writes a new candidate version.
-            pointers["candidate"] = store.stage(outcome.candidates, "candidate", batch_id + 1)
+        # Every batch has its candidate version; without awards it is the files of the one before.
+        unchanged = outcome.candidates is candidates and store.current_path("candidate")
+        pointers["candidate"] = unchanged or store.stage(outcome.candidates, "candidate", batch_id + 1)
         write_batch(outcome.report.unionByName(late_rows), report_path, batch_id)
         store.point(pointers)
 

@@ -3,7 +3,7 @@
 Input tables are Parquet folders or files named ``<folder>/<name>.parquet``.
 
 Result tables are immutable Parquet versions.  A change writes a new version
-folder and only then moves a small pointer, so a failed job leaves the last
+folder and only then adds a small manifest naming it, so a failed job leaves the last
 good version in place and readers never see a half-written table.
 """
 
@@ -11,6 +11,11 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.session import run_dir
+
+_MANIFEST = "number bigint, paths map<string, string>"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -19,6 +24,17 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Cuts the lineage with files every executor can see, so a lost executor
+    costs a reread and never a second run of what came before.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder.
 
@@ -31,15 +47,20 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointers(self) -> str:
-        return f"{self.root}/_current"
+    def _manifests(self) -> str:
+        return f"{self.root}/_manifests"
 
-    def current_path(self, table: str) -> str | None:
+    def _newest(self) -> tuple[int, dict[str, str]]:
+        """Number and table paths of the newest manifest."""
         try:
-            rows = self.spark.read.text(f"{self._pointers()}/table={table}").collect()
+            rows = self.spark.read.schema(_MANIFEST).json(self._manifests())
         except AnalysisException:
-            return None
-        return rows[0][0] if rows else None
+            return 0, {}
+        newest = rows.orderBy(F.desc("number")).first()
+        return (newest["number"], newest["paths"]) if newest else (0, {})
+
+    def current_path(self, table: str) -> str | None:
+        return self._newest()[1].get(table)
 
     def exists(self, table: str) -> bool:
         return self.current_path(table) is not None
@@ -62,15 +83,14 @@ class TableStore:
         return path
 
     def point(self, paths: dict[str, str]) -> None:
-        """Record each ``{table: path}`` as current, all in one write."""
-        (
-            self.spark.createDataFrame(sorted(paths.items()), "table string, path string")
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table")
-            .text(self._pointers())
-        )
+        """Make each ``{table: path}`` current, all at once.
+
+        A manifest lists every table and is one new file, so readers see either
+        all changes or none; older manifests are never touched.
+        """
+        number, current = self._newest()
+        manifest = self.spark.createDataFrame([(number + 1, current | paths)], _MANIFEST)
+        manifest.coalesce(1).write.mode("append").json(self._manifests())
 
     def publish(self, table: str, path: str) -> DataFrame:
         """Make a staged version current and return it."""

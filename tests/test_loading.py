@@ -44,7 +44,9 @@ def test_strict_load_matches_sequential_rules(spark):
         "file string, line_no long, line string",
     )
     candidates = spark.createDataFrame([("old", "Old", None)], "id string, name string, prize_id long")
-    accepted, refused = file_verdicts(candidates, parse_tab_lines(lines))
+    verdicts = dict(map(tuple, file_verdicts(candidates, parse_tab_lines(lines)).collect()))
+    accepted = sorted(f for f, rule in verdicts.items() if rule is None)
+    refused = {f: rule for f, rule in verdicts.items() if rule is not None}
     want_acc, want_ref = _brute_force_strict({"old"}, {f: [(n, i, nm) for n, i, nm in r] for f, r in files.items()})
     assert accepted == want_acc == ["a.tsv", "e.tsv"]
     assert {f: ("bad" if r in LINE_RULES else r) for f, r in refused.items()} == want_ref

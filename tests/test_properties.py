@@ -49,7 +49,8 @@ def _facts(totals, held, requests):
 @given(draw_cases())
 def test_fold_matches_one_request_at_a_time(case):
     totals, held, pool, requests = case
-    slices, messages = allocation.plan_requests(_facts(totals, held, requests), pool)
+    planned = list(allocation.plan_requests(_facts(totals, held, requests), pool))
+    slices, messages = ([row for kind, row in planned if kind == wanted] for wanted in ("slices", "messages"))
     awarded = dict(held)
     left = pool
     expected_slices = []
@@ -107,7 +108,7 @@ def test_picks_papers_and_shuffles_are_uniform(spark):
         wins.update(r["id"][-1] for r in allocation.random_pick(people, 50, seed).collect())
     assert _chi_square_p([wins[str(d)] for d in range(10)]) > 0.001
     attempts = spark.range(0, 3000).withColumnRenamed("id", "attempt_id")
-    firsts = Counter(r["question_id"] for r in sampling.sample_papers(attempts, [str(i) for i in range(12)], 42, 5).where("position = 1").collect())
+    firsts = Counter(r["question_id"] for r in sampling.sample_papers(attempts, spark.range(12).selectExpr("cast(id AS string) AS question_id"), 42, 5).where("position = 1").collect())
     assert _chi_square_p([firsts[str(i)] for i in range(12)]) > 0.001
     bank = spark.createDataFrame(
         [("q", "t", None, None, "SingleChoice", [("a", True), ("b", False), ("c", False), ("d", False)])],

@@ -59,11 +59,11 @@ def test_attempt_validity_reasons(spark):
 
 def test_papers_are_distinct_reproducible_and_capped_by_bank(spark):
     attempts = spark.range(1, 201).withColumnRenamed("id", "attempt_id")
-    ids = [str(i) for i in range(1, 8)]
-    papers = sampling.sample_papers(attempts, ids, seed=42, n=20).collect()
+    bank = spark.range(1, 8).selectExpr("cast(id AS string) AS question_id")
+    papers = sampling.sample_papers(attempts, bank, seed=42, n=20).collect()
     per = Counter(r["attempt_id"] for r in papers)
     assert set(per.values()) == {7}
-    again = sampling.sample_papers(attempts.repartition(5), ids, seed=42, n=20).collect()
+    again = sampling.sample_papers(attempts.repartition(5), bank, seed=42, n=20).collect()
     assert sorted(map(tuple, papers)) == sorted(map(tuple, again))
     firsts = Counter(r["question_id"] for r in papers if r["position"] == 1)
     assert len(firsts) == 7 and max(firsts.values()) < 60
