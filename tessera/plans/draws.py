@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import allocation
+from tessera.plans.entries import entry_lines, first_new_entries
 from tessera.session import run_dir
-from tessera.tables import TableStore, read_table
+from tessera.tables import TableStore, job_store, latest_table, read_table, staged
 
 # The prize catalogue without its ASCII art, which reports never need.
 PRIZE_FACTS = ["id", "level", "type", "name", "count"]
@@ -194,24 +195,27 @@ def run_draw(spark: SparkSession, folder: str, prize_name: str, draw_count: int,
 
 
 def draw_round(spark: SparkSession, folder: str, prize_name: str = "Noise-Cancelling Earbuds",
-               draw_count: int = 2, seed: int = SEED) -> DataFrame:
-    """Run one draw and return this round's winners (or the error row)."""
-    report, _ = run_draw(spark, folder, prize_name, draw_count, seed)
+               draw_count: int = 2, seed: int = SEED, root: str | None = None) -> DataFrame:
+    """Run one draw and return this round's winners (or the error row).
+
+    Draws with the same ``root`` follow each other: each sees the awards before it.
+    """
+    report, _ = run_draw(spark, folder, prize_name, draw_count, seed, job_store(spark, "draw", root))
     return report
 
 
 DRAW_ROUND_SQL = _draw_sql("Noise-Cancelling Earbuds", 2)
 
 
-def draw_requests_batch(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+def draw_requests_batch(spark: SparkSession, folder: str, seed: int = SEED, root: str | None = None) -> DataFrame:
     """Apply all draw requests in request order; report winners and errors per request.
 
     Stages the report and the final candidate version, checks that no prize
     touched by an accepted request ends above its stock, and only then
     publishes both.
     """
-    store = TableStore(spark, run_dir(spark, "draw_requests"))
-    candidates = _candidates(spark, folder)
+    store = job_store(spark, "draw_requests", root)
+    candidates = latest_table(spark, folder, "candidate", ["id", "name", "prize_id"], root)
     prizes = _prizes(spark, folder)
     requests = read_table(spark, folder, "draw_request", ["request_id", "prize_name", "draw_count"])
     outcome = allocation.draw_many(candidates, prizes, requests, seed)
@@ -261,9 +265,37 @@ SELECT name, id FROM ({_draw_sql("Insulated Travel Mug", 1)}) WHERE "ERROR" IS N
 """
 
 
-def winner_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All winners sorted by prize level, prize name, person name."""
-    return allocation.list_winners(_candidates(spark, folder), _prizes(spark, folder))
+def winner_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """All winners sorted by prize level, prize name, person name.
+
+    With ``root``, those of the draws published there.
+    """
+    candidates = latest_table(spark, folder, "candidate", ["id", "name", "prize_id"], root)
+    return allocation.list_winners(candidates, _prizes(spark, folder))
+
+
+def winners_by_entry_file(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """Winners whom the load files added, with the file and line that supplied them.
+
+    Loads all entries, applies the draw requests to the loaded table, and also
+    publishes ``entry_file_summary``: people added and winners per load file.
+    """
+    store = job_store(spark, "winners_by_entry_file")
+    candidates = _candidates(spark, folder)
+    firsts, files = first_new_entries(candidates, entry_lines(spark, folder))
+    firsts = staged(firsts, "entries")
+    loaded = staged(candidates.unionByName(firsts.select("id", "name", F.lit(None).cast("bigint").alias("prize_id"))), "candidates")
+    requests = read_table(spark, folder, "draw_request", ["request_id", "prize_name", "draw_count"])
+    outcome = allocation.draw_many(loaded, _prizes(spark, folder), requests, seed)
+    report = outcome.report.where("id IS NOT NULL").select("request_id", "id")
+    winners = firsts.join(report, "id").join(outcome.awards, "id").select("id", "name", "prize_id", "request_id", "file", "line_no")
+    path = store.stage(winners, "winners_by_entry_file")
+    winners = spark.read.parquet(path)
+    added = firsts.groupBy("file").agg(F.count(F.lit(1)).alias("added"))
+    won = winners.groupBy("file").agg(F.count(F.lit(1)).alias("winners"))
+    summary = files.join(added, "file", "left").join(won, "file", "left").fillna(0)
+    summary_path = store.stage(summary, "entry_file_summary")
+    return store.publish_all({"winners_by_entry_file": path, "entry_file_summary": summary_path})["winners_by_entry_file"]
 
 
 WINNER_REPORT_SQL = """

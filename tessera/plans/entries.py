@@ -123,6 +123,18 @@ def ignore_new_entries(candidates: DataFrame, parsed: DataFrame) -> tuple[DataFr
     return candidates.unionByName(added), quarantine
 
 
+def entry_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All parsed load lines."""
+    return _parsed(spark, folder)
+
+
+def first_new_entries(candidates: DataFrame, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The line kept for each new id (``id, name, file, line_no``), and all file names."""
+    lines = loadable(parsed).select("id", "name", "file", "line_no", F.col("file").alias("_f"), F.col("line_no").alias("_n"))
+    firsts = first_per_key(lines, ["id"], ["_f", "_n"], ["name", "file", "line_no"])
+    return firsts.join(candidates.select("id"), "id", "left_anti"), parsed.select("file").distinct()
+
+
 def load_entries_ignore(spark: SparkSession, folder: str) -> DataFrame:
     """Add every new id from the load lines; existing rows and the earliest line win."""
     store = TableStore(spark, run_dir(spark, "load_entries_ignore"))

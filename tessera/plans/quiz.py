@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.numbering import number_rows
 from tessera.operators import assessment, sampling
 from tessera.session import run_dir
 from tessera.sources.question_bank import BANK_COLUMNS, parse_bank_documents, upsert_questions
-from tessera.tables import TableStore, read_table
+from tessera.tables import TableStore, read_table, staged
 
 SEED = 42
 PAPER_SIZE = 20
@@ -385,6 +386,37 @@ GROUP BY participant
 """
 
 
+def participant_attempt_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each participant's attempts in start order, with the change in score.
+
+    The change compares with the participant's latest earlier attempt that has
+    a score.  Places are numbered across the cluster, so a shared kiosk name
+    with very many attempts is no single task's work.
+    """
+    scores, _, _ = _grade(spark, folder)
+    given = read_table(spark, folder, "attempt", ["attempt_id", "participant", "started_at"]).where("participant <> ''").distinct()
+    rows = given.join(scores.select("attempt_id", "score"), "attempt_id", "left")
+    placed = staged(number_rows(rows, ["participant", "started_at", "attempt_id"], "_place"), "timeline")
+    starts = placed.groupBy("participant").agg(F.min("_place").alias("_start"))
+    scored = number_rows(placed.where("score IS NOT NULL").select("participant", "attempt_id", "score", "_place"), ["_place"], "_turn")
+    scored = staged(scored, "timeline-scores")
+    before = scored.select("participant", (F.col("_turn") + 1).alias("_turn"), F.col("score").alias("_before"))
+    changes = scored.join(before, ["participant", "_turn"]).select("attempt_id", (F.col("score") - F.col("_before")).cast("bigint").alias("score_change"))
+    return placed.join(starts, "participant").join(changes, "attempt_id", "left").select(
+        "participant", (F.col("_place") - F.col("_start") + 1).alias("sitting"), "attempt_id", "started_at", F.col("score").cast("bigint").alias("score"), "score_change"
+    )
+
+
+PARTICIPANT_ATTEMPT_TIMELINE_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT t.participant, t.attempt_id, t.started_at, CAST(s.score AS BIGINT) AS score
+  FROM attempt t LEFT JOIN ({SCORES_SQL}) s USING (attempt_id) WHERE t.participant <> '')
+SELECT participant, row_number() OVER w AS sitting, attempt_id, started_at, score,
+       score - last_value(score IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS score_change
+FROM a WINDOW w AS (PARTITION BY participant ORDER BY started_at, attempt_id)
+"""
+
+
 def score_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles and 90th percentile of scores over gradable attempts."""
     scores, _, _ = _grade(spark, folder)

@@ -9,6 +9,8 @@ good version in place and readers never see a half-written table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +40,7 @@ def staged(df: DataFrame, label: str) -> DataFrame:
 class TableStore:
     """Versioned Parquet tables under one root folder.
 
-    ``write`` materialises a DataFrame as ``<root>/<table>/v<k>`` and then
+    ``write`` materialises a DataFrame as ``<root>/<table>/v<k>-...`` and then
     records it as current.  Because every version is a new folder, a job may
     read the current version while it writes the next one.
     """
@@ -73,13 +75,13 @@ class TableStore:
 
     def next_version(self, table: str) -> int:
         path = self.current_path(table)
-        return 0 if path is None else int(path.rsplit("/v", 1)[1]) + 1
+        return 0 if path is None else int(path.rsplit("/v", 1)[1].split("-")[0]) + 1
 
     def stage(self, df: DataFrame, table: str, version: int | None = None) -> str:
         """Write a version without publishing it; returns its folder."""
         version = self.next_version(table) if version is None else version
-        path = f"{self.root}/{table}/v{version}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/{table}/v{version}-{uuid.uuid4().hex[:8]}"  # never a folder of an earlier run
+        df.write.parquet(path)
         return path
 
     def point(self, paths: dict[str, str]) -> None:
@@ -110,6 +112,20 @@ class TableStore:
         return self.publish(table, self.stage(df, table))
 
 
+def job_store(spark: SparkSession, label: str, root: str | None = None) -> TableStore:
+    """Where a job publishes its tables: under ``root``, or a new folder of its own.
+
+    Jobs given the same root continue from each other's tables.
+    """
+    return TableStore(spark, root or run_dir(spark, label))
+
+
+def latest_table(spark: SparkSession, folder: str, name: str, columns: list[str], root: str | None = None) -> DataFrame:
+    """The newest version of a table under ``root``, or else the one in ``folder``."""
+    path = TableStore(spark, root).current_path(name) if root else None
+    return spark.read.parquet(path).select(*columns) if path else read_table(spark, folder, name, columns)
+
+
 def replace_table(store: TableStore, df: DataFrame, name: str) -> DataFrame:
     """Replace a table's contents: a new version becomes current, the old one stays readable.
 
