@@ -171,7 +171,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     order = [F.col("doc_id").desc_nulls_last(), F.col("text")]
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id().cast("bigint"))
+    ranged = rows.repartitionByRange(order[0]).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id().cast("bigint"))
     found = staged(ranged.mapInArrow(_neighbours, f"doc_id bigint, part bigint, {_FIELDS}, first_text string, last_text string"), "fingerprints")
     firsts = found.where("first_text IS NOT NULL").select("part", "first_text")
     lasts = found.where("last_text IS NOT NULL").select("part", "doc_id", "last_text")
