@@ -1,4 +1,4 @@
-"""Staging of intermediate tables and small Arrow helpers for the text operators."""
+"""Input tables and small Arrow helpers of the text operators."""
 
 from __future__ import annotations
 
@@ -7,24 +7,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.session import run_dir
-from tessera.tables import read_table
+from tessera.tables import read_table, staged
+
+__all__ = ["documents", "slices", "staged"]
 
 SLICE_ROWS = 512
 SLICE_BYTES = 16 << 20
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back.
-
-    Cuts the lineage with files every executor can see, so a lost executor
-    costs a reread and never a second run of what came before.
-    """
-    path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return read_table(spark, folder, "documents", list(columns) or None)
 
