@@ -251,6 +251,50 @@ def question_stats(graded: DataFrame, checks: DataFrame, bank: DataFrame) -> Dat
     ).withColumn("rate", F.when(F.col("answered") > 0, F.col("right") / F.col("answered")))
 
 
+def compare_banks(answers: DataFrame, attempts: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """``attempt_id, participant, old_score, new_score, old_missed, new_missed`` per gradable attempt.
+
+    ``answers`` (from :func:`paper_answers`) are graded by both banks in one
+    pass.  Whether an attempt is gradable does not depend on the bank.
+    """
+    before = grade_answers(answers, old).select("attempt_id", "position", "question_id", "selected", "answered", F.col("is_correct").alias("_old"))
+    both = gradable_questions(grade_answers(before, new), attempt_checks(attempts, answers))
+
+    def total(right: str) -> Column:
+        return F.sum(F.when(F.col(right), F.lit(POINTS)).otherwise(F.lit(0))).cast("bigint")
+
+    def missed(right: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(~F.col(right), F.col("position"))))
+
+    per_attempt = both.groupBy("attempt_id").agg(
+        total("_old").alias("old_score"), total("is_correct").alias("new_score"),
+        missed("_old").alias("old_missed"), missed("is_correct").alias("new_missed"),
+    )
+    return attempts.select("attempt_id", "participant").join(per_attempt, "attempt_id")
+
+
+def option_report(graded: DataFrame, bank: DataFrame) -> DataFrame:
+    """``question_id, content, is_correct, answered, picked, mean_score`` per bank option text.
+
+    ``graded`` holds the graded questions of gradable attempts.  A text picked
+    twice in one answer counts once; options without text have no row.
+    """
+    options = bank.select("question_id", F.explode("answers").alias("a")).where("a.content IS NOT NULL")
+    options = options.groupBy("question_id", F.col("a.content").alias("content")).agg(
+        F.max(F.coalesce("a.isCorrect", F.lit(False))).alias("is_correct")
+    )
+    answered = graded.groupBy("question_id").agg(F.count(F.lit(1)).alias("answered"))
+    scores = graded.groupBy("attempt_id").agg(F.sum("points").alias("_score"))
+    picks = graded.join(scores, "attempt_id").select("question_id", "_score", F.explode(F.array_distinct("selected")).alias("content"))
+    picked = picks.groupBy("question_id", "content").agg(F.count(F.lit(1)).alias("picked"), F.avg("_score").alias("mean_score"))
+    return (
+        options.join(answered, "question_id", "left")
+        .join(picked, ["question_id", "content"], "left")
+        .fillna(0, ["answered", "picked"])
+        .select("question_id", "content", "is_correct", "answered", "picked", "mean_score")
+    )
+
+
 def score_distribution(scores: DataFrame) -> DataFrame:
     """``score, attempts`` for each score that occurs."""
     return scores.groupBy("score").agg(F.count(F.lit(1)).alias("attempts"))

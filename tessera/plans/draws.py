@@ -15,8 +15,8 @@ PRIZE_FACTS = ["id", "level", "type", "name", "count"]
 SEED = 42
 
 
-def _prizes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "prize", PRIZE_FACTS)
+def _prizes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return latest_table(spark, folder, "prize", PRIZE_FACTS, root)
 
 
 def _candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +183,7 @@ def run_draw(spark: SparkSession, folder: str, prize_name: str, draw_count: int,
     """
     store = store or TableStore(spark, run_dir(spark, "draw"))
     candidates = store.read("candidate") if store.exists("candidate") else _candidates(spark, folder)
-    outcome = allocation.draw(candidates, _prizes(spark, folder), prize_name, draw_count, seed)
+    outcome = allocation.draw(candidates, _prizes(spark, folder, store.root), prize_name, draw_count, seed)
     staged = {"draw_report": store.stage(outcome.report, "draw_report")}
     if outcome.accepted:
         awards = spark.read.parquet(staged["draw_report"]).where(F.col("ERROR").isNull()).select(
@@ -216,7 +216,7 @@ def draw_requests_batch(spark: SparkSession, folder: str, seed: int = SEED, root
     """
     store = job_store(spark, "draw_requests", root)
     candidates = latest_table(spark, folder, "candidate", ["id", "name", "prize_id"], root)
-    prizes = _prizes(spark, folder)
+    prizes = _prizes(spark, folder, root)
     requests = read_table(spark, folder, "draw_request", ["request_id", "prize_name", "draw_count"])
     outcome = allocation.draw_many(candidates, prizes, requests, seed)
     report_path = store.stage(outcome.report, "draw_report")
@@ -271,7 +271,7 @@ def winner_report(spark: SparkSession, folder: str, root: str | None = None) ->
     With ``root``, those of the draws published there.
     """
     candidates = latest_table(spark, folder, "candidate", ["id", "name", "prize_id"], root)
-    return allocation.list_winners(candidates, _prizes(spark, folder))
+    return allocation.list_winners(candidates, _prizes(spark, folder, root))
 
 
 def winners_by_entry_file(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:

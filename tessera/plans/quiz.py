@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numbering import number_rows
-from tessera.operators import assessment, sampling
+from tessera.operators import assessment, item_response, sampling
 from tessera.session import run_dir
 from tessera.sources.question_bank import BANK_COLUMNS, parse_bank_documents, upsert_questions
-from tessera.tables import TableStore, read_table, staged
+from tessera.tables import TableStore, job_store, read_table, staged
 
 SEED = 42
 PAPER_SIZE = 20
@@ -234,18 +234,22 @@ SELECT pp.attempt_id, pp.position, pp.question_id, coalesce(rs.n, 0) AS n,
 FROM pp LEFT JOIN rs ON rs.attempt_id = pp.attempt_id AND rs.question_id = pp.question_id
 """
 
-GRADED_SQL = f"""
-SELECT pa.attempt_id, pa.position, pa.question_id, k.title, k.correct, len(k.correct) = 1 AS single,
+def _graded_sql(bank: str) -> str:
+    return f"""
+SELECT pa.attempt_id, pa.position, pa.question_id, pa.selected, k.title, k.correct, len(k.correct) = 1 AS single,
        coalesce(CASE WHEN k.correct IS NULL THEN false
                      WHEN len(k.correct) = 1 THEN len(pa.selected) = 1 AND list_contains(k.correct, pa.selected[1])
                      ELSE len(pa.selected) = len(k.correct)
                           AND len(list_filter(k.correct, lambda c: NOT coalesce(list_contains(pa.selected, c), false))) = 0
                 END, false) AS is_correct
 FROM ({PAPER_ANSWERS_SQL}) pa
-LEFT JOIN (SELECT question_id, title, {KEY_SQL} AS correct FROM question) k USING (question_id)
+LEFT JOIN (SELECT question_id, title, {KEY_SQL} AS correct FROM {bank}) k USING (question_id)
 WHERE pa.answered
 """
 
+
+GRADED_SQL = _graded_sql("question")
+
 CHECKS_SQL = f"""
 WITH pa AS ({PAPER_ANSWERS_SQL}),
 agg AS (SELECT attempt_id, count_if(n > 1) AS conflicts, count_if(NOT answered AND n <= 1) AS unanswered
@@ -261,15 +265,19 @@ r AS (SELECT i.attempt_id,
 SELECT attempt_id, reason IS NULL AS valid, reason FROM r
 """
 
-SCORES_SQL = f"""
+def _scores_sql(graded: str) -> str:
+    return f"""
 SELECT g.attempt_id, a.participant, CAST(sum(CASE WHEN g.is_correct THEN 5 ELSE 0 END) AS BIGINT) AS score,
        coalesce(list_sort(list(g.position) FILTER (WHERE NOT g.is_correct)), []) AS missed
-FROM ({GRADED_SQL}) g JOIN attempt a USING (attempt_id)
+FROM ({graded}) g JOIN attempt a USING (attempt_id)
 WHERE g.attempt_id IN (SELECT attempt_id FROM ({CHECKS_SQL}) WHERE valid)
 GROUP BY g.attempt_id, a.participant
 """
 
 
+SCORES_SQL = _scores_sql(GRADED_SQL)
+
+
 def validate_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """Every attempt id with whether it can be graded and, if not, why."""
     return assessment.validate_attempts(_attempts(spark, folder), _papers(spark, folder), _responses(spark, folder))
@@ -499,3 +507,66 @@ SELECT a.attempt_id, a.participant, a.submitted_at,
 FROM attempt a LEFT JOIN ({SCORES_SQL}) s USING (attempt_id)
 WHERE a.submitted_at > TIMESTAMP '{EVENT_CLOSE}'
 """
+
+
+def regrade_with_revised_bank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gradable attempt's score and missed positions before and after the bank revisions.
+
+    Publishes the merged bank, the new scores, the comparison and the bank
+    documents that do not parse.
+    """
+    store = job_store(spark, "regrade")
+    questions, unreadable = parse_bank_documents(read_table(spark, folder, "bank_file", ["path", "body"]))
+    paths = {"unreadable_documents": store.stage(unreadable, "unreadable_documents")}
+    paths["question"] = store.stage(upsert_questions(_bank(spark, folder), questions), "question")
+    answers = staged(assessment.paper_answers(_papers(spark, folder), _responses(spark, folder)), "answers")
+    changes = assessment.compare_banks(answers, _attempts(spark, folder), _bank(spark, folder), spark.read.parquet(paths["question"]))
+    paths["score_changes"] = store.stage(changes, "score_changes")
+    scores = spark.read.parquet(paths["score_changes"]).select(
+        "attempt_id", "participant", F.col("new_score").alias("score"), F.col("new_missed").alias("missed")
+    )
+    paths["scores"] = store.stage(scores, "scores")
+    return store.publish_all(paths)["score_changes"]
+
+
+REGRADE_WITH_REVISED_BANK_SQL = f"""
+SELECT o.attempt_id, o.participant, o.score AS old_score, n.score AS new_score, o.missed AS old_missed, n.missed AS new_missed
+FROM ({SCORES_SQL}) o JOIN ({_scores_sql(_graded_sql(f"({UPSERT_QUESTION_BANK_SQL})"))}) n USING (attempt_id)
+"""
+
+
+def question_option_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each answer option was picked, and the mean score of those who picked it."""
+    _, checks, graded = _grade(spark, folder)
+    rows = assessment.gradable_questions(graded, checks).select("attempt_id", "question_id", "selected", "points")
+    return assessment.option_report(staged(rows, "graded"), _bank(spark, folder))
+
+
+QUESTION_OPTION_REPORT_SQL = f"""
+WITH s AS ({SCORES_SQL}),
+g AS (SELECT g.question_id, g.selected, s.score FROM ({GRADED_SQL}) g JOIN s USING (attempt_id)),
+o AS (SELECT question_id, a.content AS content, bool_or(coalesce(a.isCorrect, false)) AS is_correct
+      FROM (SELECT question_id, unnest(answers) AS a FROM question) WHERE a.content IS NOT NULL GROUP BY ALL),
+n AS (SELECT question_id, count(*) AS n FROM g GROUP BY question_id),
+p AS (SELECT question_id, content, count(*) AS picked, avg(score) AS mean_score
+      FROM (SELECT question_id, score, unnest(list_distinct(selected)) AS content FROM g) GROUP BY ALL)
+SELECT o.question_id, o.content, o.is_correct, coalesce(n.n, 0) AS answered, coalesce(p.picked, 0) AS picked, p.mean_score
+FROM o LEFT JOIN n USING (question_id) LEFT JOIN p USING (question_id, content)
+"""
+
+
+def paper_adjusted_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores made comparable although papers differ in difficulty.
+
+    ``adjusted_score`` is 100 times the attempt's mean chance of a right answer
+    over all questions that were answered anywhere.  Questions absent from the
+    bank are left out.  Publishes the question difficulties and the scores.
+    """
+    scores, checks, graded = _grade(spark, folder)
+    difficulties, abilities = item_response.fit(assessment.gradable_questions(graded, checks).where("correct IS NOT NULL"))
+    rated = scores.select("attempt_id", "participant", "score").join(abilities, "attempt_id", "left").fillna(0.0, ["ability"])
+    adjusted = item_response.mean_chance(staged(rated, "abilities"), difficulties).select(
+        "attempt_id", "participant", "score", (100 * F.col("mean_chance")).alias("adjusted_score")
+    )
+    store = job_store(spark, "adjusted_scores")
+    return store.write_all({"question_difficulty": difficulties, "adjusted_scores": adjusted})["adjusted_scores"]
