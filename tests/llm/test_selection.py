@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
+import sentencepiece
 
 from tessera.llm.mixing import fly, land, mix, mix_shares
 from tessera.llm.packing import best_boundaries, pack
 from tessera.llm.quality import resample
+from tessera.llm.token_counts import read_model
 from tessera.llm.toxicity import drop_toxic, scorer, train
 from tests.llm.conftest import SCHEMA, prose
 
@@ -99,10 +102,17 @@ def test_boundaries_waste_the_least():
     assert best_boundaries(lengths, counts, 50) == lengths.tolist()
 
 
-def test_packing_places_every_word_once(odd_docs, odd_rows, no_docs):
-    got = pack(odd_docs, context=100, buckets=4, budget=1000).collect()
-    words = sum(len((r[1] or "").split()) for r in odd_rows)
-    assert sum(r.length for r in got) == words
+def test_packing_places_every_token_once(spark, odd_docs, odd_rows, no_docs):
+    library = sentencepiece.SentencePieceProcessor(model_proto=read_model())
+    unbroken = "漢字かな" * 200  # one word, many tokens
+    rows = [*odd_rows, (50, unbroken, "ja", "a", 1, "clash", "clash", 0.5)]
+    got = pack(odd_docs.union(spark.createDataFrame(rows[-1:], SCHEMA)), context=100, buckets=4, budget=1000).collect()
+    pieces = Counter((r.doc_id, r.piece, r.start, r.length) for r in got)
+    wanted = Counter()
+    for doc_id, text, *_ in rows:
+        tokens = len(library.encode(text or ""))
+        wanted.update((doc_id, k, 100 * k, min(100, tokens - 100 * k)) for k in range(max(1, -(-tokens // 100))))
+    assert pieces == wanted and pieces[50, 1, 100, 100] == 1
     assert all(r.length <= r.bucket or r.length == r.bucket == 0 for r in got)
     assert len({(r.bucket, r.batch, r.slot) for r in got}) == len(got)
     assert all(r.bucket * (r.slot + 1) <= 1000 for r in got)
