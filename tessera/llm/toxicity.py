@@ -4,7 +4,11 @@ Only whole documents are labelled, but what makes one toxic is a sentence or
 two.  So each sentence gets a probability of its own, and a document is toxic
 when at least one sentence is (noisy-or):
 
-    p(document) = 1 - product over its sentences of (1 - p(sentence)).
+    p(document) = 1 - (1 - rest) * product over its sentences of (1 - p(sentence)).
+
+A sentence without any known feature has probability 0, so length alone never
+makes a document toxic.  What no feature explains is one constant per
+document, the rest.
 
 Training fits the sentence model through that product from document labels
 alone.  A sentence is described by its words and their beginnings, which carry
@@ -37,10 +41,11 @@ _BREAK = "\x1e"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of words (``=word``) and word beginnings, and the bias of a sentence."""
+    """Weights of words (``=word``) and word beginnings, the bias of a sentence that has any, and the rest."""
 
     weights: dict[str, float]
     bias: float
+    rest: float
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -71,19 +76,25 @@ def sentence_chances(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray,
     """Probability of every sentence of a batch, its first token, and each text's first sentence (plus the end)."""
     coded, starts = _tokens(texts)
     names, weights = pa.array(model.weights.keys(), pa.string()), np.array([*model.weights.values(), 0.0])
-    value = np.zeros(len(coded.dictionary))
+    value, known = np.zeros(len(coded.dictionary)), np.zeros(len(coded.dictionary), bool)
     for feature in _features(coded.dictionary):
-        value += weights[pc.fill_null(pc.index_in(feature, names), len(names)).to_numpy()]
+        ids = pc.fill_null(pc.index_in(feature, names), len(names)).to_numpy()
+        value += weights[ids]
+        known |= ids < len(names)
     firsts, bounds = _sentences(coded, starts)
-    total = np.concatenate([[0.0], np.cumsum(value[coded.indices.to_numpy()])])
-    logit = model.bias + total[np.append(firsts[1:], starts[-1])] - total[firsts] if len(firsts) else np.empty(0)
-    return 1 / (1 + np.exp(-np.clip(logit, -50, 50))), firsts, bounds
+    if not len(firsts):
+        return np.empty(0), firsts, bounds
+    codes = coded.indices.to_numpy()
+    logit = model.bias + np.add.reduceat(value[codes], firsts)
+    chances = 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
+    return np.where(np.logical_or.reduceat(known[codes], firsts), chances, 0.0), firsts, bounds
 
 
-def document_chances(chances: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Noisy-or of each document's sentences; 0 for a document without any."""
+def document_chances(chances: np.ndarray, bounds: np.ndarray, rest: float) -> np.ndarray:
+    """Noisy-or of each document's sentences and the rest; 0 for a document without sentences."""
     none = np.concatenate([[0.0], np.cumsum(np.log1p(-np.clip(chances, 0, 1 - 1e-12)))])
-    return np.clip(-np.expm1(none[bounds[1:]] - none[bounds[:-1]]), 0.0, 1.0)
+    unexplained = np.where(np.diff(bounds) > 0, math.log1p(-rest), 0.0)
+    return np.clip(-np.expm1(none[bounds[1:]] - none[bounds[:-1]] + unexplained), 0.0, 1.0)
 
 
 def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +112,7 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _instances(names: list[str]):
-    """Each document's sentences as lists of the chosen features; sentences with none are only counted."""
+    """Each document's sentences as lists of the chosen features, and how many sentences it has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = pa.array(names, pa.string())
@@ -131,27 +142,27 @@ def fit_noisy_or(examples: list, names: list[str], weight: tuple[float, float],
 
     ``examples`` holds (toxic, number of sentences, hits) per document and
     ``weight`` the weight of clean and toxic ones.  Sentences without a chosen
-    feature all have the bias as their logit, so they are kept as a count.
+    feature add nothing; the rest counts once for every document with sentences.
     """
     label = np.array([e[0] for e in examples], float)
     importance = np.where(label > 0, weight[1], weight[0]) / len(examples)
     hits = np.array([(d, h[0], h[1]) for d, e in enumerate(examples) for h in e[2]], np.int64).reshape(-1, 3)
     found, row = np.unique(hits[:, :2], axis=0, return_inverse=True)
     row, doc = row.ravel(), found[:, 0]
-    plain = np.array([e[1] for e in examples], float) - np.bincount(doc, minlength=len(examples))
-    value = np.append(np.zeros(len(names)), -6.0)
+    filled = np.array([e[1] > 0 for e in examples], float)
+    value = np.append(np.zeros(len(names)), [-6.0, -6.0])
     speed, force = np.zeros_like(value), np.zeros_like(value)
     for step in range(1, steps + 1):
-        chance = 1 / (1 + np.exp(-(value[-1] + np.bincount(row, value[hits[:, 2]], len(found)))))
-        base = 1 / (1 + math.exp(-value[-1]))
-        none = np.bincount(doc, np.log1p(-np.minimum(chance, 1 - 1e-12)), len(label)) + plain * math.log1p(-base)
+        chance = 1 / (1 + np.exp(-(value[-2] + np.bincount(row, value[hits[:, 2]], len(found)))))
+        rest = 1 / (1 + math.exp(-value[-1]))
+        none = np.bincount(doc, np.log1p(-np.minimum(chance, 1 - 1e-12)), len(label)) + filled * math.log1p(-rest)
         some = np.maximum(-np.expm1(none), 1e-12)
         pull = importance * np.where(label > 0, (1 - some) / some, -1.0)  # d likelihood / d(-none)
-        slope = np.append(np.bincount(hits[:, 2], (pull[doc] * chance)[row], len(names)), pull @ plain * base + pull[doc] @ chance)
-        slope[:-1] -= 1e-5 * value[:-1]
+        slope = np.append(np.bincount(hits[:, 2], (pull[doc] * chance)[row], len(names)), [pull[doc] @ chance, pull @ filled * rest])
+        slope[:-2] -= 1e-5 * value[:-2]
         speed, force = 0.9 * speed + 0.1 * slope, 0.99 * force + 0.01 * slope**2
         value += 0.1 * (speed / (1 - 0.9**step)) / (np.sqrt(force / (1 - 0.99**step)) + 1e-10)
-    return ToxicityModel({n: float(v) for n, v in zip(names, value[:-1], strict=True)}, float(value[-1]))
+    return ToxicityModel({n: float(v) for n, v in zip(names, value[:-2], strict=True)}, float(value[-2]), 1 / (1 + math.exp(-value[-1])))
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
@@ -170,7 +181,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
     numbers = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     everywhere = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(numbers) < 2:
-        return ToxicityModel({}, -12.0)
+        return ToxicityModel({}, -12.0, 0.0)
     share = numbers[True] / (numbers[True] + numbers[False])
     seen = texts.mapInArrow(_evidence, "feature string, toxic bigint, clean bigint").groupBy("feature").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c"))
     part = F.col("t") / (F.col("t") + F.col("c"))
@@ -195,7 +206,7 @@ def scorer(model: ToxicityModel) -> Callable[[Column], Column]:
             chances, _, bounds = sentence_chances(part.column("text"), model)
             edges = zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)
             worst = [int(np.argmax(chances[a:b])) if b > a and chances[a:b].max() >= 0.5 else None for a, b in edges]
-            out.append((document_chances(chances, bounds), np.array(worst, object)))
+            out.append((document_chances(chances, bounds, model.rest), np.array(worst, object)))
         scores, worst = (np.concatenate(c) for c in zip(*out, strict=True))
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(worst, pa.int64())], ["score", "worst_sentence"])
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import sentencepiece
+from pyspark.sql import functions as F
 
 from tessera.llm.mixing import fly, land, mix, mix_shares
 from tessera.llm.packing import best_boundaries, pack
@@ -41,6 +42,16 @@ def test_toxicity_learns_sentences_from_document_labels(spark, odd_docs, odd_row
     assert clean.columns == odd_docs.columns and clean.count() == len(odd_rows)
 
 
+def test_length_alone_is_not_toxic(spark):
+    docs, labels = _labelled(spark)
+    # a few toxic documents without any toxic word
+    model = train(docs, labels.withColumn("toxic", F.when(F.col("doc_id") % 40 == 1, 1).otherwise(F.col("toxic"))))
+    texts = [prose(7, 8) + ".", " ".join(f"{prose(k % 500, 8)}." for k in range(100_000))]
+    long = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    short, long = (r.score for r in long.select("doc_id", scorer(model)("text")["score"].alias("score")).orderBy("doc_id").collect())
+    assert 0 < short == long < 0.5
+
+
 def test_toxicity_without_examples(no_docs, odd_docs, odd_rows, spark):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     assert drop_toxic(odd_docs, train(no_docs, labels)).count() == len(odd_rows)
