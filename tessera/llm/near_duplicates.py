@@ -231,7 +231,13 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that stay, one of each group, with their columns as they were.
 
-    Rows that repeat a doc_id stay or go together.
+    The smallest doc_id stays (null ids last); of rows that repeat it, one stays.
     """
-    gone = near_duplicates(docs, size, threshold).where("NOT kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")), size, threshold)
+    groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    doc_id = F.col("doc.doc_id").cast("bigint")
+    first = F.min(F.struct(F.col("nameless"), F.col("doc_id"), F.col("row")))
+    ids = rows.select("row", doc_id.isNull().alias("nameless"), doc_id.alias("doc_id"))
+    stays = groups.join(ids, "row").groupBy("group").agg(first.alias("first")).select(F.col("first.row").alias("row"))
+    return rows.join(stays, "row", "left_semi").select("doc.*")

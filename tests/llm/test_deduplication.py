@@ -85,6 +85,17 @@ def test_near_duplicates_match_all_pairs(spark, odd_rows, monkeypatch):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in split.collect()) == wanted
 
 
+def test_near_copies_leave_by_row(spark):
+    texts = {name: prose(seed, 80) for seed, name in enumerate(("shared", "alone", "other", "last"), 500)}
+    near_copy = texts["shared"] + " end"
+    rows = [(1, texts["shared"]), (None, near_copy), (None, texts["alone"]), (2, near_copy), (2, texts["other"]), (3, texts["last"]), (3, texts["last"]), (None, ""), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1, "clash", "clash", 0.5) for i, t in rows], SCHEMA).repartition(3)
+    kept = near.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    wanted = [(1, texts["shared"]), (None, texts["alone"]), (2, texts["other"]), (3, texts["last"]), (None, ""), (None, None)]
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(repr, wanted))
+
+
 def test_sketches_estimate_high_similarities():
     rng = np.random.default_rng(5)
     shared, extra = rng.integers(0, 2**63, 900, dtype=np.uint64), rng.integers(0, 2**63, 200, dtype=np.uint64)
