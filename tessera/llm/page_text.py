@@ -4,7 +4,7 @@ Pages of one host share a template, so the place of the article can be voted
 on instead of guessed page by page:
 
 1. every page scores its containers by how much running text they hold against
-   link text, and names the best ones by a generalised path of tags and classes
+   link text, and names them by a generalised path of tags and classes
    (numbers removed);
 2. the scores are summed per host and path in Spark, and the best path wins;
 3. every page is read again and gives the text of its elements at the winning
@@ -41,7 +41,6 @@ BLOCKS = frozenset(
 # an opening tag of the key ends an open element of the values
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 CONTAINERS = frozenset("article main section div td body blockquote".split())
-BEST_PATHS = 3
 
 
 @dataclass
@@ -148,7 +147,7 @@ def within(element: Element, container: Element) -> bool:
 
 
 def container_scores(page: PageParser) -> dict[str, float]:
-    """The page's best container paths with their scores.
+    """The page's container paths with their scores, best first.
 
     Text counts for the container it is in and, a little less with every
     level, for those around it; link text counts against them.
@@ -163,7 +162,7 @@ def container_scores(page: PageParser) -> dict[str, float]:
                 scores[holder.path] = scores.get(holder.path, 0.0) + gain
                 gain *= 0.8
             holder = holder.parent
-    return dict(sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:BEST_PATHS])
+    return dict(sorted(scores.items(), key=lambda s: (-s[1], s[0])))
 
 
 def text_at(page: PageParser, path: str | None) -> str:
