@@ -7,6 +7,8 @@ on instead of guessed page by page:
    link text, and names them by a generalised path of tags and classes
    (numbers removed);
 2. the scores are summed per host and path in Spark, and the best path wins;
+   it is widened to the nearest container around it that adds text which is not
+   mostly links, such as a headline or lead above the sections of an article;
 3. every page is read again and gives the text of its elements at the winning
    path.  A page without such an element falls back to its own best container.
 """
@@ -146,37 +148,50 @@ def within(element: Element, container: Element) -> bool:
     return True
 
 
-def container_scores(page: PageParser) -> dict[str, float]:
-    """The page's container paths with their scores, best first.
+def container_totals(page: PageParser) -> dict[str, tuple[float, int, int]]:
+    """Score, running text and link text of each container path of the page.
 
-    Text counts for the container it is in and, a little less with every
-    level, for those around it; link text counts against them.
+    In the score, text counts for the container it is in and, a little less
+    with every level, for those around it; link text counts against them.
     """
-    scores: dict[str, float] = {}
+    totals: dict[str, tuple[float, int, int]] = {}
     for element in {id(e): e for e, _ in page.blocks}.values():
         if element.skipped:
             continue
         gain, holder = float(element.text - 3 * element.links), element
         while holder.parent:
             if holder.tag in CONTAINERS:
-                scores[holder.path] = scores.get(holder.path, 0.0) + gain
+                score, text, links = totals.get(holder.path, (0.0, 0, 0))
+                totals[holder.path] = (score + gain, text + element.text, links + element.links)
                 gain *= 0.8
             holder = holder.parent
-    return dict(sorted(scores.items(), key=lambda s: (-s[1], s[0])))
+    return totals
+
+
+def own_path(page: PageParser) -> str | None:
+    """The path a page would choose alone, by the rule of ``host_paths``."""
+    totals = container_totals(page)
+    if not totals:
+        return None
+    best = max(totals, key=lambda p: (totals[p][0], p))
+    _, text, links = totals[best]
+    around = [p for p, t in totals.items() if best.startswith(f"{p}>") and t[1] - text > t[2] - links]
+    return max(around, key=len, default=best)
 
 
 def text_at(page: PageParser, path: str | None) -> str:
     """The text blocks below every element at ``path``, one line each."""
     chosen = [c for c in page.containers if c.path == path]
     if not chosen:
-        own = next(iter(container_scores(page)), None)
+        own = own_path(page)
         chosen = [c for c in page.containers if c.path == own]
     return "\n".join(text for element, text in page.blocks if not element.skipped and any(within(element, c) for c in chosen))
 
 
 def _votes(pages: pa.Array) -> pa.Array:
-    found = [container_scores(parse(html)) if html else {} for html in pages.to_pylist()]
-    return pa.array([[{"path": p, "score": s} for p, s in f.items()] for f in found], pa.list_(pa.struct([("path", pa.string()), ("score", pa.float64())])))
+    found = [container_totals(parse(html)) if html else {} for html in pages.to_pylist()]
+    kind = pa.struct([("path", pa.string()), ("score", pa.float64()), ("text", pa.int64()), ("links", pa.int64())])
+    return pa.array([[{"path": p, "score": s, "text": t, "links": n} for p, (s, t, n) in f.items()] for f in found], pa.list_(kind))
 
 
 def _texts(pages: pa.Array, paths: pa.Array) -> pa.Array:
@@ -184,10 +199,15 @@ def _texts(pages: pa.Array, paths: pa.Array) -> pa.Array:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """(host, path): for each host the container path with the highest total score."""
-    votes = pages.select("host", F.explode(F.arrow_udf(_votes, "array<struct<path: string, score: double>>")(F.col("html"))).alias("vote"))
-    totals = votes.groupBy("host", "vote.path").agg(F.sum("vote.score").alias("score"))
-    return totals.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path"))
+    """(host, path): for each host the container path with the highest total score, widened to the text around it."""
+    vote = F.arrow_udf(_votes, "array<struct<path: string, score: double, text: bigint, links: bigint>>")
+    votes = pages.select("host", F.explode(vote(F.col("html"))).alias("vote"))
+    totals = votes.groupBy("host", "vote.path").agg(*(F.sum(f"vote.{c}").alias(c) for c in ("score", "text", "links")))
+    totals = staged(totals, "path-totals")
+    best = totals.groupBy("host").agg(F.max_by(F.struct("path", "text", "links"), F.struct("score", "path")).alias("best"))
+    around = F.col("best.path").startswith(F.concat("path", F.lit(">"))) & (F.col("text") - F.col("best.text") > F.col("links") - F.col("best.links"))
+    near = F.when(F.col("path") == F.col("best.path"), 0).when(around, F.length("path"))
+    return totals.join(best, "host").withColumn("near", near).where("near IS NOT NULL").groupBy("host").agg(F.max_by("path", "near").alias("path"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
