@@ -45,6 +45,29 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
     )
 
 
+def running_total(df: DataFrame, order: list[Column | str], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all rows before this one in the total order ``order``.
+
+    Works like :func:`number_rows`: a large input is range-sorted across the
+    cluster, totalled by partition, and each partition starts from what the
+    ones before it hold.
+    """
+    before = (Window.unboundedPreceding, -1)
+    if df.count() <= SMALL_NUMBERING:
+        total = F.sum(amount).over(Window.orderBy(*order).rowsBetween(*before))
+        return df.withColumn(name, F.coalesce(total, F.lit(0)))
+    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    totals = ordered.groupBy("_part").agg(F.sum(amount).alias("_total"))
+    offsets = totals.select("_part", F.sum("_total").over(Window.orderBy("_part").rowsBetween(*before)).alias("_before"))
+    own = F.sum(amount).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(*before))
+    return (
+        ordered.withColumn("_own", own)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, F.coalesce("_own", F.lit(0)) + F.coalesce("_before", F.lit(0)))
+        .drop("_part", "_own", "_before")
+    )
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int, what: str = "table") -> DataFrame:
     """Mark ``df`` for broadcast after proving it has at most ``max_rows`` rows.
 

@@ -15,33 +15,29 @@ consecutive draws with one seed walk down one ranking.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import random_key
 from tessera.functions.numbering import bounded_broadcast, number_rows
-from tessera.session import run_dir
-
-# A pick of up to this many rows uses a top-k (per-partition partial sort);
-# larger picks number the whole ranking across the cluster instead.
-TOP_K_LIMIT = 100_000
-# Draw calls are folded over in order; what they decide is written in chunks of this many rows.
-CHUNK_ROWS = 100_000
+from tessera.operators.draw_plan import draw_error, plan_requests
+from tessera.tables import staged
+
+# A pick of up to this many rows merges the best rows of every partition in
+# one task; larger picks first find out how far down the ranking they reach.
+TOP_K_LIMIT = 1_000
+# Digits of the ranking key that tell how far: 16 ** 4 groups of people.
+KEY_DIGITS = 4
+# Awards are broadcast to the candidate table when at most this many rows.
+AWARD_BROADCAST_ROWS = 100_000
 # Prize catalogues are broadcast when at most this many rows.
 PRIZE_BROADCAST_ROWS = 1_000_000
 
-SLICE_SCHEMA = "request_id bigint, prize_id bigint, first bigint, last bigint"
 REPORT_SCHEMA = "request_id bigint, id string, name string, ERROR string"
 
 
-def _text(col: Column) -> Column:
-    """A value as it prints in a message; null prints as NULL."""
-    return F.coalesce(col.cast("string"), F.lit("NULL"))
-
-
 def list_candidates(candidates: DataFrame) -> DataFrame:
     """Every candidate's name and id, unordered."""
     return candidates.select("name", "id")
@@ -165,29 +161,6 @@ def _request_facts(
     )
 
 
-def not_enough_message(left: Column, wanted: Column) -> Column:
-    return F.concat(F.lit("Prize is not enough. There are "), _text(left), F.lit(" left, but you want "), _text(wanted))
-
-
-def draw_error(draw_count: Column, prize_name: Column, matches: Column, total: Column, awarded: Column) -> Column:
-    """The first failing check of a draw, or null when it may go ahead.
-
-    1. draw_count null or <= 0; 2. not exactly one prize of that name;
-    3. awarded + draw_count > total stock (taking exactly the rest passes).
-    """
-    return (
-        F.when(
-            draw_count.isNull() | (draw_count <= 0),
-            F.concat(F.lit("Invalid Argument. draw_count is invalid: "), _text(draw_count)),
-        )
-        .when(
-            matches != 1,
-            F.concat(F.lit("No such prize or more than 1: "), _text(prize_name), F.lit(". Prize number is "), _text(matches)),
-        )
-        .when(draw_count > total - awarded, not_enough_message(total - awarded, draw_count))
-    )
-
-
 def validate_draws(
     requests: DataFrame, prizes: DataFrame, candidates: DataFrame, collation: str | None = None
 ) -> DataFrame:
@@ -212,8 +185,10 @@ def draw_order(seed: int) -> list[Column]:
 def ranked_prefix(rows: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of ``rows`` in ``order`` with their 1-based rank.
 
-    Small ``n`` uses a top-k, which keeps at most n rows per partition; large
-    ``n`` numbers the ranking across the cluster.
+    ``order`` starts with a hexadecimal key.  Small ``n`` uses a top-k, which
+    keeps at most n rows per partition.  For large ``n`` a histogram of the
+    keys' first digits gives the cut-off below which the n rows lie, so only
+    those and a few more are sorted and numbered, not the whole table.
     """
     if n <= 0:
         return rows.limit(0).withColumn(rank_col, F.lit(0).cast("bigint"))
@@ -223,7 +198,12 @@ def ranked_prefix(rows: DataFrame, order: list[Column], n: int, rank_col: str =
         top = keyed.orderBy(*keys).limit(n)
         ranked = top.withColumn(rank_col, F.row_number().over(Window.orderBy(*keys)).cast("bigint"))
     else:
-        ranked = number_rows(keyed, keys, rank_col).where(F.col(rank_col) <= n)
+        lead = F.substring(keys[0], 1, KEY_DIGITS)
+        groups = keyed.groupBy(lead.alias("_lead")).agg(F.count(F.lit(1)).alias("_n"))
+        reach = groups.select("_lead", F.sum("_n").over(Window.orderBy("_lead")).alias("_reach"))
+        cut = reach.where(F.col("_reach") >= n).agg(F.min("_lead")).first()[0]
+        near = keyed if cut is None else keyed.where(lead <= cut)
+        ranked = number_rows(near, keys, rank_col).where(F.col(rank_col) <= n)
     return ranked.drop(*[f"_o{i}" for i in range(len(order))])
 
 
@@ -235,7 +215,7 @@ def random_pick(rows: DataFrame, n: int, seed: int) -> DataFrame:
 def assign_prizes(candidates: DataFrame, awards: DataFrame, few: bool = False) -> DataFrame:
     """Set ``prize_id`` for the ids in ``awards(id, prize_id)``; others unchanged.
 
-    ``few`` says the awards are known to be at most ``TOP_K_LIMIT`` rows, so
+    ``few`` says the awards are known to be at most ``AWARD_BROADCAST_ROWS``, so
     they are broadcast and the candidate table is not shuffled.
     """
     won = awards.select("id", F.col("prize_id").alias("_won"))
@@ -256,10 +236,6 @@ class DrawOutcome:
     prize_id: int | None = None
 
 
-def _empty_report(spark) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA)
-
-
 def draw(
     candidates: DataFrame,
     prizes: DataFrame,
@@ -287,115 +263,46 @@ def draw(
     winners = random_pick(eligible_candidates(candidates), int(draw_count), seed)
     awards = winners.select("id", F.lit(checked["prize_id"]).cast("bigint").alias("prize_id"))
     report = winners.select("id", "name", F.lit(None).cast("string").alias("ERROR"))
-    few = int(draw_count) <= TOP_K_LIMIT
+    few = int(draw_count) <= AWARD_BROADCAST_ROWS
     return DrawOutcome(assign_prizes(candidates, awards, few), report, awards, True, checked["prize_id"])
 
 
-def _ordered_facts(
-    requests: DataFrame, prizes: DataFrame, candidates: DataFrame, collation: str | None = None
-) -> Iterator:
-    """The facts of every request in ``request_id`` order, one partition at a time."""
-    return _request_facts(requests, prizes, candidates, collation).orderBy("request_id").toLocalIterator()
-
-
-def _collected(spark: SparkSession, rows: Iterator[tuple], schemas: dict[str, str]) -> dict[str, DataFrame]:
-    """One table per kind of ``(kind, row)``; long lists go to the shared folder in chunks."""
-    held: dict[str, list[tuple]] = {kind: [] for kind in schemas}
-    written: dict[str, str] = {}
-
-    def write(kind: str) -> None:
-        path = written.setdefault(kind, run_dir(spark, f"draw-{kind}"))
-        spark.createDataFrame(held[kind], schemas[kind]).write.mode("append").parquet(path)
-        held[kind] = []
-
-    for kind, row in rows:
-        if kind not in held:
-            continue
-        held[kind].append(row)
-        if len(held[kind]) == CHUNK_ROWS:
-            write(kind)
-    for kind in written:
-        if held[kind]:
-            write(kind)
-    return {k: spark.read.parquet(written[k]) if k in written else spark.createDataFrame(held[k], schemas[k]) for k in schemas}
-
-
-def plan_requests(facts: Iterable, pool: int) -> Iterator[tuple[str, tuple]]:
-    """Fold the ordered requests over stock and pool.
-
-    ``facts`` rows carry request_id, prize_name, draw_count, matches, prize_id,
-    total and awarded (holders before the first request).  A rejected request
-    uses no stock; an accepted one gets the next ``min(draw_count, pool left)``
-    places of the one ranking.  Yields ``(kind, row)``: slices are
-    ``(request_id, prize_id, first, last)`` places (1-based, inclusive), and
-    messages are report rows for rejected requests and for accepted ones that
-    found nobody left.  Each accepted request also gives an ``accepted`` row
-    ``(request_id, prize_id, pool before it, winners, stock left after it)``.
-    """
-    awarded: dict[int, int] = {}
-    left = pool
-    placed = 0
-    for f in facts:
-        count = f["draw_count"]
-        if count is None or count <= 0:
-            yield "messages", (f["request_id"], None, None, f"Invalid Argument. draw_count is invalid: {'NULL' if count is None else count}")
-            continue
-        if f["matches"] != 1:
-            name = "NULL" if f["prize_name"] is None else f["prize_name"]
-            yield "messages", (f["request_id"], None, None, f"No such prize or more than 1: {name}. Prize number is {f['matches']}")
-            continue
-        pid = f["prize_id"]
-        held = awarded.setdefault(pid, f["awarded"])
-        if count > f["total"] - held:
-            yield "messages", (f["request_id"], None, None, f"Prize is not enough. There are {f['total'] - held} left, but you want {count}")
-            continue
-        grant = min(count, left)
-        yield "accepted", (f["request_id"], pid, left, grant, f["total"] - held - grant)
-        if grant == 0:
-            yield "messages", (f["request_id"], None, None, None)
-            continue
-        yield "slices", (f["request_id"], pid, placed + 1, placed + grant)
-        placed += grant
-        left -= grant
-        awarded[pid] = held + grant
-
-
 def draw_many(
     candidates: DataFrame, prizes: DataFrame, requests: DataFrame, seed: int, collation: str | None = None
 ) -> DrawOutcome:
     """Apply draw requests in ``request_id`` order, each seeing earlier awards.
 
-    Equivalent to calling :func:`draw` once per request, but the candidate
-    table is ranked once: the requests are folded over the stock and pool
-    counts on the driver (they are a short control list), and each accepted
-    request takes the next slice of the single ranking of eligible people.
+    Equivalent to calling :func:`draw` once per request, but the candidates are
+    ranked once: :func:`plan_requests` gives every accepted request its places in
+    that one ranking, and the people at those places win.
     """
     spark = candidates.sparkSession
     eligible = eligible_candidates(candidates)
-    planned = plan_requests(_ordered_facts(requests, prizes, candidates, collation), eligible.count())
-    tables = _collected(spark, planned, {"slices": SLICE_SCHEMA, "messages": REPORT_SCHEMA})
-    slices, message_rows = tables["slices"], tables["messages"]
-    total = slices.agg(F.max("last")).first()[0] or 0
-    if total == 0:
-        empty_awards = spark.createDataFrame([], "id string, prize_id bigint")
-        return DrawOutcome(candidates, message_rows, empty_awards, False)
-    ranked = ranked_prefix(eligible, draw_order(seed), total)
-    # Places are matched to slices by an equi-join on a coarse bucket of the
-    # place, so the lookup stays a hash join however many winners there are.
-    width = max(1, -(-total // 4096))
-    parts = slices.withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.floor((F.col("first") - 1) / width), F.floor((F.col("last") - 1) / width))),
+    plan = staged(plan_requests(_request_facts(requests, prizes, candidates, collation), eligible.count()), "draw-plan")
+    nobody = F.lit(None).cast("string")
+    without_winners = plan.where("winners = 0").select("request_id", nobody.alias("id"), nobody.alias("name"), "ERROR")
+    total, slices = plan.agg(F.sum("winners"), F.count_if(F.col("winners") > 0)).first()
+    if not total:
+        return DrawOutcome(candidates, without_winners, spark.createDataFrame([], "id string, prize_id bigint"), False)
+    # Places are matched to slices by a coarse bucket of the place.  There are
+    # at least as many buckets as slices, so few slices meet in one.
+    width = max(1, total // max(4096, slices))
+    first, last = F.col("placed"), F.col("placed") + F.col("winners") - 1
+    parts = plan.where("winners > 0").select(
+        "request_id", "prize_id", first.alias("first"), last.alias("last"), F.explode(F.sequence(F.floor(first / width), F.floor(last / width))).alias("_bucket")
     )
+    place = F.col("rank") - 1
     winners = (
-        ranked.withColumn("_bucket", F.floor((F.col("rank") - 1) / width))
+        ranked_prefix(eligible, draw_order(seed), total)
+        .withColumn("_bucket", F.floor(place / width))
         .join(bounded_broadcast(parts, PRIZE_BROADCAST_ROWS), "_bucket")
-        .where(F.col("rank").between(F.col("first"), F.col("last")))
+        .where(place.between(F.col("first"), F.col("last")))
         .select("request_id", "id", "name", "prize_id")
     )
-    report = winners.select("request_id", "id", "name", F.lit(None).cast("string").alias("ERROR")).unionByName(message_rows)
+    winners = staged(winners, "draw-winners")
+    report = winners.select("request_id", "id", "name", nobody.alias("ERROR")).unionByName(without_winners)
     awards = winners.select("id", "prize_id")
-    return DrawOutcome(assign_prizes(candidates, awards, total <= TOP_K_LIMIT), report, awards, True)
+    return DrawOutcome(assign_prizes(candidates, awards, total <= AWARD_BROADCAST_ROWS), report, awards, True)
 
 
 def snapshot_winners(candidates: DataFrame, prize_id: int) -> DataFrame:
@@ -483,11 +390,6 @@ def draw_odds(candidates: DataFrame, prizes: DataFrame, requests: DataFrame) ->
     winners / pool (null for an empty pool) and ``left_after`` the prize's
     stock left afterwards.
     """
-    planned = plan_requests(_ordered_facts(requests, prizes, candidates), eligible_candidates(candidates).count())
-    accepted = _collected(
-        candidates.sparkSession,
-        planned,
-        {"accepted": "request_id bigint, prize_id bigint, pool bigint, winners bigint, left_after bigint"},
-    )["accepted"]
+    plan = plan_requests(_request_facts(requests, prizes, candidates), eligible_candidates(candidates).count())
     odds = F.when(F.col("pool") > 0, F.col("winners") / F.col("pool"))
-    return accepted.select("request_id", "prize_id", "pool", "winners", odds.alias("odds"), "left_after")
+    return plan.where("ERROR IS NULL").select("request_id", "prize_id", "pool", "winners", odds.alias("odds"), "left_after")

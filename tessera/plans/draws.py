@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.numbering import bounded_broadcast
 from tessera.operators import allocation
 from tessera.plans.entries import entry_lines, first_new_entries
 from tessera.session import run_dir
@@ -13,6 +14,8 @@ from tessera.tables import TableStore, job_store, latest_table, read_table, stag
 # The prize catalogue without its ASCII art, which reports never need.
 PRIZE_FACTS = ["id", "level", "type", "name", "count"]
 SEED = 42
+# The log of awards (id, prize_id) that no candidate table holds yet.
+AWARDS = "award"
 
 
 def _prizes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -175,32 +178,52 @@ def _draw_sql(prize_name: str, draw_count: int) -> str:
     """
 
 
-def run_draw(spark: SparkSession, folder: str, prize_name: str, draw_count: int, seed: int = SEED,
-             store: TableStore | None = None) -> tuple[DataFrame, TableStore]:
-    """One draw; writes the new candidate version when it is accepted.
+def current_candidates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The candidates with every award so far: the newest table under ``root`` and the awards logged since."""
+    candidates = latest_table(spark, folder, "candidate", ["id", "name", "prize_id"], root)
+    awards = TableStore(spark, root).read_log(AWARDS) if root else None
+    if awards is None:
+        return candidates
+    return allocation.assign_prizes(candidates, bounded_broadcast(awards, allocation.AWARD_BROADCAST_ROWS))
+
 
-    Returns this draw's report (read back from the store) and the store.
+def log_draw(spark: SparkSession, folder: str, store: TableStore, prize_name: str, draw_count: int, seed: int = SEED) -> DataFrame:
+    """One draw that leaves its report and, if accepted, one award row for each winner.
+
+    The candidate table stays as it is.  Later draws and reports in the same
+    place take the logged awards into account.
     """
-    store = store or TableStore(spark, run_dir(spark, "draw"))
-    candidates = store.read("candidate") if store.exists("candidate") else _candidates(spark, folder)
+    candidates = current_candidates(spark, folder, store.root)
     outcome = allocation.draw(candidates, _prizes(spark, folder, store.root), prize_name, draw_count, seed)
-    staged = {"draw_report": store.stage(outcome.report, "draw_report")}
+    paths = {"draw_report": store.stage(outcome.report, "draw_report")}
     if outcome.accepted:
-        awards = spark.read.parquet(staged["draw_report"]).where(F.col("ERROR").isNull()).select(
-            "id", F.lit(outcome.prize_id).cast("bigint").alias("prize_id")
-        )
-        new_version = allocation.assign_prizes(candidates, awards, draw_count <= allocation.TOP_K_LIMIT)
-        staged["candidate"] = store.stage(new_version, "candidate")
-    return store.publish_all(staged)["draw_report"], store
+        winners = spark.read.parquet(paths["draw_report"]).where("ERROR IS NULL")
+        awards = winners.select("id", F.lit(outcome.prize_id).cast("bigint").alias("prize_id"))
+        entry = store.next_log_entry(AWARDS)
+        paths[entry] = store.stage(awards, entry)
+    store.point(paths)
+    return spark.read.parquet(paths["draw_report"])
+
+
+def publish_candidates(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Write the logged awards into a new version of the candidate table."""
+    path = store.stage(current_candidates(spark, folder, store.root), "candidate")
+    store.point({"candidate": path}, ended=AWARDS)
+    return spark.read.parquet(path)
 
 
 def draw_round(spark: SparkSession, folder: str, prize_name: str = "Noise-Cancelling Earbuds",
-               draw_count: int = 2, seed: int = SEED, root: str | None = None) -> DataFrame:
+               draw_count: int = 2, seed: int = SEED, root: str | None = None, new_version: bool = True) -> DataFrame:
     """Run one draw and return this round's winners (or the error row).
 
-    Draws with the same ``root`` follow each other: each sees the awards before it.
+    Draws with the same ``root`` follow each other: each sees the awards before
+    it.  An accepted draw writes a new candidate table; in a long series of
+    draws, ``new_version=False`` leaves that to a later :func:`publish_candidates`.
     """
-    report, _ = run_draw(spark, folder, prize_name, draw_count, seed, job_store(spark, "draw", root))
+    store = job_store(spark, "draw", root)
+    report = log_draw(spark, folder, store, prize_name, draw_count, seed)
+    if new_version and store.read_log(AWARDS) is not None:
+        publish_candidates(spark, folder, store)
     return report
 
 
@@ -215,19 +238,13 @@ def draw_requests_batch(spark: SparkSession, folder: str, seed: int = SEED, root
     publishes both.
     """
     store = job_store(spark, "draw_requests", root)
-    candidates = latest_table(spark, folder, "candidate", ["id", "name", "prize_id"], root)
+    candidates = current_candidates(spark, folder, root)
     prizes = _prizes(spark, folder, root)
     requests = read_table(spark, folder, "draw_request", ["request_id", "prize_name", "draw_count"])
     outcome = allocation.draw_many(candidates, prizes, requests, seed)
     report_path = store.stage(outcome.report, "draw_report")
-    report = spark.read.parquet(report_path)
-    awards = report.where(F.col("id").isNotNull()).join(
-        requests.select("request_id", "prize_name"), "request_id"
-    ).join(prizes.select(F.col("id").alias("prize_id"), F.col("name").alias("prize_name")), "prize_name").select(
-        "id", "prize_id"
-    )
-    candidate_path = store.stage(allocation.assign_prizes(candidates, awards), "candidate")
-    touched = awards.select("prize_id").distinct()
+    candidate_path = store.stage(outcome.candidates, "candidate")
+    touched = outcome.awards.select("prize_id").distinct()
     breaches = (
         allocation.remaining_stock(prizes, spark.read.parquet(candidate_path))
         .join(touched, F.col("id") == touched["prize_id"], "left_semi")
@@ -236,7 +253,8 @@ def draw_requests_batch(spark: SparkSession, folder: str, seed: int = SEED, root
     )
     if breaches:
         raise AssertionError(f"{breaches} prizes would be awarded beyond stock; nothing published")
-    return store.publish_all({"draw_report": report_path, "candidate": candidate_path})["draw_report"]
+    store.point({"draw_report": report_path, "candidate": candidate_path}, ended=AWARDS)
+    return spark.read.parquet(report_path)
 
 
 def snapshot_winners(spark: SparkSession, folder: str, prize_id: int = 7) -> DataFrame:
@@ -255,9 +273,8 @@ def new_winners(spark: SparkSession, folder: str, prize_name: str = "Insulated T
     before = _candidates(spark, folder)
     prize_ids = _prizes(spark, folder).where(F.col("name") == F.lit(prize_name)).select(F.col("id").alias("prize_id"))
     snapshot = store.write(before.join(prize_ids, "prize_id", "left_semi").select("id"), "snapshot")
-    run_draw(spark, folder, prize_name, draw_count, seed, store)
-    after = store.read("candidate") if store.exists("candidate") else before
-    return allocation.new_winners(after, snapshot, prize_ids)
+    log_draw(spark, folder, store, prize_name, draw_count, seed)
+    return allocation.new_winners(current_candidates(spark, folder, store.root), snapshot, prize_ids)
 
 
 NEW_WINNERS_SQL = f"""
@@ -270,7 +287,7 @@ def winner_report(spark: SparkSession, folder: str, root: str | None = None) ->
 
     With ``root``, those of the draws published there.
     """
-    candidates = latest_table(spark, folder, "candidate", ["id", "name", "prize_id"], root)
+    candidates = current_candidates(spark, folder, root)
     return allocation.list_winners(candidates, _prizes(spark, folder, root))
 
 

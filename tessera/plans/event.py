@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.draws import SEED, draw_requests_batch, winner_report
+from tessera.plans.draws import AWARDS, SEED, current_candidates, draw_requests_batch, winner_report
 from tessera.plans.entries import entry_lines, ignore_new_entries
 from tessera.plans.prizes import PRIZE_COLUMNS, ingest_scripts, parse_scripts
 from tessera.tables import job_store, latest_table, read_table
@@ -21,8 +21,9 @@ def run_prize_event(spark: SparkSession, folder: str, seed: int = SEED, root: st
     store = job_store(spark, "prize_event", root)
     rows, failures = parse_scripts(read_table(spark, folder, "prize_script", ["path", "body"]))
     prizes, refused = ingest_scripts(latest_table(spark, folder, "prize", PRIZE_COLUMNS, root), rows, failures)
-    present = latest_table(spark, folder, "candidate", ["id", "name", "prize_id"], root)
+    present = current_candidates(spark, folder, root)
     candidates, set_aside = ignore_new_entries(present, entry_lines(spark, folder))
-    store.write_all({"refused_scripts": refused, "prize": prizes, "entry_quarantine": set_aside, "candidate": candidates})
+    tables = {"refused_scripts": refused, "prize": prizes, "entry_quarantine": set_aside, "candidate": candidates}
+    store.point({table: store.stage(df, table) for table, df in tables.items()}, ended=AWARDS)
     draw_requests_batch(spark, folder, seed, store.root)
     return winner_report(spark, folder, store.root)

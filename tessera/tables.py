@@ -84,16 +84,27 @@ class TableStore:
         df.write.parquet(path)
         return path
 
-    def point(self, paths: dict[str, str]) -> None:
+    def point(self, paths: dict[str, str], ended: str | None = None) -> None:
         """Make each ``{table: path}`` current, all at once.
 
         A manifest lists every table and is one new file, so readers see either
-        all changes or none; older manifests are never touched.
+        all changes or none; older manifests are never touched.  The log named
+        ``ended`` starts anew: its rows are in one of the new tables.
         """
         number, current = self._newest()
-        manifest = self.spark.createDataFrame([(number + 1, current | paths)], _MANIFEST)
+        kept = {t: p for t, p in current.items() if ended is None or not t.startswith(f"{ended}/")}
+        manifest = self.spark.createDataFrame([(number + 1, kept | paths)], _MANIFEST)
         manifest.coalesce(1).write.mode("append").json(self._manifests())
 
+    def next_log_entry(self, log: str) -> str:
+        """Name under which :meth:`point` adds rows to an append-only log."""
+        return f"{log}/{self._newest()[0] + 1}"
+
+    def read_log(self, log: str) -> DataFrame | None:
+        """All rows added to a log since it last ended; None if there are none."""
+        paths = [path for table, path in self._newest()[1].items() if table.startswith(f"{log}/")]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def publish(self, table: str, path: str) -> DataFrame:
         """Make a staged version current and return it."""
         return self.publish_all({table: path})[table]

@@ -31,6 +31,25 @@ def test_a_report_and_a_second_draw_follow_the_first(spark, tmp_path):
     assert draws.draw_round(spark, folder, "Mug", 1, root=root).first().ERROR is not None
 
 
+def test_logged_awards_equal_new_table_versions(spark, tmp_path):
+    folder, logged, written = str(tmp_path / "in"), str(tmp_path / "logged"), str(tmp_path / "written")
+    _draw_tables(spark, folder)
+    for prize, count in (("Mug", 2), ("Mug", 9), ("Mug", 1)):
+        reports = [draws.draw_round(spark, folder, prize, count, root=r, new_version=r == written).collect() for r in (logged, written)]
+        assert sorted(reports[0]) == sorted(reports[1])
+    log, table = TableStore(spark, logged), TableStore(spark, written)
+    assert not log.exists("candidate") and log.read_log(draws.AWARDS).count() == 3
+    assert table.exists("candidate") and table.read_log(draws.AWARDS) is None
+
+    def people(df):
+        return sorted(map(tuple, df.collect()))
+
+    assert people(draws.winner_report(spark, folder, logged)) == people(draws.winner_report(spark, folder, written))
+    assert people(draws.publish_candidates(spark, folder, log)) == people(table.read("candidate"))
+    assert log.read_log(draws.AWARDS) is None
+    assert people(draws.current_candidates(spark, folder, logged)) == people(table.read("candidate"))
+
+
 def test_staged_tables_stay_unseen_until_the_manifest(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     one, two = spark.range(1), spark.range(2)
@@ -43,7 +62,7 @@ def test_staged_tables_stay_unseen_until_the_manifest(spark, tmp_path):
 
 def test_results_follow_replaced_files_and_nothing_stays_cached(spark, data_root, tmp_path):
     for name in ("attempt", "paper", "response", "question", "dump_line"):
-        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
     folder = str(tmp_path)
 
     def graded():

@@ -83,6 +83,54 @@ def test_draw_many_equals_repeated_draws(spark):
     assert held.count(1) <= 2 and held.count(2) <= 3
 
 
+def _one_at_a_time(spark, candidates, prizes, requests, seed):
+    """Report and final table of repeated single draws."""
+    state, expected = candidates, []
+    for rid, name, count in requests:
+        one = allocation.draw(state, prizes, name, count, seed)
+        rows = one.report.collect()
+        expected += [(rid, r["id"], r["ERROR"]) for r in rows] or [(rid, None, None)]
+        state = spark.createDataFrame(one.candidates.collect(), candidates.schema)
+    return sorted(expected, key=repr), sorted(map(tuple, state.collect()), key=repr)
+
+
+def test_pool_that_runs_out_midway(spark, monkeypatch):
+    from tessera.functions import numbering
+
+    monkeypatch.setattr(numbering, "SMALL_NUMBERING", 4)  # places are given out across partitions
+    candidates, prizes = _tables(spark, people=7, holders={"p3": 2})
+    prizes = prizes.union(spark.createDataFrame([(9, 9, "Bulk", "Bulk", 10), (8, 9, "Bulk", "Pens", 4)], PRIZE_SCHEMA))
+    # the third request finds two people for four pens, so pens are left that nobody can win
+    requests = [(1, "Bulk", 3), (2, "Gold", 1), (3, "Pens", 4), (4, "Pens", 2), (5, "Pens", 3), (6, "Bulk", 8), (7, "Bulk", 7), (8, "Gold", 0), (9, "No", 1)]
+    asked = spark.createDataFrame(requests, "request_id long, prize_name string, draw_count long").repartition(3)
+    batch = allocation.draw_many(candidates, prizes, asked, seed=3)
+    report, table = _one_at_a_time(spark, candidates, prizes, requests, 3)
+    assert sorted(((r.request_id, r.id, r.ERROR) for r in batch.report.collect()), key=repr) == report
+    assert sorted(map(tuple, batch.candidates.collect()), key=repr) == table
+    assert {r[0] for r in report if r[1:] == (None, None)} == {4, 7}
+
+
+def test_many_small_requests_share_one_ranking(spark):
+    candidates, prizes = _tables(spark, people=150)
+    prizes = prizes.union(spark.createDataFrame([(100 + i, 9, "Bulk", f"b{i}", 5) for i in range(40)], PRIZE_SCHEMA))
+    requests = [(i, f"b{i % 40}", 1 + i % 3) for i in range(90)]
+    asked = spark.createDataFrame(requests, "request_id long, prize_name string, draw_count long")
+    got = allocation.draw_many(candidates, prizes, asked, seed=4)
+    ranked = [r.id for r in candidates.orderBy(*allocation.draw_order(4)).collect()]
+    held, place, wanted = {}, 0, []
+    for rid, name, count in requests:
+        if held.get(name, 0) + count <= 5:
+            won = ranked[place : place + count]
+            held[name] = held.get(name, 0) + len(won)
+            place += len(won)
+            wanted += [(rid, person, None) for person in won] or [(rid, None, None)]
+    assert sorted(r for r in _pairs(got.report) if r[2] is None) == sorted(wanted)
+
+
+def _pairs(report):
+    return [(r.request_id, r.id, r.ERROR) for r in report.collect()]
+
+
 def test_short_pool_gives_fewer_winners_without_error(spark):
     candidates, prizes = _tables(spark, people=2)
     prizes = prizes.union(spark.createDataFrame([(9, 9, "Bulk", "Bulk", 100)], PRIZE_SCHEMA))
@@ -126,6 +174,18 @@ def test_large_draw_uses_cluster_numbering(spark, monkeypatch):
     assert sorted(r["id"] for r in got if r["request_id"] == 2) == sorted(ranked[10:17])
 
 
+def test_large_pick_sorts_only_its_part_of_the_pool(spark, monkeypatch):
+    monkeypatch.setattr(allocation, "TOP_K_LIMIT", 10)
+    people = spark.range(20_000).select(F.concat(F.lit("id"), F.col("id").cast("string")).alias("id"), F.lit("n").alias("name"))
+    sorted_rows = []
+    monkeypatch.setattr(allocation, "number_rows", lambda df, *rest: sorted_rows.append(df.count()) or number_rows(df, *rest))
+    got = {r.id: r.rank for r in allocation.random_pick(people, 500, 42).collect()}
+    ranked = people.orderBy(*allocation.draw_order(42)).limit(500).collect()
+    assert got == {r.id: i for i, r in enumerate(ranked, 1)}
+    assert 500 <= sorted_rows[0] < 520
+    assert allocation.random_pick(people, 30_000, 42).count() == 20_000
+
+
 def test_winner_report_order(spark):
     candidates, prizes = _tables(spark, holders={"p1": 2, "p2": 1, "p3": 2, "p4": 77})
     rows = allocation.list_winners(candidates, prizes).orderBy("position").collect()

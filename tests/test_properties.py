@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessera.functions.text import decode_tab_field, sql_value
-from tessera.operators import allocation, sampling
+from tessera.operators import allocation, draw_plan, sampling
 
 PRIZE_IDS = [1, 2, 3]
 
@@ -45,32 +46,44 @@ def _facts(totals, held, requests):
     return rows
 
 
-@settings(max_examples=300, deadline=None)
-@given(draw_cases())
-def test_fold_matches_one_request_at_a_time(case):
-    totals, held, pool, requests = case
-    planned = list(allocation.plan_requests(_facts(totals, held, requests), pool))
-    slices, messages = ([row for kind, row in planned if kind == wanted] for wanted in ("slices", "messages"))
-    awarded = dict(held)
-    left = pool
-    expected_slices = []
-    place = 0
-    for i, (pid, count) in enumerate(requests):
-        if count is None or count <= 0 or pid is None:
-            continue
-        if count > totals[pid] - awarded[pid]:
+def _one_by_one(totals, held, pool, requests):
+    """Per request: places given out before it, winners and stock left; None if it is rejected."""
+    awarded, left, place, out = dict(held), pool, 0, []
+    for pid, count in requests:
+        if count is None or count <= 0 or pid is None or count > totals[pid] - awarded[pid]:
+            out.append(None)
             continue
         grant = min(count, left)
-        if grant:
-            expected_slices.append((i, pid, place + 1, place + grant))
+        awarded[pid] += grant
+        out.append((place, grant, totals[pid] - awarded[pid]))
         place += grant
         left -= grant
-        awarded[pid] += grant
-    assert slices == expected_slices
-    assert all(awarded[p] <= max(totals[p], held[p]) for p in PRIZE_IDS)
-    assert sum(s[3] - s[2] + 1 for s in slices) <= pool
-    ids = [s[0] for s in slices] + [m[0] for m in messages]
-    assert sorted(ids) == list(range(len(requests)))
+    assert all(awarded[p] <= max(totals[p], held[p]) for p in PRIZE_IDS) and place <= pool
+    return out
+
+
+@settings(max_examples=300, deadline=None)
+@given(draw_cases())
+def test_stock_is_decided_prize_by_prize(case):
+    totals, held, _, requests = case
+    valid = [(p, i, c) for i, (p, c) in enumerate(requests) if p is not None and c is not None and c > 0]
+    rows = [{"prize_id": p, "draw_count": c, "total": totals[p], "awarded": held[p]} for p, _, c in sorted(valid)]
+    schema = pa.schema([(c, pa.int64()) for c in ("prize_id", "draw_count", "total", "awarded")])
+    batches = [pa.RecordBatch.from_pylist(rows[i : i + 2], schema) for i in range(0, len(rows), 2)]
+    got = [r for b in draw_plan.stock_before(iter(batches)) for r in b.to_pylist()]
+    accepted = {i: r["draw_count"] <= r["total"] - r["awarded"] for (_, i, _), r in zip(sorted(valid), got, strict=True)}
+    everyone = _one_by_one(totals, held, 1000, requests)
+    assert accepted == {i: everyone[i] is not None for _, i, _ in valid}
+
+
+@settings(max_examples=8, deadline=None)
+@given(draw_cases())
+def test_plan_matches_one_request_at_a_time(spark, case):
+    totals, held, pool, requests = case
+    schema = "request_id long, prize_name string, draw_count long, matches long, prize_id long, total long, awarded long"
+    facts = spark.createDataFrame([tuple(f.values()) for f in _facts(totals, held, requests)], schema)
+    got = {r.request_id: None if r.ERROR else (r.placed, r.winners, r.left_after) for r in draw_plan.plan_requests(facts, pool).collect()}
+    assert [got[i] for i in range(len(requests))] == _one_by_one(totals, held, pool, requests)
 
 
 _TEXT = st.text(alphabet=st.sampled_from(list("ab \\'\t\n\"NUL,;()-#中é")), max_size=12)
