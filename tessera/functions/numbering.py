@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.tables import staged
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -17,7 +19,7 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
 
     A global ``row_number()`` window moves every row into one task, so it is
     used only once a count proves the input small.  Otherwise the rows
-    are range-sorted across the cluster and checkpointed to the shared folder
+    are range-sorted across the cluster and written to the shared folder
     (so the order cannot change between the two passes below); each partition
     is counted, and a broadcast of the running counts (one row per partition)
     turns the position inside a partition into a global number.  ``order``
@@ -27,7 +29,7 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
     if df.count() <= SMALL_NUMBERING:
         numbered = F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)
         return df.withColumn(name, numbered.cast("bigint"))
-    ordered = df.orderBy(*order).withColumn("_rowid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ordered = staged(df.orderBy(*order).withColumn("_rowid", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(F.col("_rowid"), _PARTITION_SHIFT).alias("_part")
     counts = ordered.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -56,7 +58,7 @@ def running_total(df: DataFrame, order: list[Column | str], amount: str, name: s
     if df.count() <= SMALL_NUMBERING:
         total = F.sum(amount).over(Window.orderBy(*order).rowsBetween(*before))
         return df.withColumn(name, F.coalesce(total, F.lit(0)))
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ordered = staged(df.orderBy(*order).withColumn("_part", F.spark_partition_id()), "totalled")
     totals = ordered.groupBy("_part").agg(F.sum(amount).alias("_total"))
     offsets = totals.select("_part", F.sum("_total").over(Window.orderBy("_part").rowsBetween(*before)).alias("_before"))
     own = F.sum(amount).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(*before))

@@ -182,13 +182,14 @@ def draw_order(seed: int) -> list[Column]:
     return [random_key(seed, "draw", "id"), F.col("id")]
 
 
-def ranked_prefix(rows: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
+def ranked_prefix(rows: DataFrame, order: list[Column], n: int, rank_col: str = "rank", size: int | None = None) -> DataFrame:
     """The first ``n`` rows of ``rows`` in ``order`` with their 1-based rank.
 
     ``order`` starts with a hexadecimal key.  Small ``n`` uses a top-k, which
     keeps at most n rows per partition.  For large ``n`` a histogram of the
     keys' first digits gives the cut-off below which the n rows lie, so only
-    those and a few more are sorted and numbered, not the whole table.
+    those and a few more are sorted and numbered, not the whole table.  That is
+    left out when ``size``, the number of rows if known, shows that most are wanted.
     """
     if n <= 0:
         return rows.limit(0).withColumn(rank_col, F.lit(0).cast("bigint"))
@@ -197,6 +198,8 @@ def ranked_prefix(rows: DataFrame, order: list[Column], n: int, rank_col: str =
     if n <= TOP_K_LIMIT:
         top = keyed.orderBy(*keys).limit(n)
         ranked = top.withColumn(rank_col, F.row_number().over(Window.orderBy(*keys)).cast("bigint"))
+    elif size is not None and n > size / 2:
+        ranked = number_rows(keyed, keys, rank_col).where(F.col(rank_col) <= n)
     else:
         lead = F.substring(keys[0], 1, KEY_DIGITS)
         groups = keyed.groupBy(lead.alias("_lead")).agg(F.count(F.lit(1)).alias("_n"))
@@ -278,7 +281,8 @@ def draw_many(
     """
     spark = candidates.sparkSession
     eligible = eligible_candidates(candidates)
-    plan = staged(plan_requests(_request_facts(requests, prizes, candidates, collation), eligible.count()), "draw-plan")
+    pool = eligible.count()
+    plan = staged(plan_requests(_request_facts(requests, prizes, candidates, collation), pool), "draw-plan")
     nobody = F.lit(None).cast("string")
     without_winners = plan.where("winners = 0").select("request_id", nobody.alias("id"), nobody.alias("name"), "ERROR")
     total, slices = plan.agg(F.sum("winners"), F.count_if(F.col("winners") > 0)).first()
@@ -293,9 +297,9 @@ def draw_many(
     )
     place = F.col("rank") - 1
     winners = (
-        ranked_prefix(eligible, draw_order(seed), total)
+        ranked_prefix(eligible, draw_order(seed), total, size=pool)
         .withColumn("_bucket", F.floor(place / width))
-        .join(bounded_broadcast(parts, PRIZE_BROADCAST_ROWS), "_bucket")
+        .join(F.broadcast(parts) if slices <= AWARD_BROADCAST_ROWS else parts, "_bucket")
         .where(place.between(F.col("first"), F.col("last")))
         .select("request_id", "id", "name", "prize_id")
     )

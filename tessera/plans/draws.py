@@ -187,22 +187,29 @@ def current_candidates(spark: SparkSession, folder: str, root: str | None = None
     return allocation.assign_prizes(candidates, bounded_broadcast(awards, allocation.AWARD_BROADCAST_ROWS))
 
 
-def log_draw(spark: SparkSession, folder: str, store: TableStore, prize_name: str, draw_count: int, seed: int = SEED) -> DataFrame:
-    """One draw that leaves its report and, if accepted, one award row for each winner.
+def run_draw(spark: SparkSession, folder: str, store: TableStore, prize_name: str, draw_count: int, seed: int = SEED,
+             new_version: bool = False) -> DataFrame:
+    """One draw, published with its report.
 
-    The candidate table stays as it is.  Later draws and reports in the same
-    place take the logged awards into account.
+    An accepted draw logs one award row for each winner and leaves the
+    candidate table as it is: later draws and reports in the same place take the
+    log into account.  With ``new_version`` it writes a new candidate table instead.
     """
     candidates = current_candidates(spark, folder, store.root)
     outcome = allocation.draw(candidates, _prizes(spark, folder, store.root), prize_name, draw_count, seed)
-    paths = {"draw_report": store.stage(outcome.report, "draw_report")}
+    report = store.stage(outcome.report, "draw_report")
+    paths, ended = {"draw_report": report}, None
     if outcome.accepted:
-        winners = spark.read.parquet(paths["draw_report"]).where("ERROR IS NULL")
+        winners = spark.read.parquet(report).where("ERROR IS NULL")
         awards = winners.select("id", F.lit(outcome.prize_id).cast("bigint").alias("prize_id"))
-        entry = store.next_log_entry(AWARDS)
-        paths[entry] = store.stage(awards, entry)
-    store.point(paths)
-    return spark.read.parquet(paths["draw_report"])
+        if new_version:
+            new_table = allocation.assign_prizes(candidates, awards, draw_count <= allocation.AWARD_BROADCAST_ROWS)
+            paths["candidate"], ended = store.stage(new_table, "candidate"), AWARDS
+        else:
+            entry = store.next_log_entry(AWARDS)
+            paths[entry] = store.stage(awards, entry)
+    store.point(paths, ended)
+    return spark.read.parquet(report)
 
 
 def publish_candidates(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
@@ -220,11 +227,7 @@ def draw_round(spark: SparkSession, folder: str, prize_name: str = "Noise-Cancel
     it.  An accepted draw writes a new candidate table; in a long series of
     draws, ``new_version=False`` leaves that to a later :func:`publish_candidates`.
     """
-    store = job_store(spark, "draw", root)
-    report = log_draw(spark, folder, store, prize_name, draw_count, seed)
-    if new_version and store.read_log(AWARDS) is not None:
-        publish_candidates(spark, folder, store)
-    return report
+    return run_draw(spark, folder, job_store(spark, "draw", root), prize_name, draw_count, seed, new_version)
 
 
 DRAW_ROUND_SQL = _draw_sql("Noise-Cancelling Earbuds", 2)
@@ -273,7 +276,7 @@ def new_winners(spark: SparkSession, folder: str, prize_name: str = "Insulated T
     before = _candidates(spark, folder)
     prize_ids = _prizes(spark, folder).where(F.col("name") == F.lit(prize_name)).select(F.col("id").alias("prize_id"))
     snapshot = store.write(before.join(prize_ids, "prize_id", "left_semi").select("id"), "snapshot")
-    log_draw(spark, folder, store, prize_name, draw_count, seed)
+    run_draw(spark, folder, store, prize_name, draw_count, seed)
     return allocation.new_winners(current_candidates(spark, folder, store.root), snapshot, prize_ids)
 
 
