@@ -111,22 +111,22 @@ def served_questions(papers: DataFrame) -> DataFrame:
     return papers.select("attempt_id", "position", "question_id").dropDuplicates()
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Responses with exact repeats removed (combined map-side)."""
-    return responses.select("attempt_id", "question_id", "selected", "answered_at").dropDuplicates()
-
-
 def paper_answers(papers: DataFrame, responses: DataFrame) -> DataFrame:
     """Every paper question with its response facts.
 
     Columns: attempt_id, position, question_id, n (distinct responses to that
-    question), selected (the response when n = 1), answered (exactly one
-    response, with a non-empty selection).  Responses to questions off the
-    paper are dropped by the join.  Both sides are aggregated by
-    ``(attempt_id, question_id)``, so the join reuses their partitioning.
+    question: 0, 1, or 2 for several), selected (the response when n = 1),
+    answered (exactly one response, with a non-empty selection).  Responses to
+    questions off the paper are dropped by the join.  A question's responses are
+    all alike when the smallest equals the largest, which takes one aggregate
+    that combines before the shuffle, whatever the number of copies.  Both
+    sides are aggregated by ``(attempt_id, question_id)``, so the join reuses
+    their partitioning.
     """
-    per_question = distinct_responses(responses).groupBy("attempt_id", "question_id").agg(
-        F.count(F.lit(1)).alias("n"), F.first("selected").alias("selected")
+    given = F.struct("selected", "answered_at")
+    ends = responses.groupBy("attempt_id", "question_id").agg(F.min(given).alias("_low"), F.max(given).alias("_high"))
+    per_question = ends.select(
+        "attempt_id", "question_id", F.when(F.col("_low") == F.col("_high"), 1).otherwise(2).alias("n"), F.col("_low.selected").alias("selected")
     )
     served = (
         papers.select("attempt_id", "question_id", "position")
@@ -141,7 +141,7 @@ def paper_answers(papers: DataFrame, responses: DataFrame) -> DataFrame:
         "attempt_id",
         "position",
         "question_id",
-        n.alias("n"),
+        n.cast("bigint").alias("n"),
         F.when(n == 1, F.col("selected")).alias("selected"),
         ((n == 1) & F.col("selected").isNotNull() & (F.size("selected") > 0)).alias("answered"),
     )

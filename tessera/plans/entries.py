@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbering import spread
 from tessera.operators.appends import first_per_key
+from tessera.operators.competing import refused_batches
 from tessera.session import run_dir
 from tessera.sources.delimited import parse_tab_lines
 from tessera.tables import TableStore, read_table, staged
@@ -158,8 +159,7 @@ def file_verdicts(candidates: DataFrame, parsed: DataFrame) -> DataFrame:
 
     A file is refused at its first failing rule: a line rule, an id repeated
     within the file, or an id already in the table or in an earlier accepted
-    file.  Files that share ids are settled in rounds: a file that comes first
-    for all its ids is accepted, and the others that want those ids are refused.
+    file.  Files that share ids are settled by :func:`refused_batches`.
     Returns ``file`` and ``rule``, which is null for an accepted file.
     """
     rank = F.array_position(F.array(*[F.lit(r) for r in LINE_RULES]), F.get(line_rules(parsed), 0))
@@ -183,18 +183,8 @@ def file_verdicts(candidates: DataFrame, parsed: DataFrame) -> DataFrame:
     summary = staged(summary, "load-files")
     wanted = keyed.join(summary.where("rule IS NULL").select("file"), "file", "left_semi").select("id", "file")
     shared = wanted.groupBy("id").agg((F.min("file") != F.max("file")).alias("_shared")).where("_shared").select("id")
-    claims = staged(wanted.join(shared, "id", "left_semi"), "load-claims")
-    refused = claims.select("file").limit(0)
-    while not claims.isEmpty():
-        firsts = claims.groupBy("id").agg(F.min("file").alias("_first"))
-        accepted = claims.join(firsts, "id").groupBy("file").agg(F.min(F.col("file") == F.col("_first")).alias("_all")).where("_all")
-        accepted = staged(accepted.select("file"), "load-accepted")
-        taken = claims.join(accepted, "file", "left_semi").select("id")
-        losers = claims.join(taken, "id", "left_semi").select("file").distinct().join(accepted, "file", "left_anti")
-        losers = staged(losers, "load-refused")
-        refused = refused.union(losers)
-        claims = staged(claims.join(accepted.union(losers), "file", "left_anti"), "load-claims")
-    late = refused.select("file", F.lit("id_exists").alias("_late"))
+    refused = refused_batches(wanted.join(shared, "id", "left_semi").select(F.col("file").alias("batch"), F.col("id").alias("key")))
+    late = refused.select(F.col("batch").alias("file"), F.lit("id_exists").alias("_late"))
     return summary.join(late, "file", "left").select("file", F.coalesce("rule", "_late").alias("rule"))
 
 

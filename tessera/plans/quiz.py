@@ -321,18 +321,31 @@ def grade_multi(spark: SparkSession, folder: str) -> DataFrame:
 GRADE_MULTI_SQL = f"SELECT attempt_id, position, question_id, is_correct FROM ({GRADED_SQL}) WHERE correct IS NOT NULL AND NOT single"
 
 
-def _grade(spark: SparkSession, folder: str):
-    """Scores, checks and graded questions over one paper/response join."""
-    answers = assessment.paper_answers(_papers(spark, folder), _responses(spark, folder))
+def answer_sheets(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every paper question with its response, joined and written once, each attempt's rows together.
+
+    All grading jobs start from this table.  Jobs given the same ``root`` share
+    one: the first writes it, so later responses need a new ``root``.
+    """
+    store = TableStore(spark, root) if root else None
+    if store and store.exists("answer_sheet"):
+        return store.read("answer_sheet")
+    answers = assessment.paper_answers(_papers(spark, folder), _responses(spark, folder)).repartition("attempt_id")
+    return store.write(answers, "answer_sheet") if store else staged(answers, "answer-sheet")
+
+
+def _grade(spark: SparkSession, folder: str, root: str | None = None):
+    """Scores, checks and graded questions over the answer sheets."""
+    answers = answer_sheets(spark, folder, root)
     attempts = _attempts(spark, folder)
     checks = assessment.attempt_checks(attempts, answers)
     graded = assessment.grade_answers(answers, _bank(spark, folder))
     return assessment.score_attempts(graded, checks, attempts), checks, graded
 
 
-def grade_attempts(spark: SparkSession, folder: str) -> DataFrame:
+def grade_attempts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Validate and score every attempt; writes the scores and the rejected attempts."""
-    scores, checks, _ = _grade(spark, folder)
+    scores, checks, _ = _grade(spark, folder, root)
     store = TableStore(spark, run_dir(spark, "grade_attempts"))
     rejected = checks.where(~F.col("valid")).select("attempt_id", "reason")
     return store.write_all({"rejected_attempts": rejected, "scores": scores})["scores"]
@@ -341,9 +354,9 @@ def grade_attempts(spark: SparkSession, folder: str) -> DataFrame:
 GRADE_ATTEMPTS_SQL = SCORES_SQL
 
 
-def review_wrong_answers(spark: SparkSession, folder: str) -> DataFrame:
+def review_wrong_answers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each missed question of each gradable attempt with every correct option."""
-    _, checks, graded = _grade(spark, folder)
+    _, checks, graded = _grade(spark, folder, root)
     return assessment.review_wrong_answers(graded, checks)
 
 
@@ -356,9 +369,9 @@ WHERE NOT g.is_correct AND g.correct IS NOT NULL
 """
 
 
-def question_stats(spark: SparkSession, folder: str) -> DataFrame:
+def question_stats(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Times each bank question was graded in gradable attempts, and the share right."""
-    _, checks, graded = _grade(spark, folder)
+    _, checks, graded = _grade(spark, folder, root)
     return assessment.question_stats(graded, checks, _bank(spark, folder))
 
 
@@ -371,18 +384,18 @@ FROM question q LEFT JOIN s USING (question_id)
 """
 
 
-def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def score_distribution(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """How many gradable attempts have each score."""
-    scores, _, _ = _grade(spark, folder)
+    scores, _, _ = _grade(spark, folder, root)
     return assessment.score_distribution(scores)
 
 
 SCORE_DISTRIBUTION_SQL = f"SELECT score, CAST(count(*) AS BIGINT) AS attempts FROM ({SCORES_SQL}) GROUP BY score"
 
 
-def participant_best_score(spark: SparkSession, folder: str) -> DataFrame:
+def participant_best_score(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each participant's best score, graded attempts and the attempt that first reached it."""
-    scores, _, _ = _grade(spark, folder)
+    scores, _, _ = _grade(spark, folder, root)
     return assessment.best_scores(scores, _attempts(spark, folder))
 
 
@@ -394,14 +407,14 @@ GROUP BY participant
 """
 
 
-def participant_attempt_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def participant_attempt_timeline(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each participant's attempts in start order, with the change in score.
 
     The change compares with the participant's latest earlier attempt that has
     a score.  Places are numbered across the cluster, so a shared kiosk name
     with very many attempts is no single task's work.
     """
-    scores, _, _ = _grade(spark, folder)
+    scores, _, _ = _grade(spark, folder, root)
     given = read_table(spark, folder, "attempt", ["attempt_id", "participant", "started_at"]).where("participant <> ''").distinct()
     rows = given.join(scores.select("attempt_id", "score"), "attempt_id", "left")
     placed = staged(number_rows(rows, ["participant", "started_at", "attempt_id"], "_place"), "timeline")
@@ -519,7 +532,7 @@ def regrade_with_revised_bank(spark: SparkSession, folder: str) -> DataFrame:
     questions, unreadable = parse_bank_documents(read_table(spark, folder, "bank_file", ["path", "body"]))
     paths = {"unreadable_documents": store.stage(unreadable, "unreadable_documents")}
     paths["question"] = store.stage(upsert_questions(_bank(spark, folder), questions), "question")
-    answers = staged(assessment.paper_answers(_papers(spark, folder), _responses(spark, folder)), "answers")
+    answers = answer_sheets(spark, folder)
     changes = assessment.compare_banks(answers, _attempts(spark, folder), _bank(spark, folder), spark.read.parquet(paths["question"]))
     paths["score_changes"] = store.stage(changes, "score_changes")
     scores = spark.read.parquet(paths["score_changes"]).select(
@@ -535,9 +548,9 @@ FROM ({SCORES_SQL}) o JOIN ({_scores_sql(_graded_sql(f"({UPSERT_QUESTION_BANK_SQ
 """
 
 
-def question_option_report(spark: SparkSession, folder: str) -> DataFrame:
+def question_option_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """How often each answer option was picked, and the mean score of those who picked it."""
-    _, checks, graded = _grade(spark, folder)
+    _, checks, graded = _grade(spark, folder, root)
     rows = assessment.gradable_questions(graded, checks).select("attempt_id", "question_id", "selected", "points")
     return assessment.option_report(staged(rows, "graded"), _bank(spark, folder))
 
@@ -555,14 +568,14 @@ FROM o LEFT JOIN n USING (question_id) LEFT JOIN p USING (question_id, content)
 """
 
 
-def paper_adjusted_scores(spark: SparkSession, folder: str) -> DataFrame:
+def paper_adjusted_scores(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Scores made comparable although papers differ in difficulty.
 
     ``adjusted_score`` is 100 times the attempt's mean chance of a right answer
     over all questions that were answered anywhere.  Questions absent from the
     bank are left out.  Publishes the question difficulties and the scores.
     """
-    scores, checks, graded = _grade(spark, folder)
+    scores, checks, graded = _grade(spark, folder, root)
     difficulties, abilities = item_response.fit(assessment.gradable_questions(graded, checks).where("correct IS NOT NULL"))
     rated = scores.select("attempt_id", "participant", "score").join(abilities, "attempt_id", "left").fillna(0.0, ["ability"])
     adjusted = item_response.mean_chance(staged(rated, "abilities"), difficulties).select(

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+from tessera.functions.graph import connected_components
+from tessera.operators import competing
 from tessera.plans.entries import LINE_RULES, file_verdicts, ignore_new_entries
 from tessera.plans.prizes import ingest_scripts, parse_scripts
 from tessera.sources.delimited import parse_tab_lines
@@ -81,3 +85,44 @@ def test_prize_scripts_accept_or_refuse_alone(spark):
     assert dict(map(tuple, refusals.collect())) == {
         "2.sql": "name_exists", "3.sql": "level_negative", "4.sql": "name_exists", "5.sql": "name_null", "6.sql": "unparsed"
     }
+
+
+def _sequential(claims):
+    """Refused batches, one batch after the other."""
+    taken, refused, wanted = set(), set(), {}
+    for batch, key in claims:
+        wanted.setdefault(batch, set()).add(key)
+    for batch in sorted(wanted):
+        if wanted[batch] & taken:
+            refused.add(batch)
+        else:
+            taken |= wanted[batch]
+    return refused
+
+
+def test_a_long_chain_of_files_is_settled_at_once(spark, monkeypatch):
+    chain = [(f"f{i:04}", f"id{k}") for i in range(1000) for k in (i, i + 1)]
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("chain", "chained files")
+    try:
+        got = {r.batch for r in competing.refused_batches(spark.createDataFrame(chain, "batch string, key string")).collect()}
+        assert len(tracker.getJobIdsForGroup("chain")) < 10
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert got == _sequential(chain) == {f"f{i:04}" for i in range(1, 1000, 2)}
+
+
+def test_groups_of_competing_files_of_any_size(spark, monkeypatch):
+    pick = random.Random(4)
+    claims = sorted({(f"{g}-{pick.randrange(30)}", f"{g}.{pick.randrange(40)}") for g in range(6) for _ in range(10 + 12 * g)})
+    rows = spark.createDataFrame(claims, "batch string, key string").repartition(5)
+    for most in (1000, 40, 0):  # one task, a task for each small group, rounds for all
+        monkeypatch.setattr(competing, "TASK_CLAIMS", most)
+        assert {r.batch for r in competing.refused_batches(rows).collect()} == _sequential(claims)
+
+
+def test_components_of_a_sorted_chain(spark):
+    edges = [(f"n{i:03}", f"n{i + 1:03}") for i in range(200) if i != 99] + [("x", "y"), ("x", "x")]
+    got = dict(connected_components(spark.createDataFrame(edges, "a string, b string")).collect())
+    sides = [{got[f"n{i:03}"] for i in part} for part in (range(100), range(100, 201))]
+    assert [len(s) for s in sides] == [1, 1] and sides[0] != sides[1] and got["x"] == got["y"] and len(got) == 203

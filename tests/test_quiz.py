@@ -6,6 +6,9 @@ from collections import Counter
 
 
 from tessera.operators import assessment, sampling
+from tessera.plans import quiz
+from tessera.tables import read_table
+from tests.conftest import rows_of
 
 BANK_SCHEMA = "question_id string, title string, description string, level string, type string, answers array<struct<content:string,isCorrect:boolean>>"
 
@@ -89,3 +92,16 @@ def test_bank_report_flags(spark):
     got = sorted(map(tuple, assessment.bank_consistency(bank).collect()))
     assert got == [("e", "no_correct_option"), ("e", "no_options"), ("r", "repeated_option"),
                    ("z", "no_correct_option"), ("z", "type_mismatch")]
+
+
+def test_grading_jobs_share_the_answer_sheets(spark, data_root, tmp_path):
+    folder, root = f"{data_root}/odd", str(tmp_path)
+    jobs = (quiz.question_stats, quiz.review_wrong_answers, quiz.grade_attempts, quiz.question_option_report)
+    assert [rows_of(job(spark, folder, root)) for job in jobs] == [rows_of(job(spark, folder)) for job in jobs]
+    assert len(list((tmp_path / "answer_sheet").iterdir())) == 1
+
+
+def test_responses_are_shuffled_once(spark, data_root):
+    papers, responses = (read_table(spark, f"{data_root}/odd", name) for name in ("paper", "response"))
+    plan = assessment.paper_answers(papers, responses)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # papers and responses, once each
