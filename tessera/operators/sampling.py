@@ -3,8 +3,8 @@
 Every attempt ranks the whole bank by ``md5('<seed>:paper:<attempt_id>:<question_id>')``
 and keeps the first n; every served question orders its options by
 ``md5('<seed>:option:<attempt_id>:<question_id>:<content>')``.  Both are
-computed inside each row from the bank's ids, so no attempt-by-question rows
-are materialised and no shuffle is needed.
+computed inside each row from lists of the bank's ids, so no attempt-by-question
+rows are materialised, and a bank of up to ``CHUNK_QUESTIONS`` needs no shuffle.
 """
 
 from __future__ import annotations
@@ -16,11 +16,15 @@ from tessera.functions.numbering import bounded_broadcast, spread
 
 # Banks of at most this many rows are broadcast; larger ones are joined by a shuffle.
 MAX_BANK = 100_000
+# Questions that an attempt ranks at a time.
+CHUNK_QUESTIONS = 5_000
 
 
-def bank_ids(bank: DataFrame) -> DataFrame:
-    """One row with the sorted distinct question ids of the bank."""
-    return bank.agg(F.sort_array(F.collect_set("question_id")).alias("_bank"))
+def bank_chunks(bank: DataFrame) -> tuple[DataFrame, int]:
+    """The bank's distinct question ids in rows ``_chunk, _ids`` of about ``CHUNK_QUESTIONS`` each, and their number."""
+    chunks = -(-bank.count() // CHUNK_QUESTIONS) or 1
+    chunk = F.pmod(F.xxhash64("question_id"), F.lit(chunks)).alias("_chunk")
+    return bank.groupBy(chunk).agg(F.collect_set("question_id").alias("_ids")), chunks
 
 
 def _paper_key(seed: int, attempt_id: Column, question_id: Column) -> Column:
@@ -28,13 +32,25 @@ def _paper_key(seed: int, attempt_id: Column, question_id: Column) -> Column:
 
 
 def sample_papers(attempts: DataFrame, bank: DataFrame, seed: int, n: int = 20) -> DataFrame:
-    """``attempt_id, position, question_id``: min(n, bank) distinct questions per attempt."""
+    """``attempt_id, position, question_id``: min(n, bank) distinct questions per attempt.
+
+    Every attempt takes its first n questions from each chunk of the bank.  With
+    several chunks, these short lists meet by attempt and give the first n of
+    all; repeated attempt rows get a paper each.
+    """
+    chunks, n_chunks = bank_chunks(bank)
     ranked = F.sort_array(
-        F.transform("_bank", lambda q: F.struct(_paper_key(seed, F.col("attempt_id"), q).alias("h"), q.alias("q")))
+        F.transform("_ids", lambda q: F.struct(_paper_key(seed, F.col("attempt_id"), q).alias("h"), q.alias("q")))
     )
-    chosen = F.slice(ranked, 1, n)
-    served = spread(attempts).join(F.broadcast(bank_ids(bank)))  # a single row holds the whole bank
-    return served.select("attempt_id", F.posexplode(chosen).alias("_pos", "_pick")).select(
+    asked = spread(attempts).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_chunks - 1).cast("bigint"))))
+    chunks = F.broadcast(chunks) if n_chunks <= MAX_BANK // CHUNK_QUESTIONS else chunks
+    served = asked.join(chunks, "_chunk").select("attempt_id", F.slice(ranked, 1, n).alias("_first"))
+    if n_chunks > 1:
+        lists = served.groupBy("attempt_id").agg(F.flatten(F.collect_list("_first")).alias("_all"), F.count(F.lit(1)).alias("_lists"))
+        best = F.slice(F.sort_array(F.array_distinct("_all")), 1, n).alias("_first")
+        rows = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_lists") / n_chunks)))
+        served = lists.select("attempt_id", best, rows)
+    return served.select("attempt_id", F.posexplode("_first").alias("_pos", "_pick")).select(
         "attempt_id", (F.col("_pos") + 1).cast("int").alias("position"), F.col("_pick.q").alias("question_id")
     )
 

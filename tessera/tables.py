@@ -26,14 +26,15 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, *parts: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Cuts the lineage with files every executor can see, so a lost executor
-    costs a reread and never a second run of what came before.
+    costs a reread and never a second run of what came before.  Rows are kept
+    apart by the columns ``parts``: who asks for one of their values reads only that part.
     """
     path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

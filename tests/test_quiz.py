@@ -105,3 +105,14 @@ def test_responses_are_shuffled_once(spark, data_root):
     papers, responses = (read_table(spark, f"{data_root}/odd", name) for name in ("paper", "response"))
     plan = assessment.paper_answers(papers, responses)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2  # papers and responses, once each
+
+
+def test_papers_from_a_bank_in_chunks(spark, monkeypatch):
+    attempts = spark.createDataFrame([(i,) for i in [*range(30), 7, 7]], "attempt_id bigint")
+    bank = spark.range(200).selectExpr("'q' || id AS question_id").unionAll(spark.createDataFrame([("q3",)], "question_id string"))
+    whole = rows_of(sampling.sample_papers(attempts, bank, 42))
+    assert len(whole) == 32 * 20
+    monkeypatch.setattr(sampling, "CHUNK_QUESTIONS", 30)
+    for most in (100_000, 0):  # chunks broadcast, or joined by a shuffle
+        monkeypatch.setattr(sampling, "MAX_BANK", most)
+        assert rows_of(sampling.sample_papers(attempts, bank, 42)) == whole
