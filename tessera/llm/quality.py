@@ -22,6 +22,7 @@ from tessera.llm.shingles import mix64, word_hashes
 from tessera.tables import read_table
 
 BUCKETS = 1 << 14
+GOOD_TEXTS = 200_000
 
 
 def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,8 +48,15 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
-    """log p(bucket | good texts) - log p(bucket | all texts), from the counts of every text."""
-    marked = docs.join(good.select("doc_id", F.lit(True).alias("good")), "doc_id", "left").select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("good", F.lit(False)).alias("good"))
+    """log p(bucket | good texts) - log p(bucket | all texts).
+
+    Every text counts for the second.  The first is fitted to about
+    ``GOOD_TEXTS`` of the good documents at most, chosen by a hash of their ids,
+    so that their ids can go to the texts and no text moves.
+    """
+    share = int(min(1.0, GOOD_TEXTS / max(1, good.count())) * 2**30)
+    chosen = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**30)) < share).select("doc_id", F.lit(True).alias("good"))
+    marked = docs.join(F.broadcast(chosen), "doc_id", "left").select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("good", F.lit(False)).alias("good"))
     summed = marked.mapInArrow(_counts, "bucket bigint, n_raw bigint, n_good bigint").groupBy("bucket").agg(F.sum("n_raw"), F.sum("n_good"))
     counts = np.ones((2, BUCKETS))
     for bucket, raw, chosen in summed.collect():  # at most BUCKETS rows

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -67,6 +68,21 @@ def test_quality_draws_what_resembles_the_good_texts(spark, odd_docs, odd_rows,
     assert resample(no_docs, good, 0.5).count() == 0
 
 
+def test_quality_weights_equal_plain_counts(spark):
+    from tessera.llm import quality
+
+    rows = [(i, prose(i % 40, 12)) for i in range(60)] + [(60, None), (None, "lost id")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = quality.log_ratios(docs, spark.createDataFrame([(i,) for i in range(0, 60, 4)], "doc_id bigint"))
+    raw, good = np.ones(quality.BUCKETS), np.ones(quality.BUCKETS)
+    for doc_id, text in rows:
+        buckets, _ = quality.ngram_buckets(pa.array([text or ""]))
+        np.add.at(raw, buckets, 1)
+        if doc_id is not None and doc_id < 60 and doc_id % 4 == 0:
+            np.add.at(good, buckets, 1)
+    assert np.allclose(got, np.log(good / good.sum()) - np.log(raw / raw.sum()))
+
+
 def test_cube_steps_keep_both_totals():
     rng = np.random.default_rng(2)
     size, chance = rng.integers(1, 500, 1000).astype(float), rng.random(1000)
