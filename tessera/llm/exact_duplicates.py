@@ -17,13 +17,13 @@ from __future__ import annotations
 import hashlib
 import pickle
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import documents, staged
+from tessera.llm.common import documents, staged_rows
 
 TABLE_BYTES = 96 << 20
 FAN_OUT = 16
@@ -123,9 +123,8 @@ def _batch(records: Iterable[Record]) -> pa.RecordBatch:
 _RECORD = "text string, digest binary, nameless boolean, doc_id bigint, row bigint, copies bigint"
 
 
-def _resolved(docs: DataFrame) -> DataFrame:
-    """``docs`` as column ``doc`` with its digest, the copy that stays and the number of copies."""
-    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
+def _resolved(rows: DataFrame) -> DataFrame:
+    """``rows`` (row, doc) with the text's digest, the copy that stays and the number of copies."""
     text = normalised(F.col("doc.text"))
     marked = rows.select("row", "doc", F.unhex(F.sha2(text, 256)).alias("digest"))
     texts = marked.select("row", F.col("doc.doc_id").cast("bigint").alias("doc_id"), text.alias("text"), "digest")
@@ -146,14 +145,17 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` (of the normalised
     text); an empty table gives an empty result.
     """
-    return _resolved(docs.select("doc_id", "text")).select(
+    return _resolved(staged_rows(docs.select("doc_id", "text"))).select(
         F.col("doc.doc_id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns as they were."""
-    return _resolved(docs).where("kept").select("doc.*")
+def drop_exact_duplicates(docs: DataFrame, number: Callable[[DataFrame], DataFrame] = staged_rows) -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns as they were.
+
+    ``number=scanned_rows`` saves the copy of a table read straight from Parquet.
+    """
+    return _resolved(number(docs)).where("kept").select("doc.*")
 
 
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ source is left, where the last entries are rounded.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numbering import number_rows
-from tessera.llm.common import documents, staged
+from tessera.llm.common import documents, staged, staged_rows
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
@@ -170,9 +171,14 @@ def mix_shares(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     return decide_copies(sized, weights, most).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as the mix takes it, with its columns as they were."""
-    rows = staged(_numbered(docs), "documents")
+def mix(
+    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, number: Callable[[DataFrame], DataFrame] = staged_rows
+) -> DataFrame:
+    """The mixed corpus: each row of ``docs`` as often as the mix takes it, with its columns as they were.
+
+    ``number=scanned_rows`` saves the copy of a table read straight from Parquet.
+    """
+    rows = number(docs)
     copies = decide_copies(staged(_sized(rows), "sizes"), weights, most).where("copies > 0").select("row", "copies")
     repeated = rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select("doc.*")

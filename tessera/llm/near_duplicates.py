@@ -20,14 +20,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import documents, slices, staged
+from tessera.llm.common import documents, slices, staged, staged_rows
 from tessera.llm.components import connected_components
 from tessera.llm.shingles import mix64, shingle_sets
 
@@ -228,12 +228,15 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(documents(spark, folder, "doc_id", "text"), size=3, threshold=0.85)
 
 
-def drop_near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, size: int = 5, threshold: float = 0.8, number: Callable[[DataFrame], DataFrame] = staged_rows
+) -> DataFrame:
     """The rows of ``docs`` that stay, one of each group, with their columns as they were.
 
-    The smallest doc_id stays (null ids last); of rows that repeat it, one stays.
+    The smallest doc_id stays (null ids last); of rows that repeat it, one
+    stays.  ``number=scanned_rows`` saves the copy of a table read straight from Parquet.
     """
-    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
+    rows = number(docs)
     groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")), size, threshold)
     groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
     doc_id = F.col("doc.doc_id").cast("bigint")
