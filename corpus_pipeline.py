@@ -1,7 +1,7 @@
 """From raw documents to packed training batches.
 
-Each stage takes (spark, docs, folder) and returns a DataFrame; it works on
-everything the stage before it kept.  ``run`` writes the result of each stage
+Each stage takes (spark, docs, folder), with ``docs`` read straight from
+Parquet files, and returns a DataFrame; it works on everything the stage before it kept.  ``run`` writes the result of each stage
 as Parquet in the shared folder and reads it back for the next, so a lost
 executor never repeats an earlier stage.  All but the last return the columns
 of ``documents``.  Null and empty texts, repeated rows, extra columns and an
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import staged
+from tessera.llm.common import scanned_rows, staged
 from tessera.llm.exact_duplicates import drop_exact_duplicates
 from tessera.llm.mixing import mix
 from tessera.llm.near_duplicates import drop_near_duplicates
@@ -30,17 +30,17 @@ def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
-    return drop_exact_duplicates(docs)
+    return drop_exact_duplicates(docs, scanned_rows)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, number=scanned_rows)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source's documents as often as its target weight asks for."""
-    return mix(docs)
+    return mix(docs, number=scanned_rows)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
