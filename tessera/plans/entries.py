@@ -209,3 +209,28 @@ def approx_distinct_entrants(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct ids among the parsed load lines (HyperLogLog++)."""
     ids = _parsed(spark, folder).where((F.col("status") == "ok") & F.col("id").isNotNull())
     return ids.agg(F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("entrants"))
+
+
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def double_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """People in the loaded draw pool under several ids that differ only in case (A-Z) or outer white space.
+
+    Rows ``person`` (the common form of the ids), ``entries``, ``ids`` and
+    ``prizes`` (how many of the ids hold one), so that extra chances can be
+    removed before a draw.
+    """
+    pool, _ = ignore_new_entries(_candidates(spark, folder), _parsed(spark, folder))
+    person = F.translate(F.regexp_replace("id", r"^[ \t\r\n]+|[ \t\r\n]+$", ""), UPPER, LOWER)
+    people = pool.withColumn("person", person).where("person <> ''").groupBy("person")
+    found = people.agg(F.count(F.lit(1)).alias("entries"), F.sort_array(F.collect_list("id")).alias("ids"), F.count("prize_id").alias("prizes"))
+    return found.where("entries > 1")
+
+
+DOUBLE_ENTRIES_SQL = f"""
+SELECT person, CAST(count(*) AS BIGINT) AS entries, list(id ORDER BY id) AS ids, CAST(count(prize_id) AS BIGINT) AS prizes
+FROM (SELECT id, prize_id, translate(trim(id, ' ' || chr(9) || chr(13) || chr(10)), '{UPPER}', '{LOWER}') AS person
+      FROM ({LOAD_ENTRIES_IGNORE_SQL}))
+WHERE person <> '' GROUP BY person HAVING count(*) > 1
+"""

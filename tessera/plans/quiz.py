@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.numbering import number_rows
+from tessera.functions.numbering import number_rows, running_total
 from tessera.operators import assessment, item_response, sampling
 from tessera.session import run_dir
 from tessera.sources.question_bank import BANK_COLUMNS, parse_bank_documents, upsert_questions
@@ -583,3 +583,31 @@ def paper_adjusted_scores(spark: SparkSession, folder: str, root: str | None = N
     )
     store = job_store(spark, "adjusted_scores")
     return store.write_all({"question_difficulty": difficulties, "adjusted_scores": adjusted})["adjusted_scores"]
+
+
+def quiz_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """For each hour in which attempts start: how many start, and the most that were open at one moment.
+
+    An attempt is open from its start until just before its submission;
+    unsubmitted ones are left out.  The number of open attempts is a running
+    total over all starts and submissions, taken across the cluster.
+    """
+    at = F.col("at")
+    hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0)).alias("hour")
+    sittings = read_table(spark, folder, "attempt", ["started_at", "submitted_at"]).where("submitted_at > started_at")
+    starts = sittings.select(F.col("started_at").alias("at"), F.lit(1).alias("started"), F.lit(1).alias("change"))
+    ends = sittings.select(F.col("submitted_at").alias("at"), F.lit(0).alias("started"), F.lit(-1).alias("change"))
+    hours = starts.select(hour).distinct().select(F.col("hour").alias("at"), F.lit(0).alias("started"), F.lit(0).alias("change"))
+    moments = starts.union(ends).union(hours).groupBy("at").agg(F.sum("started").alias("started"), F.sum("change").alias("change"))
+    loads = running_total(staged(moments, "moments"), [at], "change", "before")
+    per_hour = loads.groupBy(hour).agg(F.sum("started").alias("started"), F.max(F.col("before") + F.col("change")).alias("peak"))
+    return per_hour.where("started > 0")
+
+
+QUIZ_PEAK_LOAD_SQL = """
+WITH a AS (SELECT started_at AS s, submitted_at AS e, date_trunc('hour', started_at) AS hour FROM attempt WHERE submitted_at > started_at),
+m AS (SELECT hour, hour AS t FROM a UNION SELECT hour, s FROM a),
+o AS (SELECT m.hour, m.t, count(*) FILTER (WHERE a.s <= m.t AND a.e > m.t) AS n FROM m, a GROUP BY m.hour, m.t)
+SELECT hour, (SELECT CAST(count(*) AS BIGINT) FROM a WHERE a.hour = o.hour) AS started, CAST(max(n) AS BIGINT) AS peak
+FROM o GROUP BY hour
+"""
