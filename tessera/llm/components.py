@@ -12,9 +12,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns ``a`` and ``b``).
 
     Each round renames every node to its smallest neighbour and drops edges
-    that became loops, which at least halves the nodes of every component; the
-    component's smallest node keeps its name throughout.  Then the renamings
-    are followed in order.  Edges with a null end are ignored; an empty table
+    that became loops; the component's smallest node keeps its name throughout.
+    Then the renamings are followed in order.  Nodes should be named at random,
+    like digests: a chain in the order of its names loses only a few nodes a round.  Edges with a null end are ignored; an empty table
     gives an empty result.  Rounds are written to the shared folder, and only
     an edge count reaches the driver.
     """
