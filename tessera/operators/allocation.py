@@ -270,24 +270,20 @@ def draw(
     return DrawOutcome(assign_prizes(candidates, awards, few), report, awards, True, checked["prize_id"])
 
 
-def draw_many(
-    candidates: DataFrame, prizes: DataFrame, requests: DataFrame, seed: int, collation: str | None = None
-) -> DrawOutcome:
-    """Apply draw requests in ``request_id`` order, each seeing earlier awards.
-
-    Equivalent to calling :func:`draw` once per request, but the candidates are
-    ranked once: :func:`plan_requests` gives every accepted request its places in
-    that one ranking, and the people at those places win.
+def award_places(
+    people: DataFrame, order: list[Column], candidates: DataFrame, prizes: DataFrame, requests: DataFrame, collation: str | None = None
+) -> tuple[DataFrame, DataFrame, int]:
+    """Apply draw requests in ``request_id`` order to ``people``, each seeing earlier awards.
+
+    The people are ranked once by ``order``: :func:`plan_requests` gives every
+    accepted request its places in that one ranking, and the people at those
+    places win.  ``candidates`` tells who holds a prize already.  Returns the
+    plan, the winners (``people`` with ``request_id`` and ``prize_id``) and their number.
     """
-    spark = candidates.sparkSession
-    eligible = eligible_candidates(candidates)
-    pool = eligible.count()
+    pool = people.count()
     plan = staged(plan_requests(_request_facts(requests, prizes, candidates, collation), pool), "draw-plan")
-    nobody = F.lit(None).cast("string")
-    without_winners = plan.where("winners = 0").select("request_id", nobody.alias("id"), nobody.alias("name"), "ERROR")
-    total, slices = plan.agg(F.sum("winners"), F.count_if(F.col("winners") > 0)).first()
-    if not total:
-        return DrawOutcome(candidates, without_winners, spark.createDataFrame([], "id string, prize_id bigint"), False)
+    total, slices = plan.agg(F.coalesce(F.sum("winners"), F.lit(0)), F.count_if(F.col("winners") > 0)).first()
+
     # Places are matched to slices by a coarse bucket of the place.  There are
     # at least as many buckets as slices, so few slices meet in one.
     width = max(1, total // max(4096, slices))
@@ -297,12 +293,29 @@ def draw_many(
     )
     place = F.col("rank") - 1
     winners = (
-        ranked_prefix(eligible, draw_order(seed), total, size=pool)
+        ranked_prefix(people, order, total, size=pool)
         .withColumn("_bucket", F.floor(place / width))
         .join(F.broadcast(parts) if slices <= AWARD_BROADCAST_ROWS else parts, "_bucket")
         .where(place.between(F.col("first"), F.col("last")))
-        .select("request_id", "id", "name", "prize_id")
+        .select(*people.columns, "request_id", "prize_id")
     )
+    return plan, winners, total
+
+
+def draw_many(
+    candidates: DataFrame, prizes: DataFrame, requests: DataFrame, seed: int, collation: str | None = None
+) -> DrawOutcome:
+    """Apply draw requests in ``request_id`` order, each seeing earlier awards.
+
+    Equivalent to calling :func:`draw` once per request, but the candidates are
+    ranked only once.
+    """
+    spark = candidates.sparkSession
+    plan, winners, total = award_places(eligible_candidates(candidates), draw_order(seed), candidates, prizes, requests, collation)
+    nobody = F.lit(None).cast("string")
+    without_winners = plan.where("winners = 0").select("request_id", nobody.alias("id"), nobody.alias("name"), "ERROR")
+    if not total:
+        return DrawOutcome(candidates, without_winners, spark.createDataFrame([], "id string, prize_id bigint"), False)
     winners = staged(winners, "draw-winners")
     report = winners.select("request_id", "id", "name", nobody.alias("ERROR")).unionByName(without_winners)
     awards = winners.select("id", "prize_id")

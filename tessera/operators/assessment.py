@@ -320,6 +320,32 @@ def best_scores(scores: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def shown_answer_effect(graded: DataFrame, attempts: DataFrame) -> DataFrame:
+    """``attempt_id, participant, score, shown, shown_right, other_rate`` per repeated attempt.
+
+    ``graded`` holds the graded questions of gradable attempts.  After grading,
+    people see the right answers to what they missed, so a question counts as
+    ``shown`` once the same participant got it wrong in an earlier attempt.
+    Questions without a right answer to show count among the others.  The
+    earliest miss of each question decides, so attempts are never paired.
+    """
+    turns = attempts.select("attempt_id", "participant", F.struct("started_at", "attempt_id").alias("_turn"))
+    timed = graded.join(turns, "attempt_id").select("attempt_id", "participant", "question_id", "_turn", "is_correct", "points", "correct")
+    missed = timed.where(~F.col("is_correct") & (F.size("correct") > 0))
+    first_missed = missed.groupBy("participant", "question_id").agg(F.min("_turn").alias("_missed"))
+    seen = F.coalesce(F.col("_missed") < F.col("_turn"), F.lit(False))
+    per_attempt = timed.join(first_missed, ["participant", "question_id"], "left").groupBy("attempt_id", "participant", "_turn").agg(
+        F.sum("points").cast("bigint").alias("score"),
+        F.count_if(seen).alias("shown"),
+        F.count_if(seen & F.col("is_correct")).alias("shown_right"),
+        F.avg(F.when(~seen, F.col("is_correct").cast("int"))).alias("other_rate"),
+    )
+    first_turns = timed.groupBy("participant").agg(F.min("_turn").alias("_first"))
+    return per_attempt.join(first_turns, "participant").where(F.col("_turn") > F.col("_first")).select(
+        "attempt_id", "participant", "score", "shown", "shown_right", "other_rate"
+    )
+
+
 def response_anomalies(papers: DataFrame, responses: DataFrame, bank: DataFrame) -> DataFrame:
     """``attempt_id, question_id, issue`` for responses the quiz form could not produce."""
     rows = responses.select("attempt_id", "question_id", "selected", "answered_at")

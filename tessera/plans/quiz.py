@@ -438,6 +438,30 @@ FROM a WINDOW w AS (PARTITION BY participant ORDER BY started_at, attempt_id)
 """
 
 
+def shown_answer_effect(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """How much of a repeated attempt's score comes from questions whose answers were shown before."""
+    _, checks, graded = _grade(spark, folder, root)
+    return assessment.shown_answer_effect(assessment.gradable_questions(graded, checks), _attempts(spark, folder))
+
+
+SHOWN_ANSWER_EFFECT_SQL = f"""
+WITH g AS MATERIALIZED (
+  SELECT attempt_id, participant, started_at, question_id, is_correct, len(correct) > 0 AS has_answer
+  FROM ({GRADED_SQL}) JOIN attempt USING (attempt_id)
+  WHERE attempt_id IN (SELECT attempt_id FROM ({CHECKS_SQL}) WHERE valid)),
+s AS (SELECT *, EXISTS (SELECT 1 FROM g e WHERE e.participant = g.participant AND e.question_id = g.question_id
+                        AND NOT e.is_correct AND e.has_answer
+                        AND (e.started_at < g.started_at OR e.started_at = g.started_at AND e.attempt_id < g.attempt_id)) AS seen
+      FROM g)
+SELECT attempt_id, participant, CAST(5 * count_if(is_correct) AS BIGINT) AS score, CAST(count_if(seen) AS BIGINT) AS shown,
+       CAST(count_if(seen AND is_correct) AS BIGINT) AS shown_right,
+       avg(CAST(is_correct AS INTEGER)) FILTER (WHERE NOT seen) AS other_rate
+FROM s
+WHERE attempt_id NOT IN (SELECT arg_min(attempt_id, (started_at, attempt_id)) FROM g GROUP BY participant)
+GROUP BY attempt_id, participant
+"""
+
+
 def score_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles and 90th percentile of scores over gradable attempts."""
     scores, _, _ = _grade(spark, folder)

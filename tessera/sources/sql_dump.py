@@ -146,3 +146,36 @@ def read_insert_scripts(spark: SparkSession, paths: list[str] | str, spec: Table
     )
     statements = parse_statements(scripts, "statement", {spec.name: spec}, ["path"])
     return typed_values(raw_values(statements, spec, ["path"]), spec, ["path"])
+
+
+def insert_statement(spec: TableSpec) -> Column:
+    """A typed row as the ``INSERT`` statement that :func:`parse_statements` reads back to the same values."""
+
+    def written(rule: ColumnRule) -> Column:
+        value = F.col(rule.name)
+        if rule.kind == "text":
+            escaped = F.replace(F.replace(value, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("\\'"))
+            value = F.concat(F.lit("'"), escaped, F.lit("'"))
+        return F.coalesce(value.cast("string"), F.lit("NULL"))
+
+    values = F.concat_ws(",", *[written(rule) for rule in spec.columns])
+    return F.concat(F.lit(f"INSERT INTO `{spec.name}` VALUES ("), values, F.lit(");"))
+
+
+def table_definition(spec: TableSpec) -> str:
+    """The ``CREATE TABLE`` statement of a declared table, on one line."""
+
+    def declared(rule: ColumnRule) -> str:
+        if rule.values:
+            kind = "enum(" + ",".join(f"'{v}'" for v in rule.values) + ")"
+        elif rule.kind == "text":
+            kind = f"char({rule.length})"
+        elif rule.kind == "decimal":
+            kind = f"decimal({rule.precision},{rule.scale})"
+        else:
+            kind = {"unsigned": "bigint unsigned"}.get(rule.kind, rule.kind)
+        default = "" if rule.default is None else f" DEFAULT '{rule.default}'"
+        return f"`{rule.name}` {kind}{' NOT NULL' if rule.required else ''}{default}"
+
+    key = ",".join(f"`{name}`" for name in spec.key)
+    return f"CREATE TABLE `{spec.name}` ({', '.join(declared(rule) for rule in spec.columns)}, PRIMARY KEY ({key}));"

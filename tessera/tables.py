@@ -78,11 +78,11 @@ class TableStore:
         path = self.current_path(table)
         return 0 if path is None else int(path.rsplit("/v", 1)[1].split("-")[0]) + 1
 
-    def stage(self, df: DataFrame, table: str, version: int | None = None) -> str:
+    def stage(self, df: DataFrame, table: str, version: int | None = None, form: str = "parquet") -> str:
         """Write a version without publishing it; returns its folder."""
         version = self.next_version(table) if version is None else version
         path = f"{self.root}/{table}/v{version}-{uuid.uuid4().hex[:8]}"  # never a folder of an earlier run
-        df.write.parquet(path)
+        df.write.format(form).save(path)
         return path
 
     def point(self, paths: dict[str, str], ended: str | None = None) -> None:
