@@ -71,12 +71,16 @@ class PrefixHashes:
         ends = np.arange(self.size + 1)[starts] + length
         return _reduce(_reduce(sums[ends] + PRIME - sums[starts]) * down[: self.size + 1][starts])
 
+    def span(self, start: int, length: int, base: int = 0) -> int:
+        """Hash of one span."""
+        sums, (_, down) = self.sums[base], self.powers[base]
+        return (int(sums[start + length]) - int(sums[start])) * int(down[start]) % int(PRIME)
+
     def same(self, start: int, other: PrefixHashes, other_start: int, length: int) -> bool:
         """Whether ``length`` characters at ``start`` equal those of ``other`` at ``other_start``."""
         if start + length > self.size or other_start + length > other.size:
             return False
-        a, b = np.array([start]), np.array([other_start])
-        return all(self.spans(a, length, k)[0] == other.spans(b, length, k)[0] for k in range(len(self.sums)))
+        return all(self.span(start, length, k) == other.span(other_start, length, k) for k in range(len(self.sums)))
 
     def common_extension(self, start: int, other: PrefixHashes, other_start: int) -> int:
         """How many characters agree from ``start`` here and ``other_start`` there."""
@@ -87,11 +91,10 @@ class PrefixHashes:
         return low
 
 
-def fingerprint(text: str) -> bytes:
+def fingerprint(hashes: PrefixHashes) -> bytes:
     """``SLOTS`` bytes; empty for the empty text.  A shorter text than ``SPAN`` is one span."""
-    if not text:
+    if not hashes.size:
         return b""
-    hashes = PrefixHashes(text, bases=1)
     length = min(SPAN, hashes.size)
     spans = np.sort(mix64(hashes.spans(slice(0, hashes.size - length + 1), length)))
     edges = np.arange(SLOTS, dtype=np.uint64) << np.uint64(64 - SLOTS.bit_length() + 1)
@@ -115,14 +118,31 @@ def edited(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
-_FIELDS = "n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
+def first_change(text: str, hashes: PrefixHashes, changed: str, changed_hashes: PrefixHashes) -> int:
+    """How many characters ``changed`` leaves as they were before its first change."""
+    kept = hashes.common_extension(0, changed_hashes, 0)
+    if text[:kept] != changed[:kept]:  # two spans share a hash of one base
+        kept = PrefixHashes(text).common_extension(0, PrefixHashes(changed), 0)
+    return kept
+
+
+_FIELDS = "n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double, first_change bigint"
+
+
+class _Document:
+    """A text with its prefix hashes and fingerprint."""
+
+    def __init__(self, text: str):
+        self.text, self.hashes = text, PrefixHashes(text, bases=1)
+        self.print = fingerprint(self.hashes)
 
 
-def _compare(text: str, own: bytes, following: str, following_print: bytes) -> tuple:
-    changed = edited(text, following)
-    changed_print = own if changed == text else fingerprint(changed)
-    digest = hashlib.sha256(changed.encode()).digest()
-    return len(text), digest, own, changed_print, likeness(own, changed_print), likeness(own, following_print)
+def _compare(own: _Document, following: _Document) -> tuple:
+    text = edited(own.text, following.text)
+    changed = own if text == own.text else _Document(text)
+    digest = hashlib.sha256(text.encode()).digest()
+    kept = first_change(own.text, own.hashes, text, changed.hashes)
+    return len(own.text), digest, own.print, changed.print, likeness(own.print, changed.print), likeness(own.print, following.print), kept
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,26 +150,26 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     The partition's first and last texts are passed on, as their neighbours are elsewhere.
     """
-    schema = pa.schema([("doc_id", pa.int64()), *((n, pa.int64()) for n in ("part", "n_chars")), *((n, pa.binary()) for n in ("edited_sha256", "fingerprint", "edited_fingerprint")), ("near_edited", pa.float64()), ("near_next", pa.float64()), ("first_text", pa.string()), ("last_text", pa.string())])
+    schema = pa.schema([("doc_id", pa.int64()), *((n, pa.int64()) for n in ("part", "n_chars")), *((n, pa.binary()) for n in ("edited_sha256", "fingerprint", "edited_fingerprint")), ("near_edited", pa.float64()), ("near_next", pa.float64()), ("first_change", pa.int64()), ("first_text", pa.string()), ("last_text", pa.string())])
     before, part = None, 0
     for batch in batches:
         rows = []
         for doc_id, text, part in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "part")), strict=True):
-            own = fingerprint(text)
+            own = _Document(text)
             if before is None:
-                rows.append((None, part, *[None] * 6, text, None))
+                rows.append((None, part, *[None] * 7, text, None))
             else:
-                rows.append((before[0], part, *_compare(before[1], before[2], text, own), None, None))
-            before = (doc_id, text, own)
+                rows.append((before[0], part, *_compare(before[1], own), None, None))
+            before = (doc_id, own)
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
     if before is not None:
-        last = (before[0], part, *[None] * 6, None, before[1])
+        last = (before[0], part, *[None] * 7, None, before[1].text)
         yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(last, schema, strict=True)], schema=schema)
 
 
 def _across(texts: pa.Array, following: pa.Array) -> pa.Array:
-    rows = [_compare(a, fingerprint(a), b, fingerprint(b)) for a, b in zip(texts.to_pylist(), following.to_pylist(), strict=True)]
+    rows = [_compare(_Document(a), _Document(b)) for a, b in zip(texts.to_pylist(), following.to_pylist(), strict=True)]
     names = [f.split()[0] for f in _FIELDS.split(", ")]
     return pa.array([dict(zip(names, row, strict=True)) for row in rows], pa.struct([(n, pa.binary() if "print" in n or "sha" in n else pa.float64() if "near" in n else pa.int64()) for n in names]))
 
@@ -161,7 +181,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     Documents follow each other by falling doc_id, the last by the first; a
     document's edited version ends like the next one begins.  Returns
     ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint`` and
-    ``edited_fingerprint`` (hexadecimal), ``near_edited`` and ``near_next`` (0 to 1).
+    ``edited_fingerprint`` (hexadecimal), ``near_edited`` and ``near_next`` (0 to 1),
+    and ``first_change``, the place from which the edited version differs.
     Null texts count as empty, whose fingerprint is empty and like no other.
     Rows that repeat a doc_id follow each other by text, null ids come last,
     a single row follows itself, and an empty table gives an empty result.
@@ -188,7 +209,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 def _readable(found: DataFrame) -> DataFrame:
     """The result columns, with digests and fingerprints in hexadecimal."""
     text = [F.lower(F.hex(c)).alias(c) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")]
-    return found.select("doc_id", "n_chars", *text, "near_edited", "near_next")
+    return found.select("doc_id", "n_chars", *text, "near_edited", "near_next", "first_change")
 
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
