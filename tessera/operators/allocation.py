@@ -35,6 +35,9 @@ AWARD_BROADCAST_ROWS = 100_000
 # Prize catalogues are broadcast when at most this many rows.
 PRIZE_BROADCAST_ROWS = 1_000_000
 
+# Groups of people, by a checksum of their id, whose wins a fairness audit compares.
+FAIRNESS_BUCKETS = 64
+
 REPORT_SCHEMA = "request_id bigint, id string, name string, ERROR string"
 
 
@@ -373,26 +376,37 @@ def fairness_strata(candidates: DataFrame) -> Column:
     )
 
 
+def fairness_key() -> Column:
+    """The draw's own key, with the seed taken from the column ``seed``."""
+    return F.md5(F.concat(F.col("seed").cast("string"), F.lit(":draw:"), F.col("id")))
+
+
 def draw_fairness(candidates: DataFrame, seeds: int, winners: int) -> tuple[DataFrame, DataFrame]:
-    """Simulate ``seeds`` draws of ``winners`` people and count wins per stratum.
+    """Simulate ``seeds`` draws of ``winners`` people and count wins in two groupings.
+
+    ``kind`` groups people by :func:`fairness_strata`.  ``id_bucket`` deals them
+    over ``FAIRNESS_BUCKETS`` groups of about equal size by a checksum of their
+    id, so that someone who wins too often stands out in a pool of any size.
 
     Every eligible person gets one draw key per seed (the draw's own md5 key),
     and each seed keeps its top ``winners`` with a ranked window; Spark applies
     the limit inside each partition before the shuffle, so a seed's group is at
-    most ``winners`` rows per partition.  Returns (per-stratum counts
-    ``stratum, eligible, observed``, per-seed winner counts ``seed, winners``).
+    most ``winners`` rows per partition.  Returns (counts per group
+    ``grouping, stratum, eligible, observed``, per-seed winner counts ``seed, winners``).
     """
-    eligible = eligible_candidates(candidates).withColumn("stratum", fairness_strata(candidates))
-    keyed = eligible.select("id", "stratum", F.explode(F.sequence(F.lit(1), F.lit(seeds))).alias("seed")).withColumn(
-        "_k", F.md5(F.concat(F.col("seed").cast("string"), F.lit(":draw:"), F.col("id")))
+    bucket = F.crc32("id") % FAIRNESS_BUCKETS
+    eligible = eligible_candidates(candidates).select("id", fairness_strata(candidates).alias("kind"), bucket.cast("string").alias("id_bucket"))
+    keyed = eligible.select("id", "kind", "id_bucket", F.explode(F.sequence(F.lit(1), F.lit(seeds))).alias("seed")).withColumn(
+        "_k", fairness_key()
     )
     ranked = keyed.withColumn("_r", F.row_number().over(Window.partitionBy("seed").orderBy("_k", "id"))).where(
         F.col("_r") <= winners
     )
-    observed = ranked.groupBy("stratum").agg(F.count(F.lit(1)).alias("observed"))
-    sizes = eligible.groupBy("stratum").agg(F.count(F.lit(1)).alias("eligible"))
-    per_stratum = sizes.join(observed, "stratum", "left").select(
-        "stratum", "eligible", F.coalesce("observed", F.lit(0)).alias("observed")
+    observed = ranked.groupBy("kind", "id_bucket").agg(F.count(F.lit(1)).alias("observed"))
+    sizes = eligible.groupBy("kind", "id_bucket").agg(F.count(F.lit(1)).alias("eligible"))
+    counts = sizes.join(observed, ["kind", "id_bucket"], "left").fillna(0, ["observed"])
+    per_stratum = counts.unpivot(["eligible", "observed"], ["kind", "id_bucket"], "grouping", "stratum").groupBy("grouping", "stratum").agg(
+        F.sum("eligible").alias("eligible"), F.sum("observed").alias("observed")
     )
     per_seed = ranked.groupBy("seed").agg(F.count(F.lit(1)).alias("winners"))
     return per_stratum, per_seed

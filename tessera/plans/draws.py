@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -326,35 +328,33 @@ FROM candidate c JOIN prize p ON c.prize_id = p.id
 
 
 def draw_fairness_audit(spark: SparkSession, folder: str, seeds: int = 64, winners: int = 10) -> DataFrame:
-    """Chi-square test that draws are uniform over eligible people across many seeds.
-
-    One row per stratum: eligible, expected and observed wins, and the test's
-    statistic, degrees of freedom and p-value (Wilson-Hilferty approximation),
-    plus ``draws_exact``: every simulated draw had exactly min(winners, pool)
-    winners.  Only the per-stratum counts reach the driver.
+    """Chi-square tests that draws are uniform over eligible people across many seeds.
+
+    One test asks whether kinds of people are favoured (``grouping`` = kind), the
+    other whether single people are (id_bucket, with about ten wins expected in
+    each).  One row per group: eligible, expected and observed wins, and its
+    test's statistic, degrees of freedom and p-value (Wilson-Hilferty
+    approximation), plus ``draws_exact``: every simulated draw had exactly
+    min(winners, pool) winners.  Only the counts per group reach the driver.
     """
-    import math
-
     per_stratum, per_seed = allocation.draw_fairness(_candidates(spark, folder), seeds, winners)
     rows = per_stratum.collect()
-    pool = sum(r["eligible"] for r in rows)
+    tests = {g: [r for r in rows if r["grouping"] == g] for g in ("kind", "id_bucket")}
+    pool = sum(r["eligible"] for r in tests["kind"])
     expected_each = min(winners, pool)
     exact = per_seed.where(F.col("winners") != expected_each).limit(1).count() == 0 and (
         pool == 0 or per_seed.count() == seeds
     )
-    total = seeds * expected_each
     out = []
-    stat = 0.0
-    for r in rows:
-        expected = total * r["eligible"] / pool if pool else 0.0
-        stat += (r["observed"] - expected) ** 2 / expected if expected else 0.0
-        out.append([r["stratum"], r["eligible"], expected, r["observed"]])
-    dof = max(len(rows) - 1, 1)
-    z = ((stat / dof) ** (1 / 3) - (1 - 2 / (9 * dof))) / math.sqrt(2 / (9 * dof))
-    p_value = 0.5 * math.erfc(z / math.sqrt(2))
+    for grouping, groups in tests.items():
+        wins = [(r["stratum"], r["eligible"], seeds * expected_each * r["eligible"] / pool, r["observed"]) for r in groups]
+        stat = sum((observed - expected) ** 2 / expected for _, _, expected, observed in wins)
+        dof = max(len(groups) - 1, 1)
+        z = ((stat / dof) ** (1 / 3) - (1 - 2 / (9 * dof))) / math.sqrt(2 / (9 * dof))
+        out += [(grouping, *w, stat, dof, 0.5 * math.erfc(z / math.sqrt(2)), exact) for w in wins]
     return spark.createDataFrame(
-        [(*o, stat, dof, p_value, exact) for o in out],
-        "stratum string, eligible bigint, expected_wins double, observed_wins bigint, "
+        out,
+        "grouping string, stratum string, eligible bigint, expected_wins double, observed_wins bigint, "
         "chi_square double, dof int, p_value double, draws_exact boolean",
     )
 

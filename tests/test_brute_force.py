@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tessera.operators import allocation
 from tessera.plans import draws, entries, quiz
 from tessera.tables import read_table
@@ -96,10 +98,12 @@ def test_question_bank_upsert_takes_last_revision(spark, data_root):
 
 def test_fairness_audit_shape(spark, data_root):
     rows = draws.draw_fairness_audit(spark, f"{data_root}/sf0.001", seeds=16, winners=5).collect()
-    assert {r["stratum"] for r in rows} <= {"demo", "guest_name", "upper_case_id", "other"}
-    assert sum(r["observed_wins"] for r in rows) == 16 * 5
+    assert {r["stratum"] for r in rows if r["grouping"] == "kind"} <= {"demo", "guest_name", "upper_case_id", "other"}
+    for grouping in ("kind", "id_bucket"):
+        tested = [r for r in rows if r["grouping"] == grouping]
+        assert sum(r["observed_wins"] for r in tested) == 16 * 5
+        assert abs(sum(r["expected_wins"] for r in tested) - 80) < 1e-6
     assert all(r["draws_exact"] and 0.0 <= r["p_value"] <= 1.0 for r in rows)
-    assert abs(sum(r["expected_wins"] for r in rows) - 80) < 1e-6
 
 
 def test_draw_odds_agree_with_batch_report(spark, data_root):
@@ -119,6 +123,7 @@ def test_draw_odds_agree_with_batch_report(spark, data_root):
 def test_fairness_audit_counts_match_plain_python(spark, data_root):
     import hashlib
     import re
+    import zlib
     from collections import Counter
 
     folder = f"{data_root}/odd"
@@ -131,12 +136,27 @@ def test_fairness_audit_counts_match_plain_python(spark, data_root):
             return "guest_name"
         return "upper_case_id" if pid != pid.lower() else "other"
 
+    def groups(pid, name):
+        return ("kind", stratum(pid, name)), ("id_bucket", str(zlib.crc32(pid.encode()) % 64))
+
     wins = Counter()
     for seed in range(1, 9):
         ranked = sorted(people, key=lambda p: (hashlib.md5(f"{seed}:draw:{p[0]}".encode()).hexdigest(), p[0].encode()))
-        wins.update(stratum(pid, name) for pid, name in ranked[:7])
-    sizes = Counter(stratum(pid, name) for pid, name in people)
+        wins.update(group for person in ranked[:7] for group in groups(*person))
+    sizes = Counter(group for person in people for group in groups(*person))
     rows = draws.draw_fairness_audit(spark, folder, seeds=8, winners=7).collect()
-    assert {r["stratum"]: (r["eligible"], r["observed_wins"]) for r in rows} == {
+    assert {(r["grouping"], r["stratum"]): (r["eligible"], r["observed_wins"]) for r in rows} == {
         s: (n, wins.get(s, 0)) for s, n in sizes.items()
     }
+
+
+def test_fairness_audit_notices_a_person_who_always_wins(spark, tmp_path, monkeypatch):
+    people = [(f"p{i}", "n", None) for i in range(3000)]
+    spark.createDataFrame(people, "id string, name string, prize_id long").write.parquet(str(tmp_path / "candidate.parquet"))
+    fair = {r["grouping"]: r["p_value"] for r in draws.draw_fairness_audit(spark, str(tmp_path)).collect()}
+    assert min(fair.values()) > 0.001
+    # the test makes one person win every draw, by a key that sorts before all others
+    unfair = F.when(F.col("id") == "p7", F.lit("")).otherwise(F.md5(F.concat(F.col("seed").cast("string"), F.col("id"))))
+    monkeypatch.setattr(allocation, "fairness_key", lambda: unfair)
+    found = {r["grouping"]: r["p_value"] for r in draws.draw_fairness_audit(spark, str(tmp_path)).collect()}
+    assert found["id_bucket"] < 1e-6 < found["kind"]

@@ -195,7 +195,10 @@ def test_winner_report_order(spark):
 def test_fairness_audit_counts(spark):
     candidates, _ = _tables(spark, people=40)
     per_stratum, per_seed = allocation.draw_fairness(candidates, seeds=20, winners=5)
-    assert sum(r["observed"] for r in per_stratum.collect()) == 100
+    rows = per_stratum.collect()
+    for grouping in ("kind", "id_bucket"):
+        assert sum(r["observed"] for r in rows if r["grouping"] == grouping) == 100
+        assert sum(r["eligible"] for r in rows if r["grouping"] == grouping) == 40
     assert {r["winners"] for r in per_seed.collect()} == {5}
 
 
