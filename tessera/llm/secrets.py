@@ -212,10 +212,13 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_FINDS) -> DataFrame:
         return hit
 
     added = F.transform(F.filter("others", random), lambda o: F.struct(o["start"].alias("start"), F.lit(3).alias("kind"), o["end"].alias("end")))
-    number = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(3)]
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{KINDS[kind]}")
+
     return scanned.withColumn("added", added).select(
         "doc_id",
-        *number,
+        *map(number, range(3)),
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
         _listed(F.concat("base", "added")).alias("spans"),
         F.size("added").cast("bigint").alias("n_random"),
