@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import allocation
@@ -160,3 +163,32 @@ def test_fairness_audit_notices_a_person_who_always_wins(spark, tmp_path, monkey
     monkeypatch.setattr(allocation, "fairness_key", lambda: unfair)
     found = {r["grouping"]: r["p_value"] for r in draws.draw_fairness_audit(spark, str(tmp_path)).collect()}
     assert found["id_bucket"] < 1e-6 < found["kind"]
+
+
+@pytest.mark.parametrize("start", ["", "f"])
+def test_fairness_audit_ranks_few_people_and_misses_none(spark, monkeypatch, start):
+    import hashlib
+    import zlib
+    from collections import Counter
+
+    ranked = []
+
+    def kept(df, label):
+        ranked.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df
+
+    monkeypatch.setattr(allocation, "staged", kept)
+    # with "f", every key lies above the first bound, and all people must be ranked in the end
+    key = F.concat(F.lit(start), F.md5(F.concat(F.col("seed").cast("string"), F.lit(":draw:"), F.col("id"))))
+    monkeypatch.setattr(allocation, "fairness_key", lambda: key)
+    people = [f"p{i}" for i in range(3000)]
+    candidates = spark.createDataFrame([(p, "n", None) for p in people], "id string, name string, prize_id long")
+    groups, per_seed = allocation.draw_fairness(candidates, seeds=4, winners=6)
+    wins = Counter()
+    for seed in range(1, 5):
+        best = sorted(people, key=lambda p: hashlib.md5(f"{seed}:draw:{p}".encode()).hexdigest())[:6]
+        wins.update(str(zlib.crc32(p.encode()) % 64) for p in best)
+    assert {r["stratum"]: r["observed"] for r in groups.collect() if r["grouping"] == "id_bucket" and r["observed"]} == wins
+    assert {r["seed"]: r["winners"] for r in per_seed.collect()} == dict.fromkeys(range(1, 5), 6)
+    assert re.search(r"Window.*Filter[^\n]*md5[^\n]* < ", ranked[0], re.S)
+    assert (len(ranked) > 1) == (start == "f")
