@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from tessera.operators import assessment, item_response
 from tessera.plans import draws, entries, event, quiz, world
+from tessera.tables import staged
 from tests.conftest import rows_of
 
 
@@ -44,6 +46,26 @@ def test_abilities_and_difficulties_are_the_best_ones(spark):
         assert abs(row["mean_chance"] - np.mean([1 / (1 + np.exp(d - people[a])) for d in questions.values()])) < 1e-6
 
 
+@pytest.mark.parametrize("sent", [0, 1_000_000])
+def test_answers_are_grouped_once_for_banks_of_any_size(spark, monkeypatch, sent):
+    read = []
+
+    def recorded(df, label):
+        read.append((label, df.inputFiles()))
+        return staged(df, label)
+
+    monkeypatch.setattr(item_response, "staged", recorded)
+    monkeypatch.setattr(item_response, "SENT_QUESTIONS", sent)
+    coin = random.Random(6)
+    answers = [(a, f"q{q}", coin.random() < 0.6) for a in range(9) for q in coin.sample(range(8), 5)]
+    people, questions = _plain_fit(answers)
+    difficulties, abilities = item_response.fit(spark.createDataFrame(answers, "attempt_id long, question_id string, is_correct boolean"))
+    assert all(abs(r["difficulty"] - questions[r["question_id"]]) < 1e-6 for r in difficulties.collect())
+    assert all(abs(r["ability"] - people[r["attempt_id"]]) < 1e-6 for r in abilities.collect())
+    passes = [files for label, files in read if label == "difficulties"][1:]
+    assert passes and not any("/answers/" in file for files in passes for file in files)
+
+
 def test_fit_without_answers(spark):
     difficulties, abilities = item_response.fit(spark.createDataFrame([], "attempt_id long, question_id string, is_correct boolean"))
     lonely = spark.createDataFrame([(1, 0.0)], "attempt_id long, ability double")
