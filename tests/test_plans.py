@@ -44,3 +44,7 @@ def test_filters_reach_the_parquet_scan(spark, data_root):
     assert "PushedFilters: [IsNull(prize_id)]" in eligible
     report = _plan(draws.winner_report(spark, folder))
     assert "art_name" not in report
+
+
+def test_city_rows_are_parsed_before_their_ids_are_assigned(spark, data_root):
+    assert "INSERT" not in _plan(world.assign_city_ids(spark, f"{data_root}/sf0.001"))
