@@ -48,3 +48,10 @@ def test_filters_reach_the_parquet_scan(spark, data_root):
 
 def test_city_rows_are_parsed_before_their_ids_are_assigned(spark, data_root):
     assert "INSERT" not in _plan(world.assign_city_ids(spark, f"{data_root}/sf0.001"))
+
+
+def test_only_capitals_are_shuffled(spark, data_root):
+    plan = _plan(world.country_capitals(spark, f"{data_root}/sf0.001"))
+    grouped = plan[plan.index("SortAggregate"):]
+    below = grouped[grouped.index("Exchange hashpartitioning(ID"):]
+    assert "BroadcastHashJoin" in below and "LeftSemi" in below
