assign_city_ids: split each city line into its values once, not twice

Symptom: With the city rows read only once, most of the time still went into splitting statements into values.
Evidence: Malformed rows were filtered out before the rows were written. That filter was moved down to the scan and carried its own copies of the parse, so each line was parsed there and again for its values. The scan took the larger half of the time.
Fix: Rows are written together with the mark that tells whether they are well formed, and malformed ones are left out when the rows are read back. Countries in country_capitals are read the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 832 -> 176 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.23 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4671 -> 469 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 1.63 GB, longest task 71 -> 22 s, peak JVM execution memory of a task 36 -> 38 MB; with hot keys, at 1 GB of input CPU 874 -> 162 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.23 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -78,14 +78,17 @@ def _value_of(name: str, given: Column, tokens: Column) -> Column:
     return F.get(tokens, F.array_position(given, name.lower()).cast("int") - 1)
 
 
-def raw_values(statements: DataFrame, spec: TableSpec, ident: list[str]) -> DataFrame:
+def raw_values(statements: DataFrame, spec: TableSpec, ident: list[str], malformed: bool = False) -> DataFrame:
     """Well-formed rows of one table as raw text per column, defaults applied.
 
     Also returns ``_given`` (lower-cased names of the columns the statement
     set).  A column the statement omitted takes its declared default text, or
-    null without one.
+    null without one.  With ``malformed``, malformed statements give rows too, whose
+    values mean nothing: name ``well_formed`` in ``ident`` to leave them out later.
     """
-    rows = statements.where((F.col("table_name") == spec.name) & F.col("well_formed"))
+    rows = statements.where(F.col("table_name") == spec.name)
+    if not malformed:
+        rows = rows.where("well_formed")
     names = F.coalesce(F.col("given"), F.array(*[F.lit(c.lower()) for c in spec.names]))
     cols = []
     for c in spec.columns:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tessera.plans import draws, entries, quiz, world
+from tessera.tables import staged
 
 
 def _plan(df) -> str:
@@ -50,6 +51,13 @@ def test_city_rows_are_parsed_before_their_ids_are_assigned(spark, data_root):
     assert "INSERT" not in _plan(world.assign_city_ids(spark, f"{data_root}/sf0.001"))
 
 
+def test_city_lines_are_split_into_values_once(spark, data_root, monkeypatch):
+    written = []
+    monkeypatch.setattr(world, "staged", lambda df, label: written.append(_plan(df)) or staged(df, label))
+    world.assign_city_ids(spark, f"{data_root}/sf0.001")
+    assert [plan.count("regexp_extract_all(") for plan in written] == [1]
+
+
 def test_only_capitals_are_shuffled(spark, data_root):
     plan = _plan(world.country_capitals(spark, f"{data_root}/sf0.001"))
     grouped = plan[plan.index("SortAggregate"):]
